@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -40,9 +40,13 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in r)
+
+
 def rows_of(records) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same(spark_df, con, sql: str, check_columns: bool = True):
@@ -55,4 +59,27 @@ def assert_same(spark_df, con, sql: str, check_columns: bool = True):
         assert got_cols == want_cols, (got_cols, want_cols)
     assert len(got) == len(want), (len(got), len(want))
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: spark={a} duckdb={b}"
+        assert _close(a, b), f"row {i}: spark={a} duckdb={b}"
+
+
+def _close(a, b, rel: float = 1e-9) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def assert_close_rows(got_rows, want_rows, rel: float = 1e-9):
+    """Row lists equal, floats compared with a relative tolerance (same order expected)."""
+    assert len(got_rows) == len(want_rows)
+    for a, b in zip(got_rows, want_rows):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12), (a, b)
+            else:
+                assert x == y, (a, b)
