@@ -34,9 +34,15 @@ def utc_wall_time(ts: Column | str) -> Column:
 
 
 def strict_ts(ts: Column | str) -> Column:
-    """Like :func:`utc_wall_time` but fails the job on a null or malformed ``ts``."""
+    """Like :func:`utc_wall_time` but fails the job on a null or malformed ``ts``.
+
+    The shape is checked with a regular expression; the parse then rejects
+    dates that do not exist (it fails under ANSI mode, and gives null, caught
+    here, otherwise).
+    """
     ts = _c(ts)
-    return F.when(is_valid_ts(ts), F.to_timestamp_ntz(ts, F.lit(TS_PATTERN))).otherwise(
+    parsed = F.to_timestamp_ntz(ts, F.lit(TS_PATTERN))
+    return F.when(ts.rlike(_TS_SHAPE) & parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("malformed or null play ts: "), F.coalesce(ts, F.lit("null"))))
     )
 
@@ -49,7 +55,12 @@ def play_instant(ts: Column | str) -> Column:
 def local_parts(ts: Column | str, tz: str = DEFAULT_TZ, strict: bool = True) -> dict[str, Column]:
     """Local wall time of ``ts`` in ``tz`` and its calendar parts, keyed by output column name."""
     utc = strict_ts(ts) if strict else utc_wall_time(ts)
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+    return calendar_parts(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc))
+
+
+def calendar_parts(local: Column | str) -> dict[str, Column]:
+    """Date, ``HH:mm:ss`` text and year, month and day of a zoneless wall time."""
+    local = _c(local)
     return {
         "datetime": local,
         "stream_date": local.cast("date"),

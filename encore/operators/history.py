@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import DEFAULT_TZ, local_parts, simplify_platform, track_id_from_uri
+from encore.functions import DEFAULT_TZ, simplify_platform, track_id_from_uri
+from encore.functions.clock import calendar_parts, local_datetime
 from encore.schemas import EPISODE_COLUMNS, PRIVATE_COLUMNS
 
 LOCAL_COLUMNS = ["datetime", "stream_date", "stream_time", "stream_year", "stream_month", "stream_day"]
@@ -36,10 +37,13 @@ def raw_history(plays: DataFrame) -> DataFrame:
 def localize(df: DataFrame, tz: str = DEFAULT_TZ, ts: str = "ts") -> DataFrame:
     """Append the local wall time of ``ts`` in ``tz`` and its calendar parts.
 
-    A null or malformed ``ts`` fails the job.
+    A null or malformed ``ts`` fails the job. The wall time is computed in its
+    own projection and the parts read it, so each row is parsed and converted
+    once (Spark keeps the two projections apart rather than repeat the work).
     """
-    parts = local_parts(ts, tz)
-    return df.select("*", *[parts[c].alias(c) for c in LOCAL_COLUMNS])
+    with_local = df.withColumn("datetime", local_datetime(ts, tz))
+    parts = calendar_parts("datetime")
+    return with_local.select("*", *[parts[c].alias(c) for c in LOCAL_COLUMNS if c != "datetime"])
 
 
 def clean_history(plays: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -10,7 +10,7 @@ from encore.functions import DEFAULT_TZ
 from encore.operators import entities, profiles
 from encore.operators.catalog import current_records
 from encore.operators.history import clean_history, local_plays, raw_history
-from encore.sources.tables import Sources
+from encore.sources.tables import Sources, balance_scan
 
 
 class ListeningModel:
@@ -30,7 +30,7 @@ class ListeningModel:
     # history
     @cached_property
     def plays(self) -> DataFrame:
-        return self.src.plays
+        return balance_scan(self.src.plays)
 
     @cached_property
     def raw_history(self) -> DataFrame:

@@ -20,6 +20,21 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def balance_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when the files arrive in fewer splits than cores.
+
+    A Parquet row group cannot be split, so a table stored as a few large row
+    groups would run every per-row expression in a handful of tasks. Only then
+    are rows dealt round-robin to ``defaultParallelism`` partitions; a large
+    table read from many files already has enough splits and is left alone.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Sources:
     """Lazy access to the source tables of one folder."""
 

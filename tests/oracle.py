@@ -35,6 +35,8 @@ def _norm(v):
         v = v.replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
