@@ -12,15 +12,14 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf_dir = tempfile.mkdtemp(prefix="encore-test-")
+    shared = tempfile.mkdtemp(prefix="encore-test-")
     builder = (SparkSession.builder.master("local[8]").appName("encore-tests")
+               .config("spark.checkpoint.dir", shared)
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "America/Los_Angeles"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("encore.model.dir", f"{conf_dir}/model")
     yield session
     session.stop()
