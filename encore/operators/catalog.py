@@ -17,3 +17,26 @@ def current_records(catalog: DataFrame, key: str = "id", order: str = "fetched_a
     return (catalog.groupBy(key)
             .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_r"))
             .select(key, *[F.col(f"_r.{c}").alias(c) for c in rest]))
+
+
+def slim_track_records(catalog: DataFrame) -> DataFrame:
+    """Track lookups with only the fields the model reads, nested names kept.
+
+    Reducing to current records sorts whole records, so trimming nested
+    structs first (album name and type, artist names) keeps that sort small.
+    """
+    return catalog.select(
+        "id", "fetched_at", "name", F.struct(F.col("album.id").alias("id")).alias("album"),
+        F.transform("artists", lambda a: F.struct(a["id"].alias("id"))).alias("artists"),
+        "popularity", "disc_number", "track_number", "explicit", "duration_ms",
+        F.struct(F.col("external_urls.web").alias("web")).alias("external_urls"))
+
+
+def slim_album_records(catalog: DataFrame) -> DataFrame:
+    """Album lookups with only the fields the model reads (image urls, artist ids)."""
+    return catalog.select(
+        "id", "fetched_at", "name", "album_type", "total_tracks", "popularity",
+        F.transform("images", lambda i: F.struct(i["url"].alias("url"))).alias("images"),
+        "release_date", "release_date_precision",
+        F.transform("artists", lambda a: F.struct(a["id"].alias("id"))).alias("artists"),
+        F.struct(F.col("external_urls.web").alias("web")).alias("external_urls"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions import DEFAULT_TZ
 from encore.operators import entities, profiles
-from encore.operators.catalog import current_records
+from encore.operators.catalog import current_records, slim_album_records, slim_track_records
 from encore.operators.history import clean_history, local_plays, raw_history
 from encore.sources.tables import Sources, balance_scan
 
@@ -52,7 +52,7 @@ class ListeningModel:
     # current catalogue records
     @cached_property
     def track_current(self) -> DataFrame:
-        return current_records(self.src.track_catalog)
+        return current_records(slim_track_records(self.src.track_catalog))
 
     @cached_property
     def artist_current(self) -> DataFrame:
@@ -60,7 +60,7 @@ class ListeningModel:
 
     @cached_property
     def album_current(self) -> DataFrame:
-        return current_records(self.src.album_catalog)
+        return current_records(slim_album_records(self.src.album_catalog))
 
     @cached_property
     def feature_current(self) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions import DEFAULT_TZ
 from encore.operators import entities, profiles
-from encore.operators.catalog import current_records
+from encore.operators.catalog import current_records, slim_album_records, slim_track_records
 from encore.operators.history import clean_from_raw
+from encore.operators.history import raw_history as raw_op
 from encore.plans.model import ListeningModel
 from encore.session import ensure_rdd_checkpoint_dir, model_dir
 from encore.sources.sinks import write_table
@@ -47,9 +48,12 @@ def _lineage_cut(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def build_raw_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write ``raw_history``: music plays, podcast columns dropped, rows in ts order."""
-    m = ListeningModel(spark, source_dir)
-    _publish(spark, {"raw_history": m.raw_history.orderBy("ts")})
+    """Write ``raw_history``: music plays, podcast columns dropped, rows in ts order.
+
+    The sort's range partitioning already spreads the rows, so the scan is
+    read as stored rather than balanced first.
+    """
+    _publish(spark, {"raw_history": raw_op(Sources(spark, source_dir).plays).orderBy("ts")})
     return _read(spark, "raw_history")
 
 
@@ -146,14 +150,13 @@ def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
     pruned Parquet rather than recomputing its inputs.
     """
     src = Sources(spark, source_dir)
-    m = ListeningModel(spark, source_dir, tz)
-    _publish(spark, {"raw_history": m.raw_history.orderBy("ts")}, out_dir)
+    _publish(spark, {"raw_history": raw_op(src.plays).orderBy("ts")}, out_dir)
     raw = _read(spark, "raw_history", out_dir)
     _publish(spark, {"clean_history": clean_from_raw(raw, tz)}, out_dir)
     clean = _read(spark, "clean_history", out_dir)
 
     stats = entities.track_listening_stats(clean)
-    played = _lineage_cut(spark, entities.played_tracks(stats, current_records(src.track_catalog)))
+    played = _lineage_cut(spark, entities.played_tracks(stats, current_records(slim_track_records(src.track_catalog))))
     _publish(spark, {"tracks": entities.tracks_table(played),
                      "track_artists": entities.track_artists(played)}, out_dir)
 
@@ -163,7 +166,7 @@ def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
                      "artist_genres": entities.artist_genres(wide_artists)}, out_dir)
 
     wide_albums = _lineage_cut(spark, entities.albums_table(
-        played, current_records(src.album_catalog)))
+        played, current_records(slim_album_records(src.album_catalog))))
     _publish(spark, {"albums": wide_albums.select(*entities.ALBUM_COLUMNS),
                      "album_artists": entities.album_artists(wide_albums)}, out_dir)
 
