@@ -199,3 +199,16 @@ def approx_play_length_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 def approx_heavy_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tracks holding at least one percent of all music plays."""
     return approx.approx_heavy_tracks(music_plays(_m(spark, source_dir).plays))
+
+
+def listener_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listener, the ten listeners whose played-artist sets overlap most (Jaccard)."""
+    from encore.operators import overlap
+    m = _m(spark, source_dir)
+    return overlap.listener_similarity(m.local, m.track_artists)
+
+
+def track_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per track, the ten tracks most often played by the same listener on the same local day."""
+    from encore.operators import overlap
+    return overlap.track_cooccurrence(_m(spark, source_dir).local)

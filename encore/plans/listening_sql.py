@@ -285,3 +285,25 @@ d AS (SELECT c.track_id, sqrt(
       ) AS distance FROM cand c, s)
 SELECT rank::INTEGER AS rank, track_id, distance FROM (
   SELECT *, row_number() OVER (ORDER BY distance, track_id) AS rank FROM d) WHERE rank <= 50"""
+
+LISTENER_SIMILARITY_SQL = FULL_CTES + """,
+sets AS (SELECT DISTINCT l.username, ta.artist_id FROM loc l JOIN track_artists ta ON ta.track_id = l.track_id),
+sizes AS (SELECT username, count(*) AS n FROM sets GROUP BY username),
+inter AS (SELECT a.username AS u, b.username AS v, count(*) AS shared
+          FROM sets a JOIN sets b ON a.artist_id = b.artist_id AND a.username <> b.username
+          GROUP BY ALL),
+scored AS (SELECT i.u, i.v, i.shared, i.shared / (su.n + sv.n - i.shared) AS similarity
+           FROM inter i JOIN sizes su ON su.username = i.u JOIN sizes sv ON sv.username = i.v)
+SELECT u AS username, rank::INTEGER AS rank, v AS other, similarity, shared::BIGINT AS shared FROM (
+  SELECT *, row_number() OVER (PARTITION BY u ORDER BY similarity DESC, v ASC) AS rank FROM scored)
+WHERE rank <= 10"""
+
+TRACK_COOCCURRENCE_SQL = f"""WITH {LOCAL_CTE},
+days AS (SELECT DISTINCT username, stream_date, track_id FROM loc),
+pairs AS (SELECT a.track_id AS t, b.track_id AS o, count(*) AS together
+          FROM days a JOIN days b ON a.username = b.username AND a.stream_date = b.stream_date
+           AND a.track_id <> b.track_id
+          GROUP BY ALL)
+SELECT t AS track_id, rank::INTEGER AS rank, o AS other_track_id, together::BIGINT AS together FROM (
+  SELECT *, row_number() OVER (PARTITION BY t ORDER BY together DESC, o ASC) AS rank FROM pairs)
+WHERE rank <= 10"""
