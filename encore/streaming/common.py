@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +18,16 @@ def stream_home(spark: SparkSession, name: str, source_dir: str) -> str:
     The same job over the same source resumes from its checkpoint after a stop;
     another source or library version gets its own folder.
     """
-    key = hashlib.sha1(f"{os.path.abspath(source_dir)}|{__version__}".encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{source_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/encore/streams/{name}-{key}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -57,13 +62,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str], columns: list[str],
-                    live: str | None = None) -> DataFrame:
+                    schema: str, live: str | None = None) -> DataFrame:
     """Current rows of a change table: per key the version from the latest batch.
 
-    With ``live``, keys whose latest version has ``live`` false are removed.
+    ``schema`` is the DDL of the change rows (without ``_batch``), used when no
+    batch has been written yet. With ``live``, keys whose latest version has
+    ``live`` false are removed.
     """
-    if not os.path.exists(path.replace("file:", "")) and path.startswith("/"):
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema).select(*columns)
     changes = spark.read.parquet(path)
     rest = [c for c in columns if c not in keys] + ([live] if live else [])
     cur = (changes.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("_batch")).alias("_r"))

@@ -55,11 +55,13 @@ def streaming_track_totals(spark: SparkSession, source_dir: str, max_files: int
     run_available(totals.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{home}/checkpoint")
                   .foreachBatch(lambda df, i: write_batch(df, f"{home}/changes", i)))
-    return latest_versions(spark, f"{home}/changes", ["track_id"], TRACK_TOTAL_COLUMNS)
+    return latest_versions(spark, f"{home}/changes", ["track_id"], TRACK_TOTAL_COLUMNS,
+                           "track_id string, ms_played long, plays long, discovery_date date")
 
 
 DAILY_COLUMNS = ["username", "stream_date", "ms_played", "plays", "tracks"]
 DAILY_STATE = "ms_played long, plays long, tracks array<string>"
+DAILY_OUT = "username string, stream_date date, ms_played long, plays long, tracks long"
 
 
 def _update_day(key, batches, state):
@@ -85,12 +87,12 @@ def streaming_listener_daily(spark: SparkSession, source_dir: str, max_files: in
             .groupBy("username", "stream_date")
             .applyInPandasWithState(
                 _update_day,
-                "username string, stream_date date, ms_played long, plays long, tracks long",
-                DAILY_STATE, "update", GroupStateTimeout.NoTimeout))
+                DAILY_OUT, DAILY_STATE, "update", GroupStateTimeout.NoTimeout))
     run_available(days.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{home}/checkpoint")
                   .foreachBatch(lambda df, i: write_batch(df, f"{home}/changes", i)))
-    return latest_versions(spark, f"{home}/changes", ["username", "stream_date"], DAILY_COLUMNS)
+    return latest_versions(spark, f"{home}/changes", ["username", "stream_date"], DAILY_COLUMNS,
+                           DAILY_OUT)
 
 
 SESSION_GAP = 1800
@@ -151,7 +153,7 @@ def streaming_sessions(spark: SparkSession, source_dir: str, max_files: int | No
                   .option("checkpointLocation", f"{home}/checkpoint")
                   .foreachBatch(lambda df, i: write_batch(df, f"{home}/changes", i)))
     cur = latest_versions(spark, f"{home}/changes", ["username", "session_start"],
-                          SESSION_COLUMNS, live="live")
+                          SESSION_COLUMNS, SESSION_OUT, live="live")
     return cur.select("username", F.timestamp_seconds("session_start").alias("session_start"),
                       F.timestamp_seconds("session_end").alias("session_end"), "plays",
                       "ms_played", "tracks")

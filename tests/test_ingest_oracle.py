@@ -69,3 +69,17 @@ def test_decode_fails_on_malformed_success(spark):
     with pytest.raises(Exception):
         decode_catalog_responses(bad).collect()
     assert decode_catalog_responses(bad.withColumn("status", F.lit(429))).count() == 0
+
+
+def test_history_upsert_is_idempotent(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.01"
+    history = str(tmp_path / "history")
+    spark.read.parquet(f"{source}/plays.parquet").write.parquet(history)
+    before = spark.read.parquet(history).count()
+    files = spark.read.parquet(f"{source}/export_files.parquet")
+    added = jobs.append_exports_to_history(spark, history, files)
+    merged = jobs.append_new_exports(spark, source)
+    assert added == merged.count() - before
+    assert spark.read.parquet(history).count() == merged.count()
+    assert jobs.append_exports_to_history(spark, history, files) == 0
+    assert spark.read.parquet(history).count() == merged.count()
