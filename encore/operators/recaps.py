@@ -62,8 +62,9 @@ def yearly_recap(local: DataFrame, track_artists: DataFrame) -> DataFrame:
                .agg(F.sum("ms_played").alias("ms_played"))
                .groupBy("username", "stream_year")
                .agg(F.count(F.lit(1)).alias("artists"), _best("artist_id").alias("top_artist_id")))
-    new = (listener_track_rollup(local)
-           .groupBy("username", F.year("discovery_date").alias("stream_year"))
+    # A track's first date for the listener is the earliest of its per-year first dates.
+    new = (ut.groupBy("username", "track_id").agg(F.min("discovery_date").alias("first"))
+           .groupBy("username", F.year("first").alias("stream_year"))
            .agg(F.count(F.lit(1)).alias("new_tracks")))
     keys = ["username", "stream_year"]
     return (base.join(artists, keys, "left").join(new, keys, "left")

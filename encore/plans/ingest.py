@@ -18,11 +18,12 @@ from encore.plans.tables import _lineage_cut, _publish, _read
 from encore.schemas import PLAYS
 from encore.sources import exports, responses
 from encore.sources.sinks import write_table
-from encore.sources.tables import Sources
+from encore.sources.tables import Sources, balance_scan
 
 
 def _parse(spark: SparkSession, source_dir: str):
-    files, records = exports.parse_export_files(Sources(spark, source_dir).export_files)
+    # Each body is parsed whole inside one task; spread the files over the cores.
+    files, records = exports.parse_export_files(balance_scan(Sources(spark, source_dir).export_files))
     return _lineage_cut(spark, files), _lineage_cut(spark, records)
 
 

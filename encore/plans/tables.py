@@ -32,13 +32,19 @@ def table_location(spark: SparkSession, name: str, out_dir: str | None = None) -
     return f"{(out_dir or model_dir(spark)).rstrip('/')}/{name}"
 
 
+# Tables written in folders per local year, so year-bounded reads prune whole folders.
+PARTITIONED = {"clean_history": ["stream_year"]}
+
+
 def _publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | None = None) -> None:
     for name, df in tables.items():
-        write_table(df, table_location(spark, name, out_dir), "replace")
+        write_table(df, table_location(spark, name, out_dir), "replace", PARTITIONED.get(name))
 
 
-def _read(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name, out_dir))
+def _read(spark: SparkSession, name: str, out_dir: str | None = None,
+          columns: list[str] | None = None) -> DataFrame:
+    df = spark.read.parquet(table_location(spark, name, out_dir))
+    return df.select(*columns) if columns else df
 
 
 def _lineage_cut(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -60,8 +66,9 @@ def build_raw_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_clean_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``clean_history``: localized, platform-simplified, private columns removed."""
     m = ListeningModel(spark, source_dir)
-    _publish(spark, {"clean_history": m.clean_history})
-    return _read(spark, "clean_history")
+    clean = m.clean_history
+    _publish(spark, {"clean_history": clean})
+    return _read(spark, "clean_history", columns=clean.columns)
 
 
 def _publish_tracks(spark: SparkSession, m: ListeningModel) -> DataFrame:
@@ -152,8 +159,9 @@ def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
     src = Sources(spark, source_dir)
     _publish(spark, {"raw_history": raw_op(src.plays).orderBy("ts")}, out_dir)
     raw = _read(spark, "raw_history", out_dir)
-    _publish(spark, {"clean_history": clean_from_raw(raw, tz)}, out_dir)
-    clean = _read(spark, "clean_history", out_dir)
+    clean = clean_from_raw(raw, tz)
+    _publish(spark, {"clean_history": clean}, out_dir)
+    clean = _read(spark, "clean_history", out_dir, clean.columns)
 
     stats = entities.track_listening_stats(clean)
     played = _lineage_cut(spark, entities.played_tracks(stats, current_records(slim_track_records(src.track_catalog))))
