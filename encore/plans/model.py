@@ -21,16 +21,19 @@ class ListeningModel:
     reuses identical exchanges inside one query.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, tz: str = DEFAULT_TZ):
+    def __init__(self, spark: SparkSession, source_dir: str, tz: str = DEFAULT_TZ,
+                 plays: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.tz = tz
         self.src = Sources(spark, source_dir)
+        self._plays = plays
 
     # history
     @cached_property
     def plays(self) -> DataFrame:
-        return balance_scan(self.src.plays)
+        """The play history: the folder's ``plays`` table unless other plays were given."""
+        return balance_scan(self.src.plays if self._plays is None else self._plays)
 
     @cached_property
     def raw_history(self) -> DataFrame:

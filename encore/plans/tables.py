@@ -148,16 +148,21 @@ def build_album_audio_features(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                   tz: str = DEFAULT_TZ) -> DataFrame:
+                   tz: str = DEFAULT_TZ, plays: DataFrame | None = None) -> DataFrame:
     """Rebuild all eleven tables in dependency order and report their row counts.
 
+    The catalogue tables come from ``source_dir``; the plays too, unless
+    ``plays`` is given (for instance read from export files with
+    :func:`encore.sources.exports.read_export_folder`).
+
     The play log is scanned twice in all: once for the ts-ordered raw history
     and once from that table for the clean history. Every later table is built
     from the tables already written in this run, so each stage reads compact,
     pruned Parquet rather than recomputing its inputs.
     """
     src = Sources(spark, source_dir)
-    _publish(spark, {"raw_history": raw_op(src.plays).orderBy("ts")}, out_dir)
+    history = src.plays if plays is None else plays
+    _publish(spark, {"raw_history": raw_op(history).orderBy("ts")}, out_dir)
     raw = _read(spark, "raw_history", out_dir)
     clean = clean_from_raw(raw, tz)
     _publish(spark, {"clean_history": clean}, out_dir)
