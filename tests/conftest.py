@@ -23,3 +23,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def golden_dir(spark, tmp_path_factory) -> str:
+    from tests.golden import write_golden
+    return write_golden(spark, str(tmp_path_factory.mktemp("golden")))
