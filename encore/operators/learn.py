@@ -56,9 +56,10 @@ def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7,
                    max_rounds: int = 100) -> DataFrame:
     """Cluster tracks by their seven 0-1 sound measures into k groups.
 
-    k-means|| (Spark ML) gives starting centres; Lloyd rounds then run as
-    DataFrame aggregations until the centres are the means of their points
-    and every point sits in a nearest cluster. A cluster that empties is
+    k-means|| with Spark ML's own Lloyd iterations (run to a standstill) gives
+    the centres; DataFrame rounds then confirm, or finish, the fixed point:
+    the centres are the means of their points and every point sits in a
+    nearest cluster. A cluster that empties is
     restarted at the point farthest from its centre. Centres are k x 7
     numbers, so they travel to the executors inside the plan.
     """
@@ -68,7 +69,7 @@ def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7,
     if k == 0:
         return points.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     vec = VectorAssembler(inputCols=SOUND, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = _assign(points, centers, SOUND)
