@@ -27,6 +27,15 @@ def monthly_top_tracks(local: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("username", *MONTH, "rank", "track_id", "ms_played")
 
 
+def monthly_top_albums(local: DataFrame, tracks: DataFrame, k: int = 5) -> DataFrame:
+    """Each listener's k most-listened albums per local month (albums of tracks with a record)."""
+    albums = tracks.where(F.col("album_id").isNotNull()).select("track_id", "album_id")
+    per = (listener_track_rollup(local, *MONTH).join(albums, "track_id", "inner")
+           .groupBy("username", *MONTH, "album_id").agg(F.sum("ms_played").alias("ms_played")))
+    ranked = top_k(per, ["username", *MONTH], [F.desc("ms_played"), F.asc("album_id")], k)
+    return ranked.select("username", *MONTH, "rank", "album_id", "ms_played")
+
+
 def _listener_artist_period(local: DataFrame, track_artists: DataFrame, *period: str) -> DataFrame:
     return (listener_track_rollup(local, *period).join(track_artists, "track_id", "inner")
             .groupBy("username", *period, "artist_id").agg(F.sum("ms_played").alias("ms_played")))

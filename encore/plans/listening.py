@@ -61,6 +61,12 @@ def monthly_top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     return recaps.monthly_top_artists(m.local, m.track_artists)
 
 
+def monthly_top_albums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listener's five most-listened albums per local month."""
+    m = _m(spark, source_dir)
+    return recaps.monthly_top_albums(m.local, m.tracks)
+
+
 def monthly_top_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listener's three most-listened genres per local month."""
     m = _m(spark, source_dir)

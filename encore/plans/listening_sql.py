@@ -70,6 +70,15 @@ SELECT username, stream_year, stream_month, rank::INTEGER AS rank, artist_id, ms
                                ORDER BY ms_played DESC, artist_id ASC) AS rank
   FROM per) WHERE rank <= 5"""
 
+MONTHLY_TOP_ALBUMS_SQL = FULL_CTES + """,
+per AS (SELECT l.username, l.stream_year, l.stream_month, t.album_id,
+               sum(l.ms_played)::BIGINT AS ms_played
+        FROM loc l JOIN tracks t ON t.track_id = l.track_id WHERE t.album_id IS NOT NULL GROUP BY ALL)
+SELECT username, stream_year, stream_month, rank::INTEGER AS rank, album_id, ms_played FROM (
+  SELECT *, row_number() OVER (PARTITION BY username, stream_year, stream_month
+                               ORDER BY ms_played DESC, album_id ASC) AS rank
+  FROM per) WHERE rank <= 5"""
+
 MONTHLY_TOP_GENRES_SQL = FULL_CTES + """,
 per AS (SELECT l.username, l.stream_year, l.stream_month, g.genre,
                sum(l.ms_played)::BIGINT AS ms_played
