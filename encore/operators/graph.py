@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import ensure_rdd_checkpoint_dir
+from encore.session import materialize
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+_cut = materialize
 
 
 def credit_lists(track_current: DataFrame) -> DataFrame:

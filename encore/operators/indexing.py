@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.session import ensure_rdd_checkpoint_dir
+from encore.session import materialize
 
 
 def with_global_index(df: DataFrame, name: str = "index", *order: str) -> DataFrame:
@@ -18,10 +18,8 @@ def with_global_index(df: DataFrame, name: str = "index", *order: str) -> DataFr
     their partition. No step sees more than one partition's rows, so the
     numbering scales like the sort.
     """
-    spark = df.sparkSession
-    ensure_rdd_checkpoint_dir(spark)
     src = df.orderBy(*order) if order else df
-    fixed = src.checkpoint(eager=True)
+    fixed = materialize(src)
     mid = F.monotonically_increasing_id()
     pid = F.spark_partition_id()
     tagged = fixed.select("*", pid.alias("_pid"), (mid - F.shiftleft(pid.cast("long"), 33)).alias("_pos"))

@@ -18,20 +18,14 @@ from pyspark.sql import functions as F
 
 from encore.functions import nan_to_null, simplify_platform
 from encore.operators.indexing import with_global_index
-from encore.session import ensure_rdd_checkpoint_dir
+from encore.session import materialize
 
 SOUND = ["acousticness", "danceability", "energy", "instrumentalness", "liveness", "speechiness",
          "valence"]
 
 
-def training_set(df: DataFrame) -> DataFrame:
-    """Materialize model input in the shared checkpoint folder.
-
-    Fitting reads its input many times; this computes the upstream joins and
-    aggregations once and lets a lost executor reload, not recompute, them.
-    """
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+# Fitting reads its input many times: compute the upstream joins and aggregations once.
+training_set = materialize
 
 
 def _valid(df: DataFrame, cols: list[str]) -> DataFrame:

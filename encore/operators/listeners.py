@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import nan_to_null, simplify_platform
+from encore.session import materialize
 
 
 def listener_track_rollup(local: DataFrame, *period: str) -> DataFrame:
@@ -110,7 +111,7 @@ def monthly_mood_profile(local: DataFrame, audio_features: DataFrame,
 
 def discovery_timeline(local: DataFrame, track_artists: DataFrame) -> DataFrame:
     """New tracks and artists per (listener, local month of first play)."""
-    first_tracks = listener_track_rollup(local).select("username", "track_id", "discovery_date")
+    first_tracks = materialize(listener_track_rollup(local).select("username", "track_id", "discovery_date"))
     first_artists = (first_tracks.join(track_artists, "track_id", "inner")
                      .groupBy("username", "artist_id")
                      .agg(F.min("discovery_date").alias("discovery_date")))
@@ -191,7 +192,7 @@ def listener_cohort_retention(local: DataFrame) -> DataFrame:
     The grid of (cohort, offset) pairs is generated per cohort with
     ``sequence``, so months without any active listener still get a row.
     """
-    months = local.select("username", F.trunc("stream_date", "month").alias("month")).distinct()
+    months = materialize(local.select("username", F.trunc("stream_date", "month").alias("month")).distinct())
     cohort = months.groupBy("username").agg(F.min("month").alias("cohort_month"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (months.join(cohort, "username")

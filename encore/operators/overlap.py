@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.indexing import with_global_index
-from encore.session import ensure_rdd_checkpoint_dir
+from encore.session import materialize
 
 # The block function runs in Python workers, which may not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,15 +107,13 @@ def top_overlaps(incidence: DataFrame, item: str, basket: str, k: int = 10, jacc
     (item, rank, other, overlap, score) with score the overlap count or the
     Jaccard index overlap / (|A| + |B| - overlap).
     """
-    spark = incidence.sparkSession
-    ensure_rdd_checkpoint_dir(spark)
     pairs = incidence.select(F.col(item).alias("_item"), F.col(basket).alias("_basket")).distinct()
     items = with_global_index(pairs.select("_item").distinct(), "item", "_item")
     baskets = with_global_index(pairs.select("_basket").distinct(), "basket")
     sizes = pairs.groupBy("_item").agg(F.count(F.lit(1)).alias("size"))
     inc = (pairs.join(items, "_item").join(baskets, "_basket").join(sizes, "_item")
            .select("item", "basket", "size", (F.col("item") / block).cast("long").alias("blk")))
-    inc = inc.checkpoint(eager=True)
+    inc = materialize(inc)
     n_blocks = (inc.agg(F.max("blk")).first()[0] or 0) + 1
     # Each row goes to every block pair holding its block: (min, max) of (blk, other).
     spread = inc.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_o")).select(

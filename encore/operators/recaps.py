@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.listeners import listener_track_rollup
+from encore.session import materialize
 
 MONTH = ["stream_year", "stream_month"]
 
@@ -62,7 +63,8 @@ def _best(value: str, weight: str = "ms_played"):
 
 
 def yearly_recap(local: DataFrame, track_artists: DataFrame) -> DataFrame:
-    ut = listener_track_rollup(local, "stream_year")
+    # The per-year rollup feeds three aggregations; compute it once.
+    ut = materialize(listener_track_rollup(local, "stream_year"))
     base = ut.groupBy("username", "stream_year").agg(
         F.sum("ms_played").alias("ms_played"), F.sum("plays").alias("plays"),
         F.count(F.lit(1)).alias("tracks"), _best("track_id").alias("top_track_id"))

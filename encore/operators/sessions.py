@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import is_valid_ts, play_instant
+from encore.session import materialize
 
 DAY = 86400
 
@@ -35,9 +36,11 @@ def assign_sessions(plays: DataFrame, gap: int = 1800, key: str = "username",
             .select(key, "_day", "_prev_last"))
     w = Window.partitionBy(key, "_day").orderBy(epoch)
     prev = F.coalesce(F.lag(epoch).over(w), F.col("_prev_last"))
-    flagged = (t.join(days, [key, "_day"])
-               .withColumn("_start", F.when(prev.isNull() | (F.col(epoch) - prev > gap), F.col(epoch)))
-               .withColumn("_run", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    # Flags feed both the day-level carry and the final assignment; sort them once.
+    flagged = materialize(
+        t.join(days, [key, "_day"])
+        .withColumn("_start", F.when(prev.isNull() | (F.col(epoch) - prev > gap), F.col(epoch)))
+        .withColumn("_run", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     carried = (flagged.groupBy(key, "_day").agg(F.max("_start").alias("_day_start"))
                .withColumn("_carry", F.max("_day_start").over(
                    Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)))

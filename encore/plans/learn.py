@@ -17,15 +17,16 @@ def audio_feature_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def skip_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Skip probability of every play with a recorded skip flag; a random fifth is held out."""
     m = ListeningModel(spark, source_dir)
-    return learn.skip_predictions(learn.skip_training_rows(m.local, m.audio_features))
+    return learn.skip_predictions(learn.skip_training_rows(m.local, m.catalog_features))
 
 
 def track_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten unplayed catalogue tracks per listener from a listening-time ALS model."""
     m = ListeningModel(spark, source_dir)
-    listened = listener_track_rollup(m.local).select("username", "track_id", "ms_played")
-    return learn.recommend_tracks(listened.join(m.tracks.select("track_id"), "track_id"),
-                                  m.tracks.select("track_id"))
+    # Played tracks with a current record: the listening matrix and the candidate set.
+    listened = (listener_track_rollup(m.local).select("username", "track_id", "ms_played")
+                .join(m.catalog_tracks.select("track_id"), "track_id", "left_semi"))
+    return learn.recommend_tracks(listened, listened.select("track_id").distinct())
 
 
 def genre_from_audio(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,13 +35,13 @@ def listener_track_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def listener_artist_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (listener, credited artist): full-credit ms, (play, credit) pairs, first date."""
     m = _m(spark, source_dir)
-    return listeners.listener_artist_stats(m.local, m.track_artists)
+    return listeners.listener_artist_stats(m.local, m.catalog_credits)
 
 
 def listener_album_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (listener, album): ms, distinct tracks played and first date."""
     m = _m(spark, source_dir)
-    return listeners.listener_album_stats(m.local, m.tracks)
+    return listeners.listener_album_stats(m.local, m.catalog_tracks)
 
 
 def genre_listening_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,25 +58,25 @@ def monthly_top_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listener's five most-listened artists per local month (full credit)."""
     m = _m(spark, source_dir)
-    return recaps.monthly_top_artists(m.local, m.track_artists)
+    return recaps.monthly_top_artists(m.local, m.catalog_credits)
 
 
 def monthly_top_albums(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listener's five most-listened albums per local month."""
     m = _m(spark, source_dir)
-    return recaps.monthly_top_albums(m.local, m.tracks)
+    return recaps.monthly_top_albums(m.local, m.catalog_tracks)
 
 
 def monthly_top_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listener's three most-listened genres per local month."""
     m = _m(spark, source_dir)
-    return recaps.monthly_top_genres(m.local, m.track_artists, m.artist_genres)
+    return recaps.monthly_top_genres(m.local, m.catalog_credits, m.catalog_genres)
 
 
 def yearly_recap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (listener, local year): totals, distinct tracks and artists, new tracks, top picks."""
     m = _m(spark, source_dir)
-    return recaps.yearly_recap(m.local, m.track_artists)
+    return recaps.yearly_recap(m.local, m.catalog_credits)
 
 
 def album_completion(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,13 +108,13 @@ def platform_mapping_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def listener_audio_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listener: plain mean profile of the distinct featured tracks they played."""
     m = _m(spark, source_dir)
-    return listeners.listener_audio_profile(m.local, m.audio_features, FEATURE_MEASURES)
+    return listeners.listener_audio_profile(m.local, m.catalog_features, FEATURE_MEASURES)
 
 
 def discovery_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (listener, local month): tracks and artists heard for the first time."""
     m = _m(spark, source_dir)
-    return listeners.discovery_timeline(m.local, m.track_artists)
+    return listeners.discovery_timeline(m.local, m.catalog_credits)
 
 
 def genre_audio_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,19 +167,19 @@ def country_listening_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def listener_mainstream_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listener: time-weighted mean track popularity and explicit share."""
     m = _m(spark, source_dir)
-    return listeners.listener_mainstream_score(m.local, m.tracks)
+    return listeners.listener_mainstream_score(m.local, m.catalog_tracks)
 
 
 def monthly_mood_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (listener, local month): time-weighted mean energy, valence, danceability, tempo."""
     m = _m(spark, source_dir)
-    return listeners.monthly_mood_profile(m.local, m.audio_features, MOOD)
+    return listeners.monthly_mood_profile(m.local, m.catalog_features, MOOD)
 
 
 def genre_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (listener, genre): first local date and time spent."""
     m = _m(spark, source_dir)
-    return listeners.genre_discovery(m.local, m.track_artists, m.artist_genres)
+    return listeners.genre_discovery(m.local, m.catalog_credits, m.catalog_genres)
 
 
 def listener_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def listener_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listener, the ten listeners whose played-artist sets overlap most (Jaccard)."""
     from encore.operators import overlap
     m = _m(spark, source_dir)
-    return overlap.listener_similarity(m.local, m.track_artists)
+    return overlap.listener_similarity(m.local, m.catalog_credits)
 
 
 def track_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:

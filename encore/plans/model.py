@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.functions import DEFAULT_TZ
 from encore.operators import entities, profiles
@@ -69,6 +70,36 @@ class ListeningModel:
     def feature_current(self) -> DataFrame:
         return current_records(self.src.feature_catalog)
 
+    # Catalogue-side views. Joined to a per-listener rollup, which holds only
+    # played tracks, they give the same rows as the played-track tables while
+    # sparing a second pass over the play history.
+    @cached_property
+    def catalog_tracks(self) -> DataFrame:
+        """Current track records: track_id, album_id, popularity, explicit, duration_ms."""
+        return self.track_current.select(
+            F.col("id").alias("track_id"), F.col("album.id").alias("album_id"), "popularity",
+            "explicit", "duration_ms")
+
+    @cached_property
+    def catalog_credits(self) -> DataFrame:
+        """(track_id, artist_id) per credit of every current track record; null ids skipped."""
+        return (self.track_current.select(F.col("id").alias("track_id"),
+                                          F.explode("artists.id").alias("artist_id"))
+                .where(F.col("artist_id").isNotNull()))
+
+    @cached_property
+    def catalog_genres(self) -> DataFrame:
+        """(artist_id, genre) per genre element of every current artist record."""
+        return (self.artist_current.select(F.col("id").alias("artist_id"),
+                                           F.explode("genres").alias("genre"))
+                .where(F.col("genre").isNotNull()))
+
+    @cached_property
+    def catalog_features(self) -> DataFrame:
+        """Current feature records of tracks that have a current track record."""
+        return (self.feature_current.withColumnRenamed("id", "track_id")
+                .join(self.track_current.select(F.col("id").alias("track_id")), "track_id", "left_semi"))
+
     # entities
     @cached_property
     def played(self) -> DataFrame:

@@ -16,7 +16,7 @@ from encore.operators.catalog import current_records, slim_album_records, slim_t
 from encore.operators.history import clean_from_raw
 from encore.operators.history import raw_history as raw_op
 from encore.plans.model import ListeningModel
-from encore.session import ensure_rdd_checkpoint_dir, model_dir
+from encore.session import materialize, model_dir
 from encore.sources.sinks import write_table
 from encore.sources.tables import Sources
 
@@ -49,8 +49,7 @@ def _read(spark: SparkSession, name: str, out_dir: str | None = None,
 
 def _lineage_cut(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder so two writes reuse one computation."""
-    ensure_rdd_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def build_raw_history(spark: SparkSession, source_dir: str) -> DataFrame:

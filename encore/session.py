@@ -79,3 +79,15 @@ def scale_settings(input_bytes: int, executor_cores: int, executors: int,
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.parquet.aggregatePushdown": "true",
     }
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan reads the same intermediate several times (Spark would
+    otherwise recompute it per use, scans and shuffles included) and where
+    iterations or model fitting reread their input. A lost executor reloads the
+    checkpoint rather than recomputing the plan behind it.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
