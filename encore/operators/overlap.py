@@ -52,7 +52,7 @@ def _top_rows(overlap: np.ndarray, score: np.ndarray, rows: np.ndarray, cols: np
 
 
 def _block_pair(k: int, block: int, chunk: int, jaccard: bool):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         lo, hi = int(key[0]), int(key[1])
         left = pdf[pdf["blk"] == lo]
         right = pdf[pdf["blk"] == hi] if hi != lo else left
