@@ -56,16 +56,16 @@ def _block_pair(k: int, block: int, chunk: int, jaccard: bool):
         lo, hi = int(key[0]), int(key[1])
         left = pdf[pdf["blk"] == lo]
         right = pdf[pdf["blk"] == hi] if hi != lo else left
-        shared = np.intersect1d(left["basket"].to_numpy(), right["basket"].to_numpy())
+        shared = np.intersect1d(left["basket"].to_numpy(dtype=object), right["basket"].to_numpy(dtype=object))
         n_lo = int(left["item"].max() - lo * block + 1) if len(left) else 0
         n_hi = int(right["item"].max() - hi * block + 1) if len(right) else 0
         if shared.size == 0 or n_lo == 0 or n_hi == 0:
             return pd.DataFrame(columns=["item", "other", "overlap", "score"])
         counts = np.zeros((n_lo, n_hi), dtype=np.int64)
-        lb = left[np.isin(left["basket"].to_numpy(), shared)]
-        rb = right[np.isin(right["basket"].to_numpy(), shared)]
-        l_pos = np.searchsorted(shared, lb["basket"].to_numpy())
-        r_pos = np.searchsorted(shared, rb["basket"].to_numpy())
+        lb = left[left["basket"].isin(shared)]
+        rb = right[right["basket"].isin(shared)]
+        l_pos = np.searchsorted(shared, lb["basket"].to_numpy(dtype=object))
+        r_pos = np.searchsorted(shared, rb["basket"].to_numpy(dtype=object))
         l_item = lb["item"].to_numpy() - lo * block
         r_item = rb["item"].to_numpy() - hi * block
         for start in range(0, shared.size, chunk):
@@ -108,11 +108,13 @@ def top_overlaps(incidence: DataFrame, item: str, basket: str, k: int = 10, jacc
     Jaccard index overlap / (|A| + |B| - overlap).
     """
     pairs = incidence.select(F.col(item).alias("_item"), F.col(basket).alias("_basket")).distinct()
+    # Items are numbered in binary order of their key (blocks and tie order follow it);
+    # baskets only need to match within a block pair, so they keep their own text.
     items = with_global_index(pairs.select("_item").distinct(), "item", "_item")
-    baskets = with_global_index(pairs.select("_basket").distinct(), "basket")
     sizes = pairs.groupBy("_item").agg(F.count(F.lit(1)).alias("size"))
-    inc = (pairs.join(items, "_item").join(baskets, "_basket").join(sizes, "_item")
-           .select("item", "basket", "size", (F.col("item") / block).cast("long").alias("blk")))
+    inc = (pairs.join(items, "_item").join(sizes, "_item")
+           .select("item", F.col("_basket").cast("string").alias("basket"), "size",
+                   (F.col("item") / block).cast("long").alias("blk")))
     inc = materialize(inc)
     n_blocks = (inc.agg(F.max("blk")).first()[0] or 0) + 1
     # Each row goes to every block pair holding its block: (min, max) of (blk, other).
