@@ -60,34 +60,23 @@ def streaming_track_totals(spark: SparkSession, source_dir: str, max_files: int
 
 
 DAILY_COLUMNS = ["username", "stream_date", "ms_played", "plays", "tracks"]
-DAILY_STATE = "ms_played long, plays long, tracks array<string>"
 DAILY_OUT = "username string, stream_date date, ms_played long, plays long, tracks long"
 
 
-def _update_day(key, batches, state):
-    if state.exists:
-        ms, plays, tracks = state.get
-        seen = set(tracks)
-    else:
-        ms, plays, seen = 0, 0, set()
-    for pdf in batches:
-        ms += int(pdf["ms_played"].sum())
-        plays += len(pdf)
-        seen.update(pdf["track_id"].tolist())
-    state.update((ms, plays, sorted(seen)))
-    yield pd.DataFrame({"username": [key[0]], "stream_date": [key[1]], "ms_played": [ms],
-                        "plays": [plays], "tracks": [len(seen)]})
-
-
 def streaming_listener_daily(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Per-listener daily totals kept in state; late plays update their own day."""
+    """Per-listener daily totals kept in aggregation state; late plays update their own day.
+
+    The distinct tracks of a day are held as a set in the state store (a day
+    holds few tracks), so the whole job stays in the JVM; there is no
+    watermark, because plays that arrive days late must still count.
+    """
     home = stream_home(spark, "listener_daily", source_dir)
     days = (local_plays(read_table_stream(spark, source_dir, "plays", max_files))
-            .select("username", "stream_date", "track_id", "ms_played")
             .groupBy("username", "stream_date")
-            .applyInPandasWithState(
-                _update_day,
-                DAILY_OUT, DAILY_STATE, "update", GroupStateTimeout.NoTimeout))
+            .agg(F.sum("ms_played").alias("ms_played"), F.count(F.lit(1)).alias("plays"),
+                 F.collect_set("track_id").alias("_tracks"))
+            .select("username", "stream_date", "ms_played", "plays",
+                    F.size("_tracks").cast("long").alias("tracks")))
     run_available(days.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{home}/checkpoint")
                   .foreachBatch(lambda df, i: write_batch(df, f"{home}/changes", i)))
