@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import approx, listeners, recaps, sessions
+from encore.operators import approx, listeners, overlap, recaps, sessions
 from encore.operators.entities import track_listening_stats as track_stats_op
 from encore.operators.history import music_plays
 from encore.plans.model import ListeningModel
@@ -209,12 +209,10 @@ def approx_heavy_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listener_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listener, the ten listeners whose played-artist sets overlap most (Jaccard)."""
-    from encore.operators import overlap
     m = _m(spark, source_dir)
     return overlap.listener_similarity(m.local, m.catalog_credits)
 
 
 def track_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per track, the ten tracks most often played by the same listener on the same local day."""
-    from encore.operators import overlap
     return overlap.track_cooccurrence(_m(spark, source_dir).local)

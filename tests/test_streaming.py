@@ -1,12 +1,10 @@
 """Streaming jobs equal their batch counterparts, across batch boundaries, late files and restarts."""
 
-import itertools
 import os
 import random
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
 from encore.plans import ingest, listening, tables
 from encore.streaming import jobs
