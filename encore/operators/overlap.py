@@ -139,9 +139,25 @@ def listener_similarity(local: DataFrame, track_artists: DataFrame, k: int = 10)
                       F.col("score").alias("similarity"), F.col("overlap").alias("shared"))
 
 
+def _listener_days(local: DataFrame) -> DataFrame:
+    """(track_id, listener_day): the tracks each listener played on each local day."""
+    return local.select("track_id", F.concat_ws("\u0001", "username", F.col("stream_date").cast("string"))
+                        .alias("listener_day"))
+
+
+def artist_cooccurrence(local: DataFrame, credits: DataFrame, k: int = 10) -> DataFrame:
+    """Per artist, the k artists most often heard by the same listener on the same local day.
+
+    An artist is heard on a listener-day when one of its credited tracks was
+    played; listener-days are counted once per pair of artists.
+    """
+    heard = _listener_days(local).distinct().join(credits, "track_id").select("artist_id", "listener_day")
+    top = top_overlaps(heard, "artist_id", "listener_day", k)
+    return top.select("artist_id", "rank", "other_artist_id", F.col("overlap").alias("together"))
+
+
 def track_cooccurrence(local: DataFrame, k: int = 10) -> DataFrame:
     """Per track, the k tracks most often played by the same listener on the same local day."""
-    days = local.select("track_id", F.concat_ws("\u0001", "username", F.col("stream_date").cast("string"))
-                        .alias("listener_day"))
+    days = _listener_days(local)
     top = top_overlaps(days, "track_id", "listener_day", k)
     return top.select("track_id", "rank", "other_track_id", F.col("overlap").alias("together"))

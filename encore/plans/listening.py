@@ -216,3 +216,9 @@ def listener_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
 def track_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per track, the ten tracks most often played by the same listener on the same local day."""
     return overlap.track_cooccurrence(_m(spark, source_dir).local)
+
+
+def artist_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per artist, the ten artists most often heard by the same listener on the same local day."""
+    m = _m(spark, source_dir)
+    return overlap.artist_cooccurrence(m.local, m.catalog_credits)

@@ -316,3 +316,17 @@ pairs AS (SELECT a.track_id AS t, b.track_id AS o, count(*) AS together
 SELECT t AS track_id, rank::INTEGER AS rank, o AS other_track_id, together::BIGINT AS together FROM (
   SELECT *, row_number() OVER (PARTITION BY t ORDER BY together DESC, o ASC) AS rank FROM pairs)
 WHERE rank <= 10"""
+
+ARTIST_COOCCURRENCE_SQL = FULL_CTES + """,
+heard AS (SELECT DISTINCT l.username, l.stream_date, ta.artist_id
+          FROM loc l JOIN track_cur c ON c.id = l.track_id
+          JOIN (SELECT id, unnest(list_transform(artists, lambda x: x.id)) AS artist_id FROM track_cur) ta
+            ON ta.id = l.track_id
+          WHERE ta.artist_id IS NOT NULL),
+pairs AS (SELECT a.artist_id AS t, b.artist_id AS o, count(*) AS together
+          FROM heard a JOIN heard b ON a.username = b.username AND a.stream_date = b.stream_date
+           AND a.artist_id <> b.artist_id
+          GROUP BY ALL)
+SELECT t AS artist_id, rank::INTEGER AS rank, o AS other_artist_id, together::BIGINT AS together FROM (
+  SELECT *, row_number() OVER (PARTITION BY t ORDER BY together DESC, o ASC) AS rank FROM pairs)
+WHERE rank <= 10"""

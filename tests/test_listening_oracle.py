@@ -15,7 +15,7 @@ NAMES = [
     "listening_clock", "daily_listening", "listening_sessions", "listening_streaks",
     "release_decade_listening", "country_listening_time", "listener_mainstream_score",
     "monthly_mood_profile", "genre_discovery", "listener_cohort_retention", "feature_playlist",
-    "listener_similarity", "track_cooccurrence", "monthly_top_albums",
+    "listener_similarity", "track_cooccurrence", "monthly_top_albums", "artist_cooccurrence",
 ]
 
 
