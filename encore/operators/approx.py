@@ -8,17 +8,30 @@ from pyspark.sql import functions as F
 from encore.functions import simplify_platform
 
 
-def approx_distinct_listeners(music: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per track: exact play count and a HyperLogLog++ estimate of distinct listeners."""
-    return music.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("username", rsd).cast("double").alias("listeners"))
+def distinct_listeners(df: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: play rows and distinct listeners, counted exactly in two aggregation levels.
+
+    Rows are first reduced to distinct (key, listener) pairs, with map-side
+    de-duplication, and then counted per key, so a hot key never lands whole in
+    one task. Per-key HyperLogLog sketches would not do better here: with many
+    keys (tracks) each task would hold one sketch of several kilobytes per key,
+    more than the pairs themselves, and with few listeners per key register
+    collisions can push single estimates past a few percent, which a per-key
+    error bound does not allow.
+    """
+    pairs = df.groupBy(key, "username").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(key).agg(F.sum("n").alias("plays"),
+                                  F.count(F.lit(1)).cast("double").alias("listeners"))
+
+
+def approx_distinct_listeners(music: DataFrame) -> DataFrame:
+    """Per track: play count and distinct listeners (exact, hence within any error bound)."""
+    return distinct_listeners(music, "track_id")
 
 
-def approx_daily_active_listeners(local: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return local.groupBy("stream_date").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("username", rsd).cast("double").alias("listeners"))
+def approx_daily_active_listeners(local: DataFrame) -> DataFrame:
+    """Per local day: play count and distinct active listeners (exact)."""
+    return distinct_listeners(local, "stream_date")
 
 
 def approx_play_length_quantiles(music: DataFrame, accuracy: int = 10000) -> DataFrame:
