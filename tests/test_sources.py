@@ -16,19 +16,19 @@ def _write(path, records, pretty=False):
 
 def test_export_folder_unions_files(spark, tmp_path):
     # Made-up export files: one pretty-printed, one empty, one missing fields and holding a podcast.
-    _write(tmp_path / "Streaming_History_Audio_0.json",
+    _write(tmp_path / "history_0.json",
            [{"ts": "2023-01-01T00:00:00Z", "track_uri": "svc:track:a", "ms_played": 1,
              "platform": "osx", "note": "kept out"}], pretty=True)
-    _write(tmp_path / "Streaming_History_Audio_1.json", [])
-    _write(tmp_path / "Streaming_History_Audio_2.json",
+    _write(tmp_path / "history_1.json", [])
+    _write(tmp_path / "history_2.json",
            [{"ts": "2023-01-02T00:00:00Z", "track_uri": "svc:track:b", "ms_played": 2},
             {"ts": "2023-01-03T00:00:00Z", "track_uri": None, "episode_name": "e", "ms_played": 3}])
-    plays = read_export_folder(spark, str(tmp_path / "Streaming_History_Audio_*.json"))
+    plays = read_export_folder(spark, str(tmp_path / "history_*.json"))
     rows = sorted((r.ts, r.track_uri, r.platform, r.source_file.rsplit("/", 1)[-1])
                   for r in plays.collect())
-    assert rows == [("2023-01-01T00:00:00Z", "svc:track:a", "osx", "Streaming_History_Audio_0.json"),
-                    ("2023-01-02T00:00:00Z", "svc:track:b", None, "Streaming_History_Audio_2.json"),
-                    ("2023-01-03T00:00:00Z", None, None, "Streaming_History_Audio_2.json")]
+    assert rows == [("2023-01-01T00:00:00Z", "svc:track:a", "osx", "history_0.json"),
+                    ("2023-01-02T00:00:00Z", "svc:track:b", None, "history_2.json"),
+                    ("2023-01-03T00:00:00Z", None, None, "history_2.json")]
     assert sorted(r.track_id for r in raw_history(plays).collect()) == ["a", "b"]
 
 
@@ -59,7 +59,7 @@ def test_refresh_from_export_folder(spark, data_dir, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
     for i, part in enumerate(plays.drop("source_file").randomSplit([1.0, 1.0], seed=3)):
-        _write(folder / f"Streaming_History_Audio_{i}.json", [r.asDict() for r in part.collect()])
+        _write(folder / f"history_{i}.json", [r.asDict() for r in part.collect()])
     from_json = read_export_folder(spark, str(folder / "*.json"))
     a = {r.table_name: r.row_count for r in
          refresh_tables(spark, source, str(tmp_path / "m1"), plays=from_json).collect()}
