@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions import is_valid_ts, play_instant
+from encore.functions import is_valid_ts, play_instant, simplify_platform
 from encore.session import materialize
 
 DAY = 86400
@@ -59,3 +59,20 @@ def listening_sessions(music: DataFrame, gap: int = 1800) -> DataFrame:
                  F.sum("ms_played").alias("ms_played"), F.countDistinct("track_id").alias("tracks"))
             .select("username", F.timestamp_seconds("session_start").alias("session_start"),
                     F.timestamp_seconds("_end").alias("session_end"), "plays", "ms_played", "tracks"))
+
+
+def session_platform_mix(music: DataFrame, gap: int = 1800) -> DataFrame:
+    """Per listener session and simplified platform: plays, listening time and share of the session.
+
+    Sessions are those of :func:`listening_sessions`; the share is the
+    platform's ms over the session's ms, null when the session has no time.
+    """
+    rows = music.select("username", "ms_played", simplify_platform("platform").alias("platform"),
+                        play_epoch("ts").alias("epoch"))
+    per = (assign_sessions(rows, gap)
+           .groupBy("username", "session_start", "platform")
+           .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms_played")))
+    total = F.sum("ms_played").over(Window.partitionBy("username", "session_start"))
+    return per.select("username", F.timestamp_seconds("session_start").alias("session_start"),
+                      "platform", "plays", "ms_played",
+                      F.when(total != 0, F.col("ms_played") / total).alias("share"))

@@ -148,6 +148,11 @@ def listening_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions.listening_sessions(music_plays(_m(spark, source_dir).plays))
 
 
+def session_platform_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listener session: time and plays on each simplified platform, and its share."""
+    return sessions.session_platform_mix(music_plays(_m(spark, source_dir).plays))
+
+
 def listening_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listener: active days and the longest run of consecutive active days."""
     return listeners.listening_streaks(_m(spark, source_dir).local)

@@ -330,3 +330,19 @@ pairs AS (SELECT a.artist_id AS t, b.artist_id AS o, count(*) AS together
 SELECT t AS artist_id, rank::INTEGER AS rank, o AS other_artist_id, together::BIGINT AS together FROM (
   SELECT *, row_number() OVER (PARTITION BY t ORDER BY together DESC, o ASC) AS rank FROM pairs)
 WHERE rank <= 10"""
+
+SESSION_PLATFORM_MIX_SQL = f"""WITH {MUSIC_CTE},
+e AS (SELECT username, ms_played, {PLATFORM_CASE} AS platform,
+             epoch(strptime(ts, '%Y-%m-%dT%H:%M:%SZ'))::BIGINT AS t FROM music),
+f AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY username ORDER BY t) IS NULL
+                       OR t - lag(t) OVER (PARTITION BY username ORDER BY t) > 1800 THEN 1 ELSE 0 END AS s
+      FROM e),
+g AS (SELECT *, sum(s) OVER (PARTITION BY username ORDER BY t
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f),
+h AS (SELECT *, min(t) OVER (PARTITION BY username, sid) AS st FROM g),
+per AS (SELECT username, st, platform, count(*)::BIGINT AS plays, sum(ms_played)::BIGINT AS ms_played
+        FROM h GROUP BY username, st, platform)
+SELECT username, make_timestamp(st * 1000000) AS session_start, platform, plays, ms_played,
+       CASE WHEN sum(ms_played) OVER (PARTITION BY username, st) <> 0
+            THEN ms_played / sum(ms_played) OVER (PARTITION BY username, st) END AS share
+FROM per"""
