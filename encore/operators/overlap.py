@@ -51,6 +51,52 @@ def _top_rows(overlap: np.ndarray, score: np.ndarray, rows: np.ndarray, cols: np
     return out
 
 
+def _dense_counts(l_pos, l_item, r_pos, r_item, n_shared, n_lo, n_hi, chunk):
+    """Overlap counts as dense 0/1 matrix products over chunks of shared baskets."""
+    counts = np.zeros((n_lo, n_hi), dtype=np.int64)
+    for start in range(0, n_shared, chunk):
+        end = min(start + chunk, n_shared)
+        a = np.zeros((end - start, n_lo), dtype=np.float32)
+        b = np.zeros((end - start, n_hi), dtype=np.float32)
+        sel = (l_pos >= start) & (l_pos < end)
+        a[l_pos[sel] - start, l_item[sel]] = 1.0
+        sel = (r_pos >= start) & (r_pos < end)
+        b[r_pos[sel] - start, r_item[sel]] = 1.0
+        counts += np.rint(a.T @ b).astype(np.int64)
+    return counts
+
+
+def _sparse_counts(l_pos, l_item, r_pos, r_item, per_r, n_lo, n_hi, max_pairs=1 << 22):
+    """Overlap counts from the few items each shared basket holds on both sides.
+
+    For sparse incidence (a listener-day holds a handful of tracks) this does
+    work proportional to the co-occurring item pairs, not to the block area;
+    left entries are processed in slices of at most ``max_pairs`` pairs so
+    memory stays bounded even when one basket holds many items.
+    """
+    counts = np.zeros(n_lo * n_hi, dtype=np.int64)
+    order = np.argsort(r_pos, kind="stable")
+    r_sorted = r_item[order]
+    r_start = np.concatenate(([0], np.cumsum(per_r)[:-1]))
+    reps = per_r[l_pos]
+    bounds = np.searchsorted(np.cumsum(reps), np.arange(max_pairs, reps.sum() + max_pairs, max_pairs),
+                             side="right")
+    lo_i = 0
+    for hi_i in list(bounds) + [len(l_pos)]:
+        if hi_i <= lo_i:
+            continue
+        rep = reps[lo_i:hi_i]
+        total = int(rep.sum())
+        if total:
+            left = np.repeat(l_item[lo_i:hi_i], rep)
+            first = np.repeat(r_start[l_pos[lo_i:hi_i]], rep)
+            within = np.arange(total) - np.repeat(np.cumsum(rep) - rep, rep)
+            right = r_sorted[first + within]
+            counts += np.bincount(left * n_hi + right, minlength=n_lo * n_hi)
+        lo_i = hi_i
+    return counts.reshape(n_lo, n_hi)
+
+
 def _block_pair(k: int, block: int, chunk: int, jaccard: bool):
     def run(key, pdf):
         lo, hi = int(key[0]), int(key[1])
@@ -61,22 +107,20 @@ def _block_pair(k: int, block: int, chunk: int, jaccard: bool):
         n_hi = int(right["item"].max() - hi * block + 1) if len(right) else 0
         if shared.size == 0 or n_lo == 0 or n_hi == 0:
             return pd.DataFrame(columns=["item", "other", "overlap", "score"])
-        counts = np.zeros((n_lo, n_hi), dtype=np.int64)
         lb = left[left["basket"].isin(shared)]
         rb = right[right["basket"].isin(shared)]
         l_pos = np.searchsorted(shared, lb["basket"].to_numpy(dtype=object))
         r_pos = np.searchsorted(shared, rb["basket"].to_numpy(dtype=object))
         l_item = lb["item"].to_numpy() - lo * block
         r_item = rb["item"].to_numpy() - hi * block
-        for start in range(0, shared.size, chunk):
-            end = min(start + chunk, shared.size)
-            a = np.zeros((end - start, n_lo), dtype=np.float32)
-            b = np.zeros((end - start, n_hi), dtype=np.float32)
-            sel = (l_pos >= start) & (l_pos < end)
-            a[l_pos[sel] - start, l_item[sel]] = 1.0
-            sel = (r_pos >= start) & (r_pos < end)
-            b[r_pos[sel] - start, r_item[sel]] = 1.0
-            counts += np.rint(a.T @ b).astype(np.int64)
+        per_l = np.bincount(l_pos, minlength=shared.size)
+        per_r = np.bincount(r_pos, minlength=shared.size)
+        sparse_work = int((per_l * per_r).sum())
+        dense_work = shared.size * n_lo * n_hi
+        if sparse_work * 16 < dense_work:
+            counts = _sparse_counts(l_pos, l_item, r_pos, r_item, per_r, n_lo, n_hi)
+        else:
+            counts = _dense_counts(l_pos, l_item, r_pos, r_item, shared.size, n_lo, n_hi, chunk)
         rows = np.arange(n_lo) + lo * block
         cols = np.arange(n_hi) + hi * block
         if jaccard:

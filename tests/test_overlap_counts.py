@@ -1,0 +1,28 @@
+"""The two in-task overlap counters agree with each other and with a brute-force count."""
+
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from encore.operators.overlap import _dense_counts, _sparse_counts
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_sparse_and_dense_counts_match_brute_force(seed):
+    rng = np.random.default_rng(seed)
+    n_lo, n_hi, n_shared = int(rng.integers(1, 30)), int(rng.integers(1, 30)), int(rng.integers(1, 50))
+    left = np.unique(np.stack([rng.integers(0, n_shared, 200), rng.integers(0, n_lo, 200)], 1), axis=0)
+    right = np.unique(np.stack([rng.integers(0, n_shared, 150), rng.integers(0, n_hi, 150)], 1), axis=0)
+    want = np.zeros((n_lo, n_hi), dtype=np.int64)
+    by_basket = Counter()
+    for b, i in left:
+        for b2, j in right:
+            if b == b2:
+                want[i, j] += 1
+                by_basket[b] += 1
+    per_r = np.bincount(right[:, 0], minlength=n_shared)
+    for max_pairs in (1, 7, 1 << 22):
+        got = _sparse_counts(left[:, 0], left[:, 1], right[:, 0], right[:, 1], per_r, n_lo, n_hi, max_pairs)
+        assert (got == want).all()
+    assert (_dense_counts(left[:, 0], left[:, 1], right[:, 0], right[:, 1], n_shared, n_lo, n_hi, 5) == want).all()
