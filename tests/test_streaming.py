@@ -79,3 +79,17 @@ def test_merge_sessions_is_order_free(seed):
         for i in range(0, len(order), chunk):
             state = merge_sessions(state + [(t, t, 1, ms, {tr}) for t, ms, tr in order[i:i + chunk]])
         assert state == want
+
+
+def test_export_ingest_stream_lands_each_file_once_across_restarts(spark, data_dir, tmp_path):
+    src = str(tmp_path / "src")
+    files = spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet")
+    first, second = files.randomSplit([1.0, 1.0], seed=5)
+    first.write.parquet(f"{src}/export_files.parquet")
+    jobs.streaming_export_ingest(spark, src)
+    second.write.mode("append").parquet(f"{src}/export_files.parquet")
+    got = jobs.streaming_export_ingest(spark, src)
+    _same(got, ingest.ingest_export_files(spark, src))
+    _same(jobs.streaming_export_quarantine(spark, src), ingest.export_quarantine(spark, src))
+    keys = [(r.file_id, r.record_index) for r in got.select("file_id", "record_index").collect()]
+    assert len(keys) == len(set(keys))
