@@ -10,6 +10,7 @@ from encore.operators import lookups
 from encore.operators.history import music_plays
 from encore.plans.model import ListeningModel
 from encore.plans.tables import table_location
+from encore.session import model_dir
 from encore.sources.enrich import Fetch, fetch_responses
 
 
@@ -25,5 +26,5 @@ def batched_enrichment(spark: SparkSession, source_dir: str, fetch: Fetch,
     if resume:
         keys = lookups.resume_keys(keys, m.src.catalog_responses)
     plan = lookups.plan_batches(keys)
-    return fetch_responses(plan, fetch, table_location(spark, "fetched_responses"),
+    return fetch_responses(plan, fetch, table_location(spark, "fetched_responses", model_dir(spark, source_dir)),
                            uuid.uuid4().hex, parallelism)

@@ -14,7 +14,7 @@ from encore.operators import lookups
 from encore.operators.history import music_plays
 from encore.operators.indexing import with_global_index
 from encore.plans.model import ListeningModel
-from encore.plans.tables import _lineage_cut, _publish, _read
+from encore.plans.tables import _lineage_cut, _out, _publish, _read
 from encore.schemas import PLAYS
 from encore.sources import exports, responses
 from encore.sources.sinks import write_table
@@ -30,19 +30,19 @@ def _parse(spark: SparkSession, source_dir: str):
 def _publish_ingest(spark: SparkSession, source_dir: str) -> None:
     files, records = _parse(spark, source_dir)
     _publish(spark, {"export_landing": exports.landing(records),
-                     "export_quarantine": exports.quarantine(files, records)})
+                     "export_quarantine": exports.quarantine(files, records)}, _out(spark, source_dir))
 
 
 def ingest_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate received export files; write the landing and quarantine tables; return landing."""
     _publish_ingest(spark, source_dir)
-    return _read(spark, "export_landing")
+    return _read(spark, "export_landing", _out(spark, source_dir))
 
 
 def export_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate received export files; write both tables; return every rejected file and record."""
     _publish_ingest(spark, source_dir)
-    return _read(spark, "export_quarantine")
+    return _read(spark, "export_quarantine", _out(spark, source_dir))
 
 
 def export_ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def decode_catalog_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, source_dir: str, table: str, endpoint: str) -> DataFrame:
     src = Sources(spark, source_dir)
     merged = responses.upsert_catalog(getattr(src, table), src.catalog_responses, endpoint)
-    _publish(spark, {f"current_{table}": merged})
-    return _read(spark, f"current_{table}")
+    _publish(spark, {f"current_{table}": merged}, _out(spark, source_dir))
+    return _read(spark, f"current_{table}", _out(spark, source_dir))
 
 
 def upsert_track_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,8 +116,8 @@ def _keys(m: ListeningModel) -> DataFrame:
 def lookup_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan catalogue requests per endpoint; the plan is stored before any fetch."""
     plan = lookups.plan_batches(_keys(ListeningModel(spark, source_dir)))
-    _publish(spark, {"lookup_plan": plan})
-    return _read(spark, "lookup_plan")
+    _publish(spark, {"lookup_plan": plan}, _out(spark, source_dir))
+    return _read(spark, "lookup_plan", _out(spark, source_dir))
 
 
 def resume_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def chronological_history(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = music_plays(m.plays).select("ts", "username", "track_id", "ms_played")
     numbered = with_global_index(rows, "_i", "ts").select(
         (F.col("_i") + 1).alias("seq"), "ts", "username", "track_id", "ms_played")
-    _publish(spark, {"chronological_history": numbered.orderBy("seq")})
-    return _read(spark, "chronological_history")
+    _publish(spark, {"chronological_history": numbered.orderBy("seq")}, _out(spark, source_dir))
+    return _read(spark, "chronological_history", _out(spark, source_dir))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.plans.tables import TABLE_ORDER, refresh_tables, table_location
+from encore.session import model_dir
 
 # A default question for the model: each artist's listening time with its genres.
 ARTIST_GENRE_TIME_SQL = """
@@ -29,5 +30,6 @@ def run_sql(spark: SparkSession, query: str, model_dir: str | None = None) -> Da
 
 def sql_over_model(spark: SparkSession, source_dir: str, query: str = ARTIST_GENRE_TIME_SQL) -> DataFrame:
     """Rebuild the analysis tables from ``source_dir``, then run ``query`` over them."""
-    refresh_tables(spark, source_dir)
-    return run_sql(spark, query)
+    out = model_dir(spark, source_dir)
+    refresh_tables(spark, source_dir, out)
+    return run_sql(spark, query, out)

@@ -47,6 +47,11 @@ def _read(spark: SparkSession, name: str, out_dir: str | None = None,
     return df.select(*columns) if columns else df
 
 
+def _out(spark: SparkSession, source_dir: str) -> str:
+    """The model folder of the tables built from ``source_dir``."""
+    return model_dir(spark, source_dir)
+
+
 def _lineage_cut(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder so two writes reuse one computation."""
     return materialize(df)
@@ -58,92 +63,93 @@ def build_raw_history(spark: SparkSession, source_dir: str) -> DataFrame:
     The sort's range partitioning already spreads the rows, so the scan is
     read as stored rather than balanced first.
     """
-    _publish(spark, {"raw_history": raw_op(Sources(spark, source_dir).plays).orderBy("ts")})
-    return _read(spark, "raw_history")
+    out = _out(spark, source_dir)
+    _publish(spark, {"raw_history": raw_op(Sources(spark, source_dir).plays).orderBy("ts")}, out)
+    return _read(spark, "raw_history", out)
 
 
 def build_clean_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``clean_history``: localized, platform-simplified, private columns removed."""
     m = ListeningModel(spark, source_dir)
     clean = m.clean_history
-    _publish(spark, {"clean_history": clean})
-    return _read(spark, "clean_history", columns=clean.columns)
+    _publish(spark, {"clean_history": clean}, _out(spark, source_dir))
+    return _read(spark, "clean_history", _out(spark, source_dir), clean.columns)
 
 
 def _publish_tracks(spark: SparkSession, m: ListeningModel) -> DataFrame:
     played = _lineage_cut(spark, m.played)
     _publish(spark, {"tracks": entities.tracks_table(played),
-                     "track_artists": entities.track_artists(played)})
+                     "track_artists": entities.track_artists(played)}, _out(spark, m.source_dir))
     return played
 
 
 def build_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``tracks`` and ``track_artists``; return ``tracks``."""
     _publish_tracks(spark, ListeningModel(spark, source_dir))
-    return _read(spark, "tracks")
+    return _read(spark, "tracks", _out(spark, source_dir))
 
 
 def build_track_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``tracks`` and ``track_artists``; return ``track_artists``."""
     _publish_tracks(spark, ListeningModel(spark, source_dir))
-    return _read(spark, "track_artists")
+    return _read(spark, "track_artists", _out(spark, source_dir))
 
 
 def _publish_artists(spark: SparkSession, m: ListeningModel) -> None:
     wide = _lineage_cut(spark, m.artists_with_genres)
     _publish(spark, {"artists": wide.select(*entities.ARTIST_COLUMNS),
-                     "artist_genres": entities.artist_genres(wide)})
+                     "artist_genres": entities.artist_genres(wide)}, _out(spark, m.source_dir))
 
 
 def build_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``artists`` and ``artist_genres``; return ``artists``."""
     _publish_artists(spark, ListeningModel(spark, source_dir))
-    return _read(spark, "artists")
+    return _read(spark, "artists", _out(spark, source_dir))
 
 
 def build_artist_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``artists`` and ``artist_genres``; return ``artist_genres``."""
     _publish_artists(spark, ListeningModel(spark, source_dir))
-    return _read(spark, "artist_genres")
+    return _read(spark, "artist_genres", _out(spark, source_dir))
 
 
 def _publish_albums(spark: SparkSession, m: ListeningModel) -> None:
     wide = _lineage_cut(spark, m.albums_with_artists)
     _publish(spark, {"albums": wide.select(*entities.ALBUM_COLUMNS),
-                     "album_artists": entities.album_artists(wide)})
+                     "album_artists": entities.album_artists(wide)}, _out(spark, m.source_dir))
 
 
 def build_albums(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``albums`` and ``album_artists``; return ``albums``."""
     _publish_albums(spark, ListeningModel(spark, source_dir))
-    return _read(spark, "albums")
+    return _read(spark, "albums", _out(spark, source_dir))
 
 
 def build_album_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``albums`` and ``album_artists``; return ``album_artists``."""
     _publish_albums(spark, ListeningModel(spark, source_dir))
-    return _read(spark, "album_artists")
+    return _read(spark, "album_artists", _out(spark, source_dir))
 
 
 def build_audio_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``audio_features``: the current feature record of every played track."""
     m = ListeningModel(spark, source_dir)
-    _publish(spark, {"audio_features": m.audio_features})
-    return _read(spark, "audio_features")
+    _publish(spark, {"audio_features": m.audio_features}, _out(spark, source_dir))
+    return _read(spark, "audio_features", _out(spark, source_dir))
 
 
 def build_artist_audio_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``artist_audio_features``: mean profile per artist over featured credits."""
     m = ListeningModel(spark, source_dir)
-    _publish(spark, {"artist_audio_features": m.artist_audio_features})
-    return _read(spark, "artist_audio_features")
+    _publish(spark, {"artist_audio_features": m.artist_audio_features}, _out(spark, source_dir))
+    return _read(spark, "artist_audio_features", _out(spark, source_dir))
 
 
 def build_album_audio_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``album_audio_features``: mean profile per album over featured played tracks."""
     m = ListeningModel(spark, source_dir)
-    _publish(spark, {"album_audio_features": m.album_audio_features})
-    return _read(spark, "album_audio_features")
+    _publish(spark, {"album_audio_features": m.album_audio_features}, _out(spark, source_dir))
+    return _read(spark, "album_audio_features", _out(spark, source_dir))
 
 
 def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -159,6 +165,7 @@ def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
     from the tables already written in this run, so each stage reads compact,
     pruned Parquet rather than recomputing its inputs.
     """
+    out_dir = out_dir or model_dir(spark, source_dir)
     src = Sources(spark, source_dir)
     history = src.plays if plays is None else plays
     _publish(spark, {"raw_history": raw_op(history).orderBy("ts")}, out_dir)

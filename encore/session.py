@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -37,12 +38,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def model_dir(spark: SparkSession) -> str:
-    """Folder of the written analysis tables (``encore.model.dir`` or below the shared folder)."""
+def model_dir(spark: SparkSession, source_dir: str | None = None) -> str:
+    """Folder of the written analysis tables.
+
+    ``encore.model.dir`` when set; otherwise a folder below the shared folder,
+    one per source folder, so jobs over different sources never overwrite
+    each other's tables.
+    """
     explicit = spark.conf.get("encore.model.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    return f"{shared_dir(spark)}/encore/model"
+    base = f"{shared_dir(spark)}/encore/model"
+    if source_dir is None:
+        return base
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/{key}"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
