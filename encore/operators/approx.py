@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import simplify_platform
+from encore.session import materialize
 
 
 def distinct_listeners(df: DataFrame, key: str) -> DataFrame:
@@ -48,9 +49,10 @@ def approx_heavy_tracks(music: DataFrame, share: float = 0.01) -> DataFrame:
 
     Per-track counts come from one hash aggregation with map-side partial
     counts, so they are exact at the cost of one row per distinct track; the
-    estimate therefore has zero error. The total is a single aggregate value.
+    estimate therefore has zero error. The counts are materialized once, then summed for the
+    total and filtered.
     """
-    counts = music.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(music.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.where(F.col("n") >= F.lit(share * total))
             .select("track_id", F.col("n").cast("double").alias("est_plays")))
