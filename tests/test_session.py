@@ -10,3 +10,14 @@ def test_scale_settings_sizes_partitions_by_input():
     small = scale_settings(10 * 1024 ** 2, executor_cores=8, executors=1)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_model_folders_are_kept_apart_per_source(spark):
+    from encore.session import model_dir
+    a, b = model_dir(spark, "/data/a"), model_dir(spark, "/data/b")
+    assert a != b and model_dir(spark, "/data/a/") == a
+    spark.conf.set("encore.model.dir", "/somewhere/model")
+    try:
+        assert model_dir(spark, "/data/a") == "/somewhere/model"
+    finally:
+        spark.conf.unset("encore.model.dir")
