@@ -201,6 +201,11 @@ def merge_spans(spans: list) -> list[tuple[int, int]]:
     return merged
 
 
+def _kept(data: bytes, gone: list[tuple[int, int]]) -> Iterator[bytes]:
+    edges = [0, *(x for span in gone for x in span), len(data)]
+    return (data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans): the bytes (``kept``) that are left of each document."""
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,8 +214,7 @@ def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
             for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 data = (text or "").encode()
                 gone = merge_spans(spans) if spans is not None else []
-                edges = [0, *(x for span in gone for x in span), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                kept = b"".join(_kept(data, gone))
                 rows.append((doc_id, kept, len(data), len(data) - len(kept), len(gone)))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
@@ -219,6 +223,27 @@ def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
             .mapInPandas(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
+def cut_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
+    """``docs`` with repeated strings cut out of the text.
+
+    A character of which only some bytes are left goes as well, and ``n_chars``,
+    where there is such a column, follows the new text.
+    """
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([text if found is None or text is None else b"".join(_kept(text.encode(), merge_spans(found))).decode(errors="ignore")
+                          for text, found in zip(texts, spans)], dtype=object)
+
+    spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    joined = docs.join(spans, "doc_id", "left")
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without("text", "_spans"))
+    cut = joined.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        changed = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        cut = cut.withColumn("n_chars", changed)
+    return cut.select(docs.columns)
+
+
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     left = remove_repeats(read_table(spark, source_dir, "documents"))
