@@ -7,8 +7,10 @@ and linked documents form groups through any chain of links.
 1. Documents with equal sets are one class, so copies cost nothing further.
 2. A class gets a signature of 32 minima. Pairs at the threshold agree in 27 of
    them on average; fewer than 18 happen once in 50,000 such pairs. Two
-   signatures that agree in 18 of 32 places agree in one of the first 15, so
-   classes are posted under those coordinate-value pairs only.
+   signatures that agree in 18 of 32 places agree in both places of at least
+   two of the 16 couples of neighbouring coordinates, so classes are posted
+   under the coordinates and values of the first 15 couples. Texts that only
+   share a common line rarely agree in a whole couple.
 3. Each posting list is merged: agreements are counted over whole signatures,
    and members with 18 or more are joined into a candidate cluster. A member
    that has joined is skipped from then on, so a list of n copies leaves n - 1
@@ -37,7 +39,7 @@ from encore.operators.components import connected_components
 from encore.session import materialize
 
 COORDINATES, AGREEING = 32, 18
-POSTED = COORDINATES - AGREEING + 1
+POSTED = COORDINATES // 2 - (AGREEING - COORDINATES // 2) + 1
 
 #: Members of a posting list or cluster that are compared within one task.
 BLOCK = 2000
@@ -74,9 +76,10 @@ def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         marks = np.frombuffer(b"".join(batch["signature"]), np.uint64).reshape(-1, COORDINATES)
         short = (marks >> np.uint64(24)).astype(np.uint8)
-        coordinate = np.arange(POSTED, dtype=np.uint64)
+        couple = np.arange(POSTED, dtype=np.uint64)
+        values = mix(marks[:, 0:2 * POSTED:2]) + marks[:, 1:2 * POSTED:2]
         yield pd.DataFrame({
-            "posting": mix(marks[:, :POSTED] + coordinate * np.uint64(0x9E3779B97F4A7C15)).astype(np.int64).ravel(),
+            "posting": mix(values + couple * np.uint64(0x9E3779B97F4A7C15)).astype(np.int64).ravel(),
             "id": np.repeat(batch["id"].to_numpy(), POSTED),
             "short": [s.tobytes() for s in short for _ in range(POSTED)]})
 
