@@ -164,7 +164,7 @@ def _sort_shards(size: int):
 
 def repeated_spans(docs: DataFrame, size: int = 200) -> DataFrame:
     """(doc_id, start, stop): byte ranges of ``docs`` covered by strings that occur elsewhere; ranges may overlap."""
-    contexts = docs.select("doc_id", "text").mapInPandas(_contexts(size), CONTEXTS)
+    contexts = docs.select("doc_id", "text").mapInPandas(_contexts(size), CONTEXTS).repartition("anchor")
     anchor = Window.partitionBy("anchor")
     same = Window.partitionBy("anchor", "context")
     nth = F.row_number().over(same.orderBy("doc_id", "first"))
