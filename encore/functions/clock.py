@@ -24,7 +24,7 @@ def is_valid_ts(ts: Column | str) -> Column:
     """True when ``ts`` is exactly ``yyyy-MM-ddTHH:mm:ssZ`` and names a real time; never null."""
     ts = _c(ts)
     real_date = F.try_to_date(F.substring(ts, 1, 10), "yyyy-MM-dd").isNotNull()
-    return F.coalesce(ts.rlike(_TS_SHAPE) & real_date, F.lit(False))
+    return F.coalesce((F.length(ts) == 20) & ts.rlike(_TS_SHAPE) & real_date, F.lit(False))
 
 
 def utc_wall_time(ts: Column | str) -> Column:

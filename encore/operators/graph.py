@@ -8,9 +8,12 @@ shared checkpoint folder), so a lost executor recomputes one round only.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.components import connected_components
 from encore.session import materialize
 
 
@@ -53,40 +56,17 @@ def pair_edges(lists: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, block: int = 4,
-                         max_blocks: int = 100) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its component.
-
-    A round takes, per vertex, the minimum label over itself and its
-    neighbours (self-loops make that one join and one aggregation, reading the
-    previous labels once, so rounds chain without the plan doubling).
-    ``block`` rounds run per checkpoint; at each checkpoint every label jumps
-    to its own label's label, which shortens long chains geometrically, and
-    the block is compared with the previous one to detect convergence.
-    """
-    loops = vertices.select(F.col("artist_id").alias("src"), F.col("artist_id").alias("dst"))
-    links = edges.select("src", "dst").unionByName(loops)
-    labels = _cut(vertices.select(F.col("artist_id").alias("v"), F.col("artist_id").alias("label")))
-    for _ in range(max_blocks):
-        cur = labels
-        for _ in range(block):
-            cur = (links.join(cur, links["src"] == cur["v"])
-                   .groupBy(links["dst"].alias("v")).agg(F.min("label").alias("label")))
-        cur = _cut(cur)
-        hop = _cut(cur.alias("a").join(cur.alias("b"), F.col("a.label") == F.col("b.v")).select(
-            F.col("a.v").alias("v"), F.least(F.col("a.label"), F.col("b.label")).alias("label")))
-        changed = (hop.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = hop
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("artist_id"), F.col("label").alias("component_id"), "component_size")
+def artist_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each artist with the smallest artist id of its community and the community's size."""
+    linked = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = (vertices.join(linked, F.col("artist_id") == F.col("vertex"), "left")
+              .select("artist_id", F.coalesce("component", "artist_id").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("artist_id", "component_id", "component_size")
 
 
 def random_walk_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-                     rel_error: float = 1e-6, block: int = 10, max_blocks: int = 200) -> DataFrame:
+                     rel_error: float = 1e-6, block: int = 10) -> DataFrame:
     """Damped random-walk (PageRank) score of each vertex on an undirected graph.
 
     score(v) = (1 - d)/N + d * (sum of score(u)/deg(u) over neighbours u + S/N),
@@ -115,7 +95,7 @@ def random_walk_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.8
     shrink = damping ** block
     tol = rel_error * (1 - damping) / n * (1 - shrink) / shrink
     scores = _cut(linked.select("v", "deg", F.lit(1.0 / n).alias("score")))
-    for _ in range(max_blocks):
+    while True:
         cur = scores
         for _ in range(block):
             contrib = (edges.join(cur, edges["src"] == cur["v"])
@@ -134,8 +114,7 @@ def random_walk_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.8
         F.col("v").alias("artist_id"), "score")
 
 
-def propagate_genres(genres: DataFrame, edges: DataFrame, rounds: int = 5,
-                     keep: float = 0.5) -> DataFrame:
+def propagate_genres(genres: DataFrame, edges: DataFrame, keep: float = 0.5) -> DataFrame:
     """Infer genres for artists without any from their co-credited collaborators.
 
     ``genres`` holds (artist_id, genre) of artists with known genres; ``edges``
@@ -143,13 +122,13 @@ def propagate_genres(genres: DataFrame, edges: DataFrame, rounds: int = 5,
     artist scores each genre by the link weight of labelled neighbours
     carrying it, normalised by the neighbours' total weight, and takes the
     genres scoring at least ``keep`` times its best. Newly labelled artists
-    spread their genres in the next round. Returns (artist_id, genre, score,
+    spread their genres in the next round, until a round adds no artist. Returns (artist_id, genre, score,
     round) for inferred genres only.
     """
     known = _cut(genres.select("artist_id", "genre", F.lit(1.0).alias("score"),
                                F.lit(0).alias("round")).distinct())
     inferred = None
-    for r in range(1, rounds + 1):
+    for r in count(1):
         labelled = known.select(F.col("artist_id").alias("dst")).distinct()
         votes = (edges.join(known.select(F.col("artist_id").alias("src"), "genre"), "src")
                  .join(labelled, "dst", "left_anti")

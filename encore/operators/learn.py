@@ -46,8 +46,7 @@ def _assign(points: DataFrame, centers: list[list[float]], cols: list[str]) -> D
         "*", F.col("_best.k").alias("cluster"), F.sqrt(F.col("_best.d")).alias("distance")).drop("_best")
 
 
-def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7,
-                   max_rounds: int = 100) -> DataFrame:
+def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster tracks by their seven 0-1 sound measures into k groups.
 
     k-means|| with Spark ML's own Lloyd iterations (run to a standstill) gives
@@ -65,7 +64,7 @@ def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7,
     vec = VectorAssembler(inputCols=SOUND, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(points, centers, SOUND)
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in SOUND]).collect()
         new = [list(c) for c in centers]

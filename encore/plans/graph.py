@@ -12,7 +12,7 @@ from encore.plans.model import ListeningModel
 def artist_collaboration_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected communities of co-credited artists: smallest member id and size."""
     lists = graph.credit_lists(ListeningModel(spark, source_dir).track_current)
-    return graph.connected_components(graph.artist_vertices(lists), graph.star_edges(lists))
+    return graph.artist_components(graph.artist_vertices(lists), graph.star_edges(lists))
 
 
 def artist_rank(spark: SparkSession, source_dir: str) -> DataFrame:

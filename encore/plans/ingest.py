@@ -52,11 +52,13 @@ def export_ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_new_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored history plus each new play identity found in the received files."""
+    """Write ``merged_history``: the stored history plus each new play identity in the received files."""
     plays = Sources(spark, source_dir).plays
     _, records = _parse(spark, source_dir)
     added = exports.new_plays(plays, exports.landing(records))
-    return plays.unionByName(added.select(*plays.columns))
+    merged = plays.unionByName(added.select(*plays.columns))
+    _publish(spark, {"merged_history": merged}, _out(spark, source_dir))
+    return _read(spark, "merged_history", _out(spark, source_dir)).select(*plays.columns)
 
 
 def append_exports_to_history(spark: SparkSession, history_path: str, export_files: DataFrame) -> int:

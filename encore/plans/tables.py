@@ -72,7 +72,8 @@ def build_clean_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write ``clean_history``: localized, platform-simplified, private columns removed."""
     m = ListeningModel(spark, source_dir)
     clean = m.clean_history
-    _publish(spark, {"clean_history": clean}, _out(spark, source_dir))
+    # Rows of a year meet before the write, in tasks of even size, so that not every task writes a file per year.
+    _publish(spark, {"clean_history": clean.hint("rebalance", "stream_year")}, _out(spark, source_dir))
     return _read(spark, "clean_history", _out(spark, source_dir), clean.columns)
 
 

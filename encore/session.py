@@ -71,21 +71,22 @@ def scale_settings(input_bytes: int, executor_cores: int, executors: int,
                    target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for a job reading ``input_bytes`` of Parquet.
 
-    Shuffle partitions are sized so each holds about ``target_partition_bytes``
-    of shuffled data (assuming the shuffle carries at most the input size
-    after pruning), and never fewer than twice the cores; adaptive execution
-    then coalesces small partitions and splits skewed ones at runtime.
+    Shuffle partitions follow the cores, four tasks to each, because the blocks
+    of a shuffle grow with map tasks times partitions; adaptive execution
+    coalesces small partitions and splits skewed ones at runtime. Scans read
+    splits of ``target_partition_bytes``, larger ones from very large inputs.
     Apply them when building the session (most are read at startup).
     """
     cores = max(1, executor_cores * executors)
-    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    split = max(target_partition_bytes, min(input_bytes // (16 * cores), 1 << 30))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 * 1024 * 1024)),
+        "spark.sql.shuffle.partitions": str(4 * cores),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.parquet.aggregatePushdown": "true",
     }

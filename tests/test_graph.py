@@ -5,6 +5,7 @@ import pytest
 
 from encore.operators import graph
 from encore.operators.catalog import current_records
+from encore.operators.components import connected_components
 from encore.plans import graph as jobs
 from encore.sources.tables import read_source
 
@@ -90,3 +91,18 @@ def test_genre_propagation_spreads_to_unlabelled(spark):
     assert got[("y", "pop")] == (1, 0.5)
     assert got[("w", "rock")][0] == 2
     assert ("x", "rock") not in got
+
+
+def test_long_chain_is_one_component(spark):
+    ids = np.random.default_rng(5).permutation(5000).tolist()
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = connected_components(links).collect()
+    assert len(got) == 5000 and {r.component for r in got} == {0}
+
+
+def test_genre_reaches_an_artist_ten_links_away(spark):
+    names = [f"a{i:02d}" for i in range(11)]
+    pairs = [(a, b, 1.0) for a, b in zip(names, names[1:])]
+    e = spark.createDataFrame(pairs + [(b, a, w) for a, b, w in pairs], "src string, dst string, weight double")
+    genres = spark.createDataFrame([("a00", "rock")], "artist_id string, genre string")
+    assert {r.artist_id for r in graph.propagate_genres(genres, e).collect()} == set(names[1:])

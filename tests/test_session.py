@@ -3,12 +3,13 @@
 from encore.session import scale_settings
 
 
-def test_scale_settings_sizes_partitions_by_input():
+def test_scale_settings_size_shuffles_by_cores():
     tb = 1024 ** 4
     big = scale_settings(100 * tb, executor_cores=8, executors=1000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * tb // (256 * 1024 ** 2)
+    assert int(big["spark.sql.shuffle.partitions"]) == 32_000
+    assert int(big["spark.sql.files.maxPartitionBytes"]) > 512 * 1024 ** 2
     small = scale_settings(10 * 1024 ** 2, executor_cores=8, executors=1)
-    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(small["spark.sql.shuffle.partitions"]) == 32
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

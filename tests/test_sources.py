@@ -4,8 +4,12 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from encore.operators.history import raw_history
-from encore.sources.exports import read_export_folder
+from encore.plans.ingest import append_exports_to_history
+from encore.schemas import PLAYS
+from encore.sources.exports import parse_export_files, read_export_folder
 from encore.sources.sinks import write_table
 
 
@@ -32,6 +36,38 @@ def test_export_folder_unions_files(spark, tmp_path):
     assert sorted(r.track_id for r in raw_history(plays).collect()) == ["a", "b"]
 
 
+def test_export_folder_under_its_own_field_names(spark, tmp_path):
+    # A made-up export whose fields are named unlike those of the plays table.
+    _write(tmp_path / "h.json", [{"when": "2023-01-01T00:00:00Z", "played_uri": "svc:track:a", "ms_played": 7, "mood": "calm"}])
+    path = str(tmp_path / "h.json")
+    row = read_export_folder(spark, path, {"when": "ts", "played_uri": "track_uri"}).first()
+    assert (row.ts, row.track_uri, row.ms_played, row.mood) == ("2023-01-01T00:00:00Z", "svc:track:a", 7, "calm")
+    with pytest.raises(ValueError):
+        read_export_folder(spark, path)
+
+
+def test_only_one_complete_array_is_a_valid_body(spark):
+    # Made-up bodies: the first three are one array each, the others are not.
+    rec = '{"ts": "2023-01-01T00:00:00Z", "track_uri": "svc:track:a", "ms_played": 1}'
+    bodies = [f"[{rec}]", f"[{rec}]\n", " [] ", f"[{rec}][{rec}]", f"[{rec}] x]", f"[{rec}", f'[{rec}],"x":[]', "", None]
+    files = spark.createDataFrame([(i, "u", "f", b) for i, b in enumerate(bodies)],
+                                  "file_id long, username string, file_name string, body string")
+    parsed, _ = parse_export_files(files)
+    assert [r.parsed for r in parsed.orderBy("file_id").collect()] == [True] * 3 + [False] * 6
+    late = f"[{rec}]".replace("00Z", "00Z\\n")
+    _, records = parse_export_files(files.limit(1).withColumn("body", F.lit(late)))
+    assert records.first().reason == "bad_ts"
+
+
+def test_merge_without_username_is_repeatable(spark, tmp_path):
+    # A made-up record whose sender is unknown.
+    history = str(tmp_path / "history")
+    spark.createDataFrame([], PLAYS).write.parquet(history)
+    body = '[{"ts": "2023-01-01T00:00:00Z", "track_uri": "svc:track:a", "ms_played": 1}]'
+    files = spark.createDataFrame([(1, "u", "f", body)], "file_id long, username string, file_name string, body string")
+    assert [append_exports_to_history(spark, history, files) for _ in range(3)] == [1, 0, 0]
+
+
 def test_truncated_export_file_fails(spark, tmp_path):
     (tmp_path / "bad.json").write_text('[{"ts": "2023-01-01T00:00:00Z", "track_uri": "svc:tr')
     with pytest.raises(Exception):
