@@ -2,9 +2,10 @@
 
 ``write_sequences`` turns documents into one long run of token ids in
 ascending doc_id order, cuts it into sequences of equal length and writes them
-as Arrow IPC files. Every record batch holds fixed-size lists (``ids`` and a
-``mask`` that is 0 on padding), uncompressed, so a reader maps a file and takes
-any sequence as a view, without copying or decoding. Next to each file of
+as Arrow IPC files. Every record batch holds fixed-size lists, uncompressed:
+``ids``, in 16 bits where the vocabulary allows, and ``mask``, a bit for each id
+that is 0 on padding. A reader maps a file and takes any sequence as a view,
+without copying or decoding. Next to each file of
 sequences lies a small index of its documents, because ids alone cannot tell
 where a document ends.
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from encore.llm.tokens import default_tokenizer, encoder, read_table
 from encore.session import scratch_dir
 
-#: Sequences in one record batch: 256 of 2,048 ids take 2.5 MB.
+#: Sequences in one record batch: 256 of 2,048 ids take about 1 MB.
 BATCH_SEQUENCES = 256
 
 MANIFEST = "shard int, path string, index_path string, n_documents long, n_tokens long"
@@ -39,10 +40,11 @@ MANIFEST = "shard int, path string, index_path string, n_documents long, n_token
 class SequenceWriter:
     """Writes ids to one file as equal-length sequences, holding one batch in memory."""
 
-    def __init__(self, sink, length: int):
+    def __init__(self, sink, length: int, id_type: np.dtype):
         self.length, self.used = length, 0
-        self.ids = np.zeros(BATCH_SEQUENCES * length, np.uint32)
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.ids = np.zeros(BATCH_SEQUENCES * length, id_type)
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(id_type), length)),
+                                 ("mask", pa.list_(pa.uint8(), length // 8))])
         self.file = pa.ipc.new_file(sink, self.schema)
 
     def append(self, ids: np.ndarray) -> None:
@@ -57,8 +59,9 @@ class SequenceWriter:
     def _flush(self) -> None:
         n = -(-self.used // self.length) * self.length
         self.ids[self.used:n] = 0
-        mask = (np.arange(n) < self.used).astype(np.uint8)
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (self.ids[:n], mask)]
+        mask = np.packbits(np.arange(n) < self.used)
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), size)
+                 for x, size in ((self.ids[:n], self.length), (mask, self.length // 8))]
         self.file.write_batch(pa.record_batch(lists, schema=self.schema))
         self.used = 0
 
@@ -78,11 +81,12 @@ class SequenceFile:
         self.length = self.file.schema.field("ids").type.list_size
 
     def column(self, batch: int, name: str) -> np.ndarray:
-        """A batch's values as a (sequences, length) view."""
+        """A batch's values as a view with a row for each sequence."""
         lists = self.file.get_batch(batch).column(name)
-        return lists.flatten().to_numpy(zero_copy_only=True).reshape(-1, self.length)
+        return lists.flatten().to_numpy(zero_copy_only=True).reshape(-1, lists.type.list_size)
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence and its mask, eight places to a byte (``np.unpackbits`` spreads it)."""
         batch, row = divmod(i, BATCH_SEQUENCES)
         return self.column(batch, "ids")[row], self.column(batch, "mask")[row]
 
@@ -98,14 +102,17 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
     """Write ``docs`` (doc_id, text) below ``folder``; return the manifest, one row for each shard.
 
     Documents are range-partitioned and sorted by doc_id, so shard numbers
-    follow doc_id and each task encodes and writes its shard in one pass. A
+    follow doc_id and each task encodes and writes its shard in one pass.
+    ``length`` has to be a multiple of 8. A
     repeated task writes files under new names, and the manifest names only
     the files of tasks that Spark committed.
     """
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
+        words = encoder(tokenizer_file)
+        encode, end = words.encode, np.array([end_id], "<u4").tobytes()
+        id_type = np.dtype(np.min_scalar_type(max(end_id, words.tokenizer.get_vocab_size() - 1, 256)))
         shard = TaskContext.get().partitionId()
         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex[:8]}.arrow"
         writer, starts, doc_ids, total = None, [0], [], 0
@@ -115,7 +122,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
                     store, name = fs.FileSystem.from_uri(path)
                     store.create_dir(name.rpartition("/")[0], recursive=True)
                     sink = store.open_output_stream(name)
-                    writer = SequenceWriter(sink, length)
+                    writer = SequenceWriter(sink, length, id_type)
                 ids = np.frombuffer(encode(text) + end, "<u4")
                 writer.append(ids)
                 total += len(ids)
@@ -151,7 +158,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 for start, stop in zip(index["start"], index["stop"]):
                     crc = 0
                     for ids in file.run(start, stop):
-                        crc = zlib.crc32(ids, crc)
+                        crc = zlib.crc32(ids.astype("<u4"), crc)
                     sums.append(crc)
                 yield pd.DataFrame({"doc_id": index["doc_id"], "start": index["start"] + shard.first,
                                     "n_tokens": index["stop"] - index["start"], "ids_crc32": sums})

@@ -28,22 +28,26 @@ class WordEncoder(dict):
     """Encodes texts with a vocabulary that never joins text across white space.
 
     Maps each piece between white space to its ids (little-endian unsigned
-    32-bit integers), so the library sees a repeated piece once. Plain ASCII
-    words skip the library's normalizer, which only lower-cases them; all
-    other pieces pass through the whole tokenizer.
+    32-bit integers), so the library sees a repeated piece once. Latin words
+    skip the library's normalizer, which only lower-cases them; all other
+    pieces pass through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
         word = piece[:-1] if piece[-1] in ".," else piece
-        if word.isascii() and word.isalpha():
-            ids = np.array([t.id for t in self.model.tokenize(word.lower())], "<u4").tobytes()
+        if word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word):
+            lower = word.lower()
+            if not lower.isascii():
+                lower = self.bytes.pre_tokenize_str(lower)[0][0]
+            ids = np.array([t.id for t in self.model.tokenize(lower)], "<u4").tobytes()
             if word is not piece:
                 ids += self._whole(piece[-1])
         else:

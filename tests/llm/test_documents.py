@@ -34,7 +34,7 @@ def test_sequences_round_trip(docs, encoded, tmp_path):
     assert got == want
     file = sequences.SequenceFile(manifest.orderBy("shard").first().path)
     ids, mask = file.sequence(0)
-    assert len(ids) == 64 and not ids.flags.owndata and set(mask.tolist()) <= {0, 1}
+    assert len(ids) == 64 and not ids.flags.owndata and len(mask) == 8
 
 
 def test_packing_is_gapless_and_tight(docs, encoded):
