@@ -1,186 +1,106 @@
-"""Exact top-k overlaps between items that share baskets, as a blocked matrix product.
-
-Listener similarity (listeners sharing artists) and track co-occurrence
-(tracks sharing listener-days) both need, per item, the k other items with the
-largest overlap. Joining the incidence table with itself on the basket would
-pair every item of a basket with every other, so one popular artist or busy day
-would put a quadratic number of rows into one group.
-
-Instead items get dense numbers and are cut into blocks of ``block`` items.
-Every pair of blocks is one group: it receives the incidence rows of its two
-blocks and counts overlaps with dense matrix products over chunks of shared
-baskets (numpy inside the task), then keeps only each item's k best partners.
-A hot basket is thus spread over all block pairs, each task's memory is bounded
-by the block size and chunk length, and only k candidates per item and block
-pair leave a task. The final ranking merges those candidates per item.
+"""Exact rankings of what is heard together and of who listens alike.
+
+Co-occurrence counts pairs within each listener-day. A day's items are kept in
+lists of limited length, so a day with very many items is spread over tasks,
+and pairs are summed before they are shuffled.
+
+Listener similarity cannot pair up all listeners of a hit artist. Listeners with
+equal artist sets count as one set. A first look through one uncommon artist
+gives each set ``k`` neighbours and so a similarity that its final neighbours must
+reach. A set that reaches it shares so many artists that at least one of them is
+among the rarer ones, so only the lists of those artists are searched.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.indexing import with_global_index
 from encore.session import materialize
 
-# The block function runs in Python workers, which may not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CANDIDATES = "item long, other long, overlap long, score double"
-
-
-def _top_rows(overlap: np.ndarray, score: np.ndarray, rows: np.ndarray, cols: np.ndarray,
-              k: int, same_block: bool) -> list:
-    out = []
-    for r in range(overlap.shape[0]):
-        ov = overlap[r]
-        mask = ov >= 1
-        if same_block:
-            mask[r] = False
-        idx = np.nonzero(mask)[0]
-        if idx.size == 0:
-            continue
-        order = np.lexsort((cols[idx], -score[r, idx]))[:k]
-        for j in idx[order]:
-            out.append((int(rows[r]), int(cols[j]), int(ov[j]), float(score[r, j])))
-    return out
-
-
-def _dense_counts(l_pos, l_item, r_pos, r_item, n_shared, n_lo, n_hi, chunk):
-    """Overlap counts as dense 0/1 matrix products over chunks of shared baskets."""
-    counts = np.zeros((n_lo, n_hi), dtype=np.int64)
-    for start in range(0, n_shared, chunk):
-        end = min(start + chunk, n_shared)
-        a = np.zeros((end - start, n_lo), dtype=np.float32)
-        b = np.zeros((end - start, n_hi), dtype=np.float32)
-        sel = (l_pos >= start) & (l_pos < end)
-        a[l_pos[sel] - start, l_item[sel]] = 1.0
-        sel = (r_pos >= start) & (r_pos < end)
-        b[r_pos[sel] - start, r_item[sel]] = 1.0
-        counts += np.rint(a.T @ b).astype(np.int64)
-    return counts
-
-
-def _sparse_counts(l_pos, l_item, r_pos, r_item, per_r, n_lo, n_hi, max_pairs=1 << 22):
-    """Overlap counts from the few items each shared basket holds on both sides.
-
-    For sparse incidence (a listener-day holds a handful of tracks) this does
-    work proportional to the co-occurring item pairs, not to the block area;
-    left entries are processed in slices of at most ``max_pairs`` pairs so
-    memory stays bounded even when one basket holds many items.
-    """
-    counts = np.zeros(n_lo * n_hi, dtype=np.int64)
-    order = np.argsort(r_pos, kind="stable")
-    r_sorted = r_item[order]
-    r_start = np.concatenate(([0], np.cumsum(per_r)[:-1]))
-    reps = per_r[l_pos]
-    bounds = np.searchsorted(np.cumsum(reps), np.arange(max_pairs, reps.sum() + max_pairs, max_pairs),
-                             side="right")
-    lo_i = 0
-    for hi_i in list(bounds) + [len(l_pos)]:
-        if hi_i <= lo_i:
-            continue
-        rep = reps[lo_i:hi_i]
-        total = int(rep.sum())
-        if total:
-            left = np.repeat(l_item[lo_i:hi_i], rep)
-            first = np.repeat(r_start[l_pos[lo_i:hi_i]], rep)
-            within = np.arange(total) - np.repeat(np.cumsum(rep) - rep, rep)
-            right = r_sorted[first + within]
-            counts += np.bincount(left * n_hi + right, minlength=n_lo * n_hi)
-        lo_i = hi_i
-    return counts.reshape(n_lo, n_hi)
-
-
-def _block_pair(k: int, block: int, chunk: int, jaccard: bool):
-    def run(key, pdf):
-        lo, hi = int(key[0]), int(key[1])
-        left = pdf[pdf["blk"] == lo]
-        right = pdf[pdf["blk"] == hi] if hi != lo else left
-        shared = np.intersect1d(left["basket"].to_numpy(dtype=object), right["basket"].to_numpy(dtype=object))
-        n_lo = int(left["item"].max() - lo * block + 1) if len(left) else 0
-        n_hi = int(right["item"].max() - hi * block + 1) if len(right) else 0
-        if shared.size == 0 or n_lo == 0 or n_hi == 0:
-            return pd.DataFrame(columns=["item", "other", "overlap", "score"])
-        lb = left[left["basket"].isin(shared)]
-        rb = right[right["basket"].isin(shared)]
-        l_pos = np.searchsorted(shared, lb["basket"].to_numpy(dtype=object))
-        r_pos = np.searchsorted(shared, rb["basket"].to_numpy(dtype=object))
-        l_item = lb["item"].to_numpy() - lo * block
-        r_item = rb["item"].to_numpy() - hi * block
-        per_l = np.bincount(l_pos, minlength=shared.size)
-        per_r = np.bincount(r_pos, minlength=shared.size)
-        sparse_work = int((per_l * per_r).sum())
-        dense_work = shared.size * n_lo * n_hi
-        if sparse_work * 16 < dense_work:
-            counts = _sparse_counts(l_pos, l_item, r_pos, r_item, per_r, n_lo, n_hi)
-        else:
-            counts = _dense_counts(l_pos, l_item, r_pos, r_item, shared.size, n_lo, n_hi, chunk)
-        rows = np.arange(n_lo) + lo * block
-        cols = np.arange(n_hi) + hi * block
-        if jaccard:
-            size_l = np.zeros(n_lo)
-            size_r = np.zeros(n_hi)
-            sl = left.groupby("item")["size"].first()
-            sr = right.groupby("item")["size"].first()
-            size_l[sl.index.to_numpy() - lo * block] = sl.to_numpy()
-            size_r[sr.index.to_numpy() - hi * block] = sr.to_numpy()
-            union = size_l[:, None] + size_r[None, :] - counts
-            score = np.where(union > 0, counts / np.maximum(union, 1), 0.0)
-        else:
-            score = counts.astype(np.float64)
-        out = _top_rows(counts, score, rows, cols, k, hi == lo)
-        if hi != lo:
-            out += _top_rows(counts.T.copy(), score.T.copy(), cols, rows, k, False)
-        return pd.DataFrame(out, columns=["item", "other", "overlap", "score"])
-
-    return run
-
-
-def top_overlaps(incidence: DataFrame, item: str, basket: str, k: int = 10, jaccard: bool = False,
-                 block: int = 1024, chunk: int = 4096) -> DataFrame:
-    """Per item, the k other items sharing the most baskets (or highest Jaccard index).
-
-    ``incidence`` holds (item, basket) rows; repeats are ignored. Ties are
-    broken by the other item in ascending binary order. Returns
-    (item, rank, other, overlap, score) with score the overlap count or the
-    Jaccard index overlap / (|A| + |B| - overlap).
+#: Items of one basket that are kept in one list, on average.
+LIST_ITEMS = 1000
+
+
+def top_together(incidence: DataFrame, item: str, basket: str, k: int = 10,
+                 list_items: int = LIST_ITEMS) -> DataFrame:
+    """Per item, the k other items that share the most baskets with it.
+
+    ``incidence`` holds (item, basket) rows; repeats and nulls are ignored.
+    Ties go to the smaller item in binary order. Returns
+    (item, rank, other_<item>, together).
     """
-    pairs = incidence.select(F.col(item).alias("_item"), F.col(basket).alias("_basket")).distinct()
-    # Items are numbered in binary order of their key (blocks and tie order follow it);
-    # baskets only need to match within a block pair, so they keep their own text.
-    items = with_global_index(pairs.select("_item").distinct(), "item", "_item")
-    sizes = pairs.groupBy("_item").agg(F.count(F.lit(1)).alias("size"))
-    inc = (pairs.join(items, "_item").join(sizes, "_item")
-           .select("item", F.col("_basket").cast("string").alias("basket"), "size",
-                   (F.col("item") / block).cast("long").alias("blk")))
-    inc = materialize(inc)
-    n_blocks = (inc.agg(F.max("blk")).first()[0] or 0) + 1
-    # Each row goes to every block pair holding its block: (min, max) of (blk, other).
-    spread = inc.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_o")).select(
-        "item", "basket", "size", "blk", F.least("blk", "_o").alias("lo"), F.greatest("blk", "_o").alias("hi"))
-    cands = spread.groupBy("lo", "hi").applyInPandas(
-        _block_pair(k, block, chunk, jaccard), CANDIDATES)
-    w = Window.partitionBy("item").orderBy(F.desc("score"), F.asc("other"))
-    top = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    names = items.select(F.col("item").alias("i"), F.col("_item").alias("name"))
-    return (top.join(names.withColumnRenamed("i", "item"), "item")
-            .join(names.select(F.col("i").alias("other"), F.col("name").alias("other_name")), "other")
-            .select(F.col("name").alias(item), F.col("rank").cast("int").alias("rank"),
-                    F.col("other_name").alias(f"other_{item}"), "overlap", "score"))
+    rows = incidence.select(F.col(item).alias("item"), F.col(basket).alias("basket")).dropna().distinct()
+    lists = rows.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / list_items).alias("lists"))
+    lists = (rows.join(lists, "basket").groupBy("basket", F.pmod(F.xxhash64("item"), "lists").alias("list"))
+             .agg(F.collect_list("item").alias("items")))
+    pairs = rows.join(lists, "basket").select(
+        "item", F.explode(F.filter("items", lambda other: other > F.col("item"))).alias("other"))
+    counts = pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("together"))
+    both = counts.select("together", F.inline(F.array(
+        F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))))
+    best = Window.partitionBy("item").orderBy(F.desc("together"), "other")
+    return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.col("item").alias(item), "rank", F.col("other").alias(f"other_{item}"), "together"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Jaccard similarity and shared artists of each pair (set_id, other_id)."""
+    others = sets.select(F.col("set_id").alias("other_id"), F.col("artists").alias("other_artists"))
+    shared = F.size(F.array_intersect("artists", "other_artists")).cast("long")
+    return (pairs.distinct().join(sets, "set_id").join(others, "other_id")
+            .withColumn("shared", shared)
+            .select("set_id", "other_id", "shared", (F.col("shared") / (
+                F.size("artists") + F.size("other_artists") - F.col("shared"))).alias("similarity")))
+
+
+def _sharing(searched: DataFrame, postings: DataFrame) -> DataFrame:
+    """Pairs of different sets that share an artist of ``searched`` (set_id, artist_id)."""
+    found = postings.select("artist_id", F.col("set_id").alias("other_id"))
+    return (searched.select("set_id", "artist_id").join(found, "artist_id")
+            .where(F.col("set_id") != F.col("other_id")).select("set_id", "other_id"))
 
 
 def listener_similarity(local: DataFrame, track_artists: DataFrame, k: int = 10) -> DataFrame:
     """Per listener, the k listeners with the most similar artist sets (Jaccard index)."""
-    sets = local.select("username", "track_id").distinct().join(track_artists, "track_id")
-    top = top_overlaps(sets, "username", "artist_id", k, jaccard=True)
-    return top.select("username", "rank", F.col("other_username").alias("other"),
-                      F.col("score").alias("similarity"), F.col("overlap").alias("shared"))
+    heard = local.select("username", "track_id").dropna().distinct().join(track_artists, "track_id")
+    listeners = heard.groupBy("username").agg(F.sort_array(F.collect_set("artist_id")).alias("artists"))
+    listeners = materialize(listeners.where(F.size("artists") > 0)
+                            .withColumn("set_id", F.sha2(F.to_json("artists"), 256)))
+    sets = listeners.groupBy("set_id").agg(F.any_value("artists").alias("artists"))
+
+    postings = sets.select("set_id", F.size("artists").alias("size"), F.explode("artists").alias("artist_id"))
+    spread = postings.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n_sets"))
+    rarest = Window.partitionBy("set_id").orderBy("n_sets", "artist_id")
+    postings = materialize(postings.join(spread, "artist_id").withColumn("place", F.row_number().over(rarest)))
+
+    # One artist whose list holds more than k other sets gives a lower bound of the k-th best similarity.
+    uncommon = (postings.where(F.col("n_sets") > 2 * k).groupBy("set_id")
+                .agg(F.min_by("artist_id", "place").alias("artist_id")))
+    closest = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other_id")
+    bound = (_compared(_sharing(uncommon, postings), sets)
+             .withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
+             .groupBy("set_id").agg(F.min("similarity").alias("bound"), F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") == k).drop("n"))
+    # Similarity of at least the bound means sharing at least bound * size artists (less rounding).
+    needed = F.ceil(F.coalesce("bound", F.lit(0.0)) * F.col("size") - 1e-6)
+    searched = postings.join(bound, "set_id", "left").where(F.col("place") <= F.col("size") - needed + 1)
+    alike = _compared(_sharing(searched, postings), sets)
+
+    # Of equal listeners the first k + 1 names are enough for any list of k others.
+    by_name = Window.partitionBy("set_id").orderBy("username")
+    names = (listeners.select("set_id", "username", F.size("artists").cast("long").alias("shared"))
+             .withColumn("place", F.row_number().over(by_name)).where(F.col("place") <= k + 1))
+    own = names.select("set_id", F.col("username").alias("other"), F.lit(1.0).alias("similarity"), "shared")
+    rest = (alike.join(names.select(F.col("set_id").alias("other_id"), F.col("username").alias("other")), "other_id")
+            .select("set_id", "other", "similarity", "shared"))
+    best = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other")
+    ranked = own.unionByName(rest).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    others = (listeners.select("username", "set_id").join(ranked, "set_id")
+              .where(F.col("other") != F.col("username")))
+    rank = F.row_number().over(Window.partitionBy("username").orderBy("place"))
+    return (others.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("username", "rank", "other", "similarity", "shared"))
 
 
 def _listener_days(local: DataFrame) -> DataFrame:
@@ -196,12 +116,9 @@ def artist_cooccurrence(local: DataFrame, credits: DataFrame, k: int = 10) -> Da
     played; listener-days are counted once per pair of artists.
     """
     heard = _listener_days(local).distinct().join(credits, "track_id").select("artist_id", "listener_day")
-    top = top_overlaps(heard, "artist_id", "listener_day", k)
-    return top.select("artist_id", "rank", "other_artist_id", F.col("overlap").alias("together"))
+    return top_together(heard, "artist_id", "listener_day", k)
 
 
 def track_cooccurrence(local: DataFrame, k: int = 10) -> DataFrame:
     """Per track, the k tracks most often played by the same listener on the same local day."""
-    days = _listener_days(local)
-    top = top_overlaps(days, "track_id", "listener_day", k)
-    return top.select("track_id", "rank", "other_track_id", F.col("overlap").alias("together"))
+    return top_together(_listener_days(local), "track_id", "listener_day", k)

@@ -26,21 +26,3 @@ def test_report_matches_sql(spark, data_dir, scale, name):
     source = f"{data_dir}/{scale}"
     query = getattr(sql, f"{name.upper()}_SQL")
     assert_same(getattr(jobs, name)(spark, source), duck(source), query)
-
-
-def test_overlaps_agree_across_block_sizes(spark):
-    """Tiny blocks force many block pairs; results must not depend on the block size."""
-    import random
-
-    from encore.operators.overlap import top_overlaps
-
-    rnd = random.Random(9)
-    # Made-up baskets: one hot basket holds every item, the rest are random.
-    rows = [(f"i{n:03d}", "hot") for n in range(40)]
-    rows += [(f"i{rnd.randrange(40):03d}", f"b{rnd.randrange(60)}") for _ in range(400)]
-    inc = spark.createDataFrame(rows, "item string, basket string")
-    for jac in (False, True):
-        want = sorted(tuple(r) for r in top_overlaps(inc, "item", "basket", 5, jac, block=1024).collect())
-        for block, chunk in ((7, 3), (16, 1000), (40, 2)):
-            got = sorted(tuple(r) for r in top_overlaps(inc, "item", "basket", 5, jac, block, chunk).collect())
-            assert got == want
