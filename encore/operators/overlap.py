@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.indexing import with_global_index
 from encore.session import materialize
 
 #: Items of one basket that are kept in one list, on average.
@@ -47,44 +48,46 @@ def top_together(incidence: DataFrame, item: str, basket: str, k: int = 10,
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Jaccard similarity and shared artists of each pair (set_id, other_id)."""
     others = sets.select(F.col("set_id").alias("other_id"), F.col("artists").alias("other_artists"))
-    shared = F.size(F.array_intersect("artists", "other_artists")).cast("long")
-    return (pairs.distinct().join(sets, "set_id").join(others, "other_id")
-            .withColumn("shared", shared)
+    return (pairs.join(sets, "set_id").join(others, "other_id")
+            .withColumn("shared", F.size(F.array_intersect("artists", "other_artists")).cast("long"))
             .select("set_id", "other_id", "shared", (F.col("shared") / (
                 F.size("artists") + F.size("other_artists") - F.col("shared"))).alias("similarity")))
 
 
 def _sharing(searched: DataFrame, postings: DataFrame) -> DataFrame:
-    """Pairs of different sets that share an artist of ``searched`` (set_id, artist_id)."""
-    found = postings.select("artist_id", F.col("set_id").alias("other_id"))
-    return (searched.select("set_id", "artist_id").join(found, "artist_id")
-            .where(F.col("set_id") != F.col("other_id")).select("set_id", "other_id"))
+    """Different sets (set_id, other_id) that share an artist of ``searched`` and can reach its bound by size."""
+    found = postings.select("artist", F.col("set_id").alias("other_id"), F.col("size").alias("other_size"))
+    reachable = F.least("size", "other_size") / F.greatest("size", "other_size")
+    return (searched.join(found, "artist")
+            .where((F.col("set_id") != F.col("other_id")) & (reachable >= F.col("bound") - 1e-6))
+            .select("set_id", "other_id").distinct())
 
 
 def listener_similarity(local: DataFrame, track_artists: DataFrame, k: int = 10) -> DataFrame:
     """Per listener, the k listeners with the most similar artist sets (Jaccard index)."""
-    heard = local.select("username", "track_id").dropna().distinct().join(track_artists, "track_id")
-    listeners = heard.groupBy("username").agg(F.sort_array(F.collect_set("artist_id")).alias("artists"))
-    listeners = materialize(listeners.where(F.size("artists") > 0)
-                            .withColumn("set_id", F.sha2(F.to_json("artists"), 256)))
-    sets = listeners.groupBy("set_id").agg(F.any_value("artists").alias("artists"))
-
-    postings = sets.select("set_id", F.size("artists").alias("size"), F.explode("artists").alias("artist_id"))
-    spread = postings.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n_sets"))
-    rarest = Window.partitionBy("set_id").orderBy("n_sets", "artist_id")
-    postings = materialize(postings.join(spread, "artist_id").withColumn("place", F.row_number().over(rarest)))
+    heard = materialize(local.select("username", "track_id").dropna().distinct().join(track_artists, "track_id")
+                        .select("username", "artist_id").dropna().distinct())
+    # Artists numbered from the rarest on, so that a sorted set begins with its rarest ones.
+    artists = with_global_index(heard.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n")), "artist", "n", "artist_id")
+    listeners = (heard.join(artists, "artist_id").groupBy("username")
+                 .agg(F.sort_array(F.collect_list("artist")).alias("artists")))
+    listeners = materialize(listeners.withColumn("set_id", F.unhex(F.sha2(F.to_json("artists"), 256))))
+    sets = materialize(listeners.groupBy("set_id").agg(F.any_value("artists").alias("artists")))
+    postings = materialize(sets.select("set_id", F.size("artists").alias("size"),
+                                       F.posexplode("artists").alias("place", "artist")))
 
     # One artist whose list holds more than k other sets gives a lower bound of the k-th best similarity.
-    uncommon = (postings.where(F.col("n_sets") > 2 * k).groupBy("set_id")
-                .agg(F.min_by("artist_id", "place").alias("artist_id")))
+    common = postings.groupBy("artist").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2 * k)
+    uncommon = (postings.join(common, "artist").groupBy("set_id", "size").agg(F.min("artist").alias("artist"))
+                .withColumn("bound", F.lit(0.0)))
     closest = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other_id")
     bound = (_compared(_sharing(uncommon, postings), sets)
              .withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
              .groupBy("set_id").agg(F.min("similarity").alias("bound"), F.count(F.lit(1)).alias("n"))
              .where(F.col("n") == k).drop("n"))
     # Similarity of at least the bound means sharing at least bound * size artists (less rounding).
-    needed = F.ceil(F.coalesce("bound", F.lit(0.0)) * F.col("size") - 1e-6)
-    searched = postings.join(bound, "set_id", "left").where(F.col("place") <= F.col("size") - needed + 1)
+    searched = (postings.join(bound, "set_id", "left").fillna(0.0, "bound")
+                .where(F.col("place") <= F.col("size") - F.ceil(F.col("bound") * F.col("size") - 1e-6)))
     alike = _compared(_sharing(searched, postings), sets)
 
     # Of equal listeners the first k + 1 names are enough for any list of k others.
