@@ -11,20 +11,30 @@ from encore.operators.history import music_plays
 from encore.plans.model import ListeningModel
 from encore.plans.tables import table_location
 from encore.session import model_dir
-from encore.sources.enrich import Fetch, fetch_responses
+from encore.sources.enrich import Fetch, fetch_responses, response_table
 
 
-def batched_enrichment(spark: SparkSession, source_dir: str, fetch: Fetch,
-                       parallelism: int = 8, resume: bool = True) -> DataFrame:
-    """Fetch catalogue records for every planned request and store each raw response.
+def responses_location(spark: SparkSession, source_dir: str) -> str:
+    """The response table that all fetch runs over one source folder share."""
+    return table_location(spark, "fetched_responses", model_dir(spark, source_dir))
 
-    With ``resume``, keys that a stored successful response already covers are
-    not requested again, so a stopped run picks up where it left off.
-    """
+
+def remaining_keys(spark: SparkSession, source_dir: str, responses_path: str | None = None) -> DataFrame:
+    """Needed lookup keys without a successful response, received with the source tables or fetched since."""
     m = ListeningModel(spark, source_dir)
-    keys = lookups.lookup_keys(music_plays(m.plays), m.played)
-    if resume:
-        keys = lookups.resume_keys(keys, m.src.catalog_responses)
-    plan = lookups.plan_batches(keys)
-    return fetch_responses(plan, fetch, table_location(spark, "fetched_responses", model_dir(spark, source_dir)),
+    columns = ["endpoint", "requested_ids", "status"]
+    fetched = response_table(spark, responses_path or responses_location(spark, source_dir))
+    return lookups.resume_keys(lookups.lookup_keys(music_plays(m.plays), m.played),
+                               m.src.catalog_responses.select(*columns).unionByName(fetched.select(*columns)))
+
+
+def batched_enrichment(spark: SparkSession, source_dir: str, fetch: Fetch, parallelism: int = 8,
+                       responses_path: str | None = None) -> DataFrame:
+    """Fetch catalogue records for every key that still lacks a response; return the response table.
+
+    A stopped run picks up where it left off, and a repeated one asks for
+    nothing that has been answered.
+    """
+    plan = lookups.plan_batches(remaining_keys(spark, source_dir, responses_path))
+    return fetch_responses(plan, fetch, responses_path or responses_location(spark, source_dir),
                            uuid.uuid4().hex, parallelism)

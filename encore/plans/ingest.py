@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.operators import lookups
 from encore.operators.history import music_plays
 from encore.operators.indexing import with_global_index
+from encore.plans.enrich import remaining_keys
 from encore.plans.model import ListeningModel
 from encore.plans.tables import _lineage_cut, _out, _publish, _read
 from encore.schemas import PLAYS
@@ -124,8 +125,7 @@ def lookup_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resume_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Needed lookup keys that no successful stored response covers yet."""
-    m = ListeningModel(spark, source_dir)
-    return lookups.resume_keys(_keys(m), m.src.catalog_responses)
+    return remaining_keys(spark, source_dir)
 
 
 def _resolution(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ that talks to the external catalogue service. Requests are dealt to a fixed
 number of partitions, which bounds how many run at once; each task sends its
 requests one after another, retrying throttled (429) and server (5xx) answers
 with backoff a bounded number of times. Every attempt is stored, failed ones
-included, so an error body is never mistaken for "no records" and a later
-resume can tell which keys still lack a successful response.
+included, so an error body is never mistaken for "no records". All runs share
+one response table and append to it wave by wave, so a stopped run keeps what it
+has fetched and the next one asks only for keys without a successful response.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from datetime import datetime, timezone
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.sources.sinks import write_table
 
@@ -41,7 +43,6 @@ def fetch_partition(fetch: Fetch, run_id: str, attempts: int, backoff: float):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for endpoint, batch_id, ids in zip(pdf["endpoint"], pdf["batch_id"], pdf["ids"]):
                 ids = list(ids)
                 for attempt in range(attempts):
@@ -50,28 +51,37 @@ def fetch_partition(fetch: Fetch, run_id: str, attempts: int, backoff: float):
                     except Exception as err:
                         status, body = 599, f'{{"error": {{"status": 599, "message": "{type(err).__name__}"}}}}'
                     rid = xxhash.xxh64_intdigest(f"{run_id}|{endpoint}|{batch_id}|{attempt}") >> 1
-                    out.append((rid, endpoint, ",".join(ids), datetime.now(timezone.utc),
-                                int(status), body))
+                    yield pd.DataFrame({"response_id": [rid], "endpoint": [endpoint], "requested_ids": [",".join(ids)],
+                                        "fetched_at": [datetime.now(timezone.utc)], "status": [int(status)],
+                                        "body": [body]})
                     if not _retryable(int(status)):
                         break
                     time.sleep(backoff * (2 ** attempt))
-            yield pd.DataFrame(out, columns=["response_id", "endpoint", "requested_ids",
-                                             "fetched_at", "status", "body"])
 
     return run
 
 
-def fetch_responses(plan: DataFrame, fetch: Fetch, responses_path: str, run_id: str,
-                    parallelism: int = 8, attempts: int = 4, backoff: float = 0.5) -> DataFrame:
-    """Fetch every request of ``plan`` (endpoint, batch_id, ids) and append the responses.
+def response_table(spark: SparkSession, path: str) -> DataFrame:
+    """All stored responses at ``path``; the table is created empty when it does not exist."""
+    spark.createDataFrame([], RESPONSE_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
-    At most ``parallelism`` requests are in flight. The responses are written
-    (appended under ``run=<run_id>``) before they are returned, because the
-    fetch is a side effect that Spark would repeat on every action or task
-    retry; the returned DataFrame reads the stored rows.
+
+def fetch_responses(plan: DataFrame, fetch: Fetch, responses_path: str, run_id: str, parallelism: int = 8,
+                    attempts: int = 4, backoff: float = 0.5, wave_requests: int = 10_000) -> DataFrame:
+    """Fetch every request of ``plan`` (endpoint, batch_id, ids); return the whole response table.
+
+    The plan is first stored beside the response table, in waves of
+    ``wave_requests`` requests of each endpoint. Each wave is read from there,
+    fetched with at most ``parallelism`` requests in flight, and appended
+    before the next one starts.
     """
-    spread = plan.repartition(parallelism)
-    fetched = spread.mapInPandas(fetch_partition(fetch, run_id, attempts, backoff), RESPONSE_SCHEMA)
-    target = f"{responses_path.rstrip('/')}/run={run_id}"
-    write_table(fetched, target, "fail")
-    return plan.sparkSession.read.parquet(target)
+    spark, stored = plan.sparkSession, f"{responses_path.rstrip('/')}_plans/run={run_id}"
+    write_table(plan.withColumn("wave", F.floor(F.col("batch_id") / wave_requests)), stored, "fail", ["wave"])
+    waves = spark.read.schema("endpoint string, batch_id long, ids array<string>, wave long").parquet(stored)
+    last = waves.agg(F.max("wave")).first()[0]
+    for wave in range(0 if last is None else last + 1):
+        requests = waves.where(F.col("wave") == wave).drop("wave").repartition(parallelism)
+        fetched = requests.mapInPandas(fetch_partition(fetch, run_id, attempts, backoff), RESPONSE_SCHEMA)
+        write_table(fetched, responses_path, "append")
+    return response_table(spark, responses_path)

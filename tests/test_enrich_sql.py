@@ -3,12 +3,13 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import lookups
 from encore.plans import sql as sqljobs
 from encore.plans.tables import refresh_tables
-from encore.sources.enrich import fetch_responses
+from encore.sources.enrich import fetch_responses, response_table
 from encore.sources.responses import decode_catalog_responses
 
 
@@ -47,6 +48,40 @@ def test_fetch_covers_every_key_once_with_retries(spark, tmp_path):
         assert lookups.resume_keys(keys, got).count() == 0
 
 
+class Stopped(BaseException):
+    """Ends a task as a stopped run would; the fetcher does not catch it."""
+
+
+def test_stopped_fetch_resumes_with_remaining_keys(spark, tmp_path):
+    """The made-up service notes each request as a file and stops the first run at its third wave."""
+    keys = spark.createDataFrame([("tracks", f"id{i:04d}") for i in range(200)], "endpoint string, id string")
+    path = str(tmp_path / "responses")
+
+    def fetch_run(name, stop_at):
+        asked = tmp_path / name
+        asked.mkdir()
+        noted = str(asked)
+
+        def fetch(endpoint, ids):
+            if stop_at in ids:
+                raise Stopped
+            open(f"{noted}/{ids[0]}", "w").close()
+            return 200, json.dumps({"tracks": [{"id": i} for i in ids]})
+
+        plan = lookups.plan_batches(lookups.resume_keys(keys, response_table(spark, path)))
+        try:
+            fetch_responses(plan, fetch, path, name, wave_requests=1)
+        finally:
+            fetch_run.asked = sorted(os.listdir(noted))
+
+    with pytest.raises(Exception):
+        fetch_run("first", "id0100")
+    assert fetch_run.asked == ["id0000", "id0050"]
+    fetch_run("second", None)
+    assert fetch_run.asked == ["id0100", "id0150"]
+    assert lookups.resume_keys(keys, response_table(spark, path)).count() == 0
+
+
 def test_sql_over_written_model(spark, data_dir, tmp_path):
     source = f"{data_dir}/sf0.01"
     out = str(tmp_path / "model")
