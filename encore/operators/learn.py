@@ -22,6 +22,7 @@ from encore.session import materialize
 
 SOUND = ["acousticness", "danceability", "energy", "instrumentalness", "liveness", "speechiness",
          "valence"]
+MEASURES = SOUND + ["tempo", "loudness"]
 
 
 # Fitting reads its input many times: compute the upstream joins and aggregations once.
@@ -83,9 +84,8 @@ def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7) -> Data
 
 
 def skip_training_rows(local: DataFrame, audio_features: DataFrame) -> DataFrame:
-    """Plays with a recorded skip flag, their track's sound and context features."""
-    feats = audio_features.select("track_id", *[nan_to_null(c).alias(c) for c in
-                                                SOUND + ["tempo", "loudness"]])
+    """Every play with a recorded skip flag, its track's sound (null if unknown) and context features."""
+    feats = audio_features.select("track_id", *[nan_to_null(c).alias(c) for c in MEASURES])
     return (local.where(F.col("skipped").isNotNull())
             .select("username", "ts", "track_id", F.col("skipped").cast("double").alias("label"),
                     simplify_platform("platform").alias("platform_group"),
@@ -94,13 +94,12 @@ def skip_training_rows(local: DataFrame, audio_features: DataFrame) -> DataFrame
                     F.coalesce(F.col("offline").cast("double"), F.lit(0.0)).alias("offline"),
                     F.hour("datetime").cast("double").alias("hour"),
                     F.dayofweek("datetime").cast("double").alias("weekday"))
-            .join(feats, "track_id", "inner")
-            .na.fill(0.0, SOUND + ["tempo", "loudness"]))
+            .join(feats, "track_id", "left"))
 
 
 def skip_model(train: DataFrame) -> Pipeline:
     cats = ["platform_group", "reason_start"]
-    nums = SOUND + ["tempo", "loudness", "shuffle", "offline", "hour", "weekday"]
+    nums = MEASURES + [f"{c}_missing" for c in MEASURES] + ["shuffle", "offline", "hour", "weekday"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]),
               VectorAssembler(inputCols=nums, outputCol="nums"),
@@ -111,11 +110,17 @@ def skip_model(train: DataFrame) -> Pipeline:
 
 
 def skip_predictions(rows: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
-    """Train on a random share of plays and score every play, marking the held-out ones."""
-    train, test = training_set(rows).randomSplit([1 - test_share, test_share], seed=seed)
-    model = skip_model(train)
-    scored = model.transform(train.withColumn("split", F.lit("train"))).unionByName(
-        model.transform(test.withColumn("split", F.lit("test"))))
+    """Train on a random share of plays and score every play, marking the held-out ones.
+
+    The share is drawn by a hash of the play, so repeats of a play stay on one side.
+    A measure that the track lacks is marked in ``<measure>_missing``; its 0 then
+    carries no meaning of its own, as the model weighs the mark.
+    """
+    marks = {f"{c}_missing": F.col(c).isNull().cast("double") for c in MEASURES}
+    rows = rows.withColumns(marks).na.fill(0.0, MEASURES)
+    draw = F.pmod(F.xxhash64("username", "ts", "track_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    rows = training_set(rows.withColumn("split", F.when(draw < test_share, "test").otherwise("train")))
+    scored = skip_model(rows.where(F.col("split") == "train")).transform(rows)
     return scored.select("username", "ts", "track_id", F.col("label").cast("boolean").alias("skipped"),
                          "split", vector_to_array("probability")[1].alias("skip_probability"))
 

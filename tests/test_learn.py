@@ -91,3 +91,14 @@ def test_genre_classifier_held_out_accuracy(spark):
     assert {r.artist_id for r in pred} == set(truth)
     acc = sum(r.genre == truth[r.artist_id] for r in pred) / len(pred)
     assert acc > 0.9
+
+
+def test_skip_rows_keep_plays_without_features_and_repeats_together(spark, data_dir):
+    m = ListeningModel(spark, f"{data_dir}/sf0.01")
+    flagged = m.local.where("skipped is not null")
+    rows = learn.skip_training_rows(flagged.unionByName(flagged), m.catalog_features)
+    scored = learn.skip_predictions(rows)
+    assert scored.count() == 2 * flagged.count()
+    assert scored.where("skip_probability is null").count() == 0
+    assert scored.groupBy("username", "ts", "track_id").agg({"split": "min"}).count() == (
+        scored.select("username", "ts", "track_id", "split").distinct().count())
