@@ -147,12 +147,12 @@ def catalog_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chronological_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Music plays numbered 1..N in ts order; written in that order."""
+    """Music plays numbered 1..N in ts order; written in that order, which the numbering leaves in place."""
     m = ListeningModel(spark, source_dir)
     rows = music_plays(m.plays).select("ts", "username", "track_id", "ms_played")
     numbered = with_global_index(rows, "_i", "ts").select(
         (F.col("_i") + 1).alias("seq"), "ts", "username", "track_id", "ms_played")
-    _publish(spark, {"chronological_history": numbered.orderBy("seq")}, _out(spark, source_dir))
+    _publish(spark, {"chronological_history": numbered}, _out(spark, source_dir))
     return _read(spark, "chronological_history", _out(spark, source_dir))
 
 
