@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cache
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.sources.tables import table_path
@@ -13,6 +13,9 @@ from encore.sources.tables import table_path
 #: Distinct pieces of text whose ids one worker remembers before it starts afresh.
 REMEMBERED_PIECES = 500_000
 
+#: Marks that the vocabulary always parts from a word before them.
+MARKS = ".,;:!?*$%&#+-/=)"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One source table with the schema its files declare."""
@@ -28,9 +31,9 @@ class WordEncoder(dict):
     """Encodes texts with a vocabulary that never joins text across white space.
 
     Maps each piece between white space to its ids (little-endian unsigned
-    32-bit integers), so the library sees a repeated piece once. Latin words
-    skip the library's normalizer, which only lower-cases them; all other
-    pieces pass through the whole tokenizer.
+    32-bit integers), so the library sees a repeated piece once; marks after a
+    word are looked up apart from it. Latin words skip the library's normalizer,
+    which only lower-cases them; all other pieces pass through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -42,14 +45,14 @@ class WordEncoder(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
-        word = piece[:-1] if piece[-1] in ".," else piece
+        word = piece.rstrip(MARKS)
         if word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word):
+            if len(word) < len(piece):
+                return self[word] + self[piece[len(word):]]
             lower = word.lower()
             if not lower.isascii():
                 lower = self.bytes.pre_tokenize_str(lower)[0][0]
-            ids = np.array([t.id for t in self.model.tokenize(lower)], "<u4").tobytes()
-            if word is not piece:
-                ids += self._whole(piece[-1])
+            ids = array("I", [t.id for t in self.model.tokenize(lower)]).tobytes()
         else:
             ids = self._whole(piece)
         if len(piece) <= 64:
@@ -57,7 +60,7 @@ class WordEncoder(dict):
         return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null text has none."""
