@@ -9,7 +9,8 @@ stays.
 
 Turns are ordered by turn number, role and text, nulls first. Rows of one
 conversation that are equal in all three count once. A null role or text
-differs from an empty one and is rendered as empty. Other columns are ignored.
+differs from an empty one and is rendered as empty. Turns without a conv_id
+and other columns are ignored.
 """
 
 from __future__ import annotations
@@ -54,14 +55,22 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 def render(turns: DataFrame, *keys: str, begin: str = "<|im_start|>", end: str = "<|im_end|>") -> DataFrame:
     """One training text for each conversation (``keys``): begin, role, line break, text, end and line break for each turn."""
-    text = F.concat(F.lit(begin), F.coalesce("role", F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")),
-                    F.lit(f"{end}\n"))
-    parts = F.sort_array(F.collect_set(F.struct("turn", "role", "text", text.alias("rendered"))))
-    return turns.groupBy(*keys).agg(F.array_join(parts["rendered"], "").alias("text"))
+    def rendered(turn: Column) -> Column:
+        return F.concat(F.lit(begin), F.coalesce(turn["role"], F.lit("")), F.lit("\n"),
+                        F.coalesce(turn["text"], F.lit("")), F.lit(f"{end}\n"))
+
+    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
+    return turns.groupBy(*keys).agg(F.array_join(F.transform(ordered, rendered), "").alias("text"))
 
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
-    """(conv_id, n_turns, text): every maximal conversation, rendered."""
+    """(conv_id, n_turns, text): every maximal conversation, rendered.
+
+    The turns are dealt by conversation once; hashing and rendering share that
+    exchange, so texts cross the network a single time.
+    """
+    turns = (turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
+             .repartition("conv_id"))
     return render(turns.join(maximal_conversations(turns), "conv_id"), "conv_id", "n_turns")
 
 
