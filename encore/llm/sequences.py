@@ -165,7 +165,8 @@ def read_documents(manifest: DataFrame) -> DataFrame:
 
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each shard
     placed = manifest.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return (placed.repartition("shard")
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a set number is not coalesced
+    return (placed.repartition(tasks, "shard")
             .mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
