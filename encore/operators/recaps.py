@@ -58,6 +58,19 @@ def monthly_top_genres(local: DataFrame, track_artists: DataFrame, artist_genres
     return ranked.select("username", *MONTH, "rank", "genre", "ms_played")
 
 
+def listener_genre_diversity(local: DataFrame, track_artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Per listener and local year: full-credit time over genres and its entropy (null without any time)."""
+    keys = ["username", "stream_year"]
+    total = F.sum("ms").over(Window.partitionBy(*keys))
+    share = F.when(F.col("ms") > 0, F.col("ms") / F.col("total"))
+    return (_listener_artist_period(local, track_artists, "stream_year").join(artist_genres, "artist_id")
+            .groupBy(*keys, "genre").agg(F.sum("ms_played").alias("ms"))
+            .withColumn("total", total).withColumn("share", share)
+            .groupBy(*keys)
+            .agg(F.sum("ms").alias("ms_played"), F.count("share").alias("genres"),
+                 F.sum(F.col("share") * -F.ln("share")).alias("entropy")))
+
+
 def _best(value: str, weight: str = "ms_played"):
     """Aggregate picking ``value`` with the largest ``weight``, ties to the smallest value."""
     return F.min(F.struct((-F.col(weight)).alias("w"), F.col(value).alias("v")))["v"]

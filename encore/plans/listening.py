@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import approx, listeners, overlap, recaps, sessions
+from encore.operators import approx, concurrency, listeners, overlap, recaps, recovery, sessions
 from encore.operators.entities import track_listening_stats as track_stats_op
 from encore.operators.history import music_plays
 from encore.plans.model import ListeningModel
@@ -227,3 +227,20 @@ def artist_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per artist, the ten artists most often heard by the same listener on the same local day."""
     m = _m(spark, source_dir)
     return overlap.artist_cooccurrence(m.local, m.catalog_credits)
+
+
+def listener_genre_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (listener, local year): how evenly the listening time spreads over genres (entropy)."""
+    m = _m(spark, source_dir)
+    return recaps.listener_genre_diversity(m.local, m.catalog_credits, m.catalog_genres)
+
+
+def simultaneous_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When an account was in use twice at once: spans in which its plays overlap."""
+    return concurrency.simultaneous_plays(_m(spark, source_dir).plays)
+
+
+def recover_unresolved_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays without a catalogue record, matched to catalogue tracks by their printed names."""
+    m = _m(spark, source_dir)
+    return recovery.recover_unresolved_plays(music_plays(m.plays), m.src.track_catalog)

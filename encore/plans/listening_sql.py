@@ -4,7 +4,13 @@ Written per play, without the pre-aggregation the Spark plans use, over the
 source tables registered as views under their own names. Test oracles.
 """
 
-from encore.plans.tables_sql import MODEL_CTES, MUSIC_CTE, not_nan
+from encore.plans.tables_sql import CURRENT_CTES, MODEL_CTES, MUSIC_CTE, not_nan
+
+
+def name_key(name: str) -> str:
+    """A name as it is compared: lower case, single spaces, null when blank."""
+    return f"nullif(trim(regexp_replace(lower({name}), '\\s+', ' ', 'g')), '')"
+
 
 # Music plays with local date parts.
 LOCAL_CTE = MUSIC_CTE + """,
@@ -346,3 +352,46 @@ SELECT username, make_timestamp(st * 1000000) AS session_start, platform, plays,
        CASE WHEN sum(ms_played) OVER (PARTITION BY username, st) <> 0
             THEN ms_played / sum(ms_played) OVER (PARTITION BY username, st) END AS share
 FROM per"""
+
+LISTENER_GENRE_DIVERSITY_SQL = FULL_CTES + """,
+per AS (SELECT l.username, l.stream_year, g.genre, sum(l.ms_played)::BIGINT AS t
+        FROM loc l JOIN track_artists ta ON ta.track_id = l.track_id
+        JOIN artist_genres g ON g.artist_id = ta.artist_id GROUP BY ALL),
+tot AS (SELECT username, stream_year, sum(t)::BIGINT AS total FROM per GROUP BY ALL)
+SELECT username, stream_year, any_value(total) AS ms_played, count(*) FILTER (t > 0) AS genres,
+       sum(CASE WHEN t > 0 THEN -(t / total) * ln(t / total) END) AS entropy
+FROM per JOIN tot USING (username, stream_year) GROUP BY username, stream_year"""
+
+# Counts the plays that cover each piece between neighbouring starts and ends.
+SIMULTANEOUS_PLAYS_SQL = """WITH p AS (
+  SELECT row_number() OVER () AS n, username, platform, e - ms_played AS s, e FROM (
+    SELECT DISTINCT * EXCLUDE (source_file), epoch_ms(strptime(ts, '%Y-%m-%dT%H:%M:%SZ')) AS e FROM plays)
+  WHERE ms_played > 0),
+pts AS (SELECT username, s AS t FROM p UNION SELECT username, e FROM p),
+pieces AS (SELECT username, t, lead(t) OVER (PARTITION BY username ORDER BY t) AS t2 FROM pts),
+busy AS (SELECT i.username, i.t, i.t2, count(*) AS running
+         FROM pieces i JOIN p ON p.username = i.username AND p.s <= i.t AND p.e > i.t
+         WHERE i.t2 IS NOT NULL GROUP BY ALL HAVING count(*) >= 2),
+marked AS (SELECT *, CASE WHEN lag(t2) OVER w = t THEN 0 ELSE 1 END AS new FROM busy
+           WINDOW w AS (PARTITION BY username ORDER BY t)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY username ORDER BY t) AS k FROM marked),
+spans AS (SELECT username, min(t) AS a, max(t2) AS b, max(running) AS peak FROM numbered
+          GROUP BY username, k HAVING max(t2) - min(t) > 2000)
+SELECT username, make_timestamp(a * 1000) AS overlap_start, make_timestamp(b * 1000) AS overlap_end,
+       count(DISTINCT n) AS plays, any_value(peak) AS peak, count(DISTINCT platform) AS platforms
+FROM spans JOIN p USING (username) WHERE s < b AND e > a GROUP BY username, a, b"""
+
+RECOVER_UNRESOLVED_PLAYS_SQL = f"""WITH {MUSIC_CTE},{CURRENT_CTES},
+lost AS (SELECT track_uri, track_name, artist_name, album_name, count(*) AS plays,
+                sum(ms_played)::BIGINT AS ms_played
+         FROM music WHERE track_id NOT IN (SELECT id FROM track_catalog) GROUP BY ALL),
+keyed AS (SELECT *, row_number() OVER () AS n, {name_key("track_name")} AS tk,
+                 {name_key("artist_name")} AS ak, {name_key("album_name")} AS bk FROM lost),
+known AS (SELECT id, popularity, {name_key("name")} AS tk, {name_key("album.name")} AS bk,
+                 {name_key("artist.name")} AS ak
+          FROM (SELECT *, unnest(artists) AS artist FROM track_cur)),
+best AS (SELECT k.n, c.id FROM keyed k JOIN known c ON c.tk = k.tk AND c.ak = k.ak
+         QUALIFY row_number() OVER (PARTITION BY k.n ORDER BY coalesce(c.bk = k.bk, false) DESC,
+                                    c.popularity DESC, c.id) = 1)
+SELECT track_uri, track_name, artist_name, album_name, id AS match_id, plays, ms_played
+FROM keyed LEFT JOIN best USING (n)"""

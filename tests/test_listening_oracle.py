@@ -16,7 +16,7 @@ NAMES = [
     "release_decade_listening", "country_listening_time", "listener_mainstream_score",
     "monthly_mood_profile", "genre_discovery", "listener_cohort_retention", "feature_playlist",
     "listener_similarity", "track_cooccurrence", "monthly_top_albums", "artist_cooccurrence",
-    "session_platform_mix",
+    "session_platform_mix", "listener_genre_diversity", "simultaneous_plays", "recover_unresolved_plays",
 ]
 
 
