@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import nan_to_null, simplify_platform
@@ -93,7 +93,7 @@ def skip_training_rows(local: DataFrame, audio_features: DataFrame) -> DataFrame
                     F.coalesce(F.col("shuffle").cast("double"), F.lit(0.0)).alias("shuffle"),
                     F.coalesce(F.col("offline").cast("double"), F.lit(0.0)).alias("offline"),
                     F.hour("datetime").cast("double").alias("hour"),
-                    F.dayofweek("datetime").cast("double").alias("weekday"))
+                    F.dayofweek("datetime").cast("double").alias("weekday"), "stream_year")
             .join(feats, "track_id", "left"))
 
 
@@ -109,20 +109,74 @@ def skip_model(train: DataFrame) -> Pipeline:
     return Pipeline(stages=stages).fit(train)
 
 
-def skip_predictions(rows: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
-    """Train on a random share of plays and score every play, marking the held-out ones.
+def scored_plays(rows: DataFrame, held_out: Column) -> DataFrame:
+    """Every play with its ``skip_probability``, from a model of those that are not ``held_out`` (split ``test``).
 
-    The share is drawn by a hash of the play, so repeats of a play stay on one side.
     A measure that the track lacks is marked in ``<measure>_missing``; its 0 then
-    carries no meaning of its own, as the model weighs the mark.
+    carries no meaning of its own, as the model weighs the mark. Without any play
+    to learn from, every probability is one half.
     """
     marks = {f"{c}_missing": F.col(c).isNull().cast("double") for c in MEASURES}
     rows = rows.withColumns(marks).na.fill(0.0, MEASURES)
+    rows = training_set(rows.withColumn("split", F.when(held_out, "test").otherwise("train")))
+    train = rows.where(F.col("split") == "train")
+    if train.isEmpty():
+        return rows.withColumn("skip_probability", F.lit(0.5))
+    return skip_model(train).transform(rows).withColumn("skip_probability", vector_to_array("probability")[1])
+
+
+def skip_predictions(rows: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+    """Train on a random share of plays and score every play, marking the held-out ones.
+
+    The share is drawn by a hash of the play, so repeats of a play stay on one side.
+    """
     draw = F.pmod(F.xxhash64("username", "ts", "track_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    rows = training_set(rows.withColumn("split", F.when(draw < test_share, "test").otherwise("train")))
-    scored = skip_model(rows.where(F.col("split") == "train")).transform(rows)
-    return scored.select("username", "ts", "track_id", F.col("label").cast("boolean").alias("skipped"),
-                         "split", vector_to_array("probability")[1].alias("skip_probability"))
+    return scored_plays(rows, draw < test_share).select(
+        "username", "ts", "track_id", F.col("label").cast("boolean").alias("skipped"), "split", "skip_probability")
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """(platform, auc) of ``scored`` (platform, label, p): how often a skipped play scores above an unskipped one.
+
+    Equal scores are counted together first. The scores are then ranked over
+    many tasks: each numbers its own range, and the ranges' totals, one row for
+    each task and platform, say how many unskipped plays lie below it.
+    """
+    counts = (scored.groupBy("platform", "p")
+              .agg(F.sum("label").alias("skips"), F.sum(1 - F.col("label")).alias("others")))
+    dealt = materialize(counts.repartitionByRange("platform", "p").withColumn("part", F.spark_partition_id()))
+    ranges = (dealt.groupBy("platform", "part")
+              .agg(F.sum("others").alias("range_others"))
+              .withColumn("below_range", F.sum("range_others").over(Window.partitionBy("platform").orderBy("part"))
+                          - F.col("range_others"))
+              .withColumnsRenamed({"platform": "range_platform", "part": "range"}))
+    within = F.sum("others").over(Window.partitionBy("platform", "part").orderBy("p")) - F.col("others")
+    same = F.col("platform").eqNullSafe(F.col("range_platform")) & (F.col("part") == F.col("range"))
+    ranked = (dealt.withColumn("below", within).join(ranges, same)
+              .select("platform", "skips", "others", (F.col("below") + F.col("below_range")).alias("below")))
+    wins = F.sum(F.col("skips") * (F.col("below") + F.col("others") / 2))
+    pairs = F.sum("skips") * F.sum("others")
+    return ranked.groupBy("platform").agg(F.when(pairs > 0, wins / pairs).alias("auc"))
+
+
+def skip_model_quality(rows: DataFrame, held_out: Column) -> DataFrame:
+    """Per platform: AUC and log-loss on the held-out plays, next to guessing the training plays' skipped share."""
+    scored = scored_plays(rows, held_out).select(
+        F.col("platform_group").alias("platform"), "label", "split", F.col("skip_probability").alias("p"))
+    scored = materialize(scored)
+    share = scored.where(F.col("split") == "train").agg(F.avg("label")).first()[0]
+    test = scored.where(F.col("split") == "test")
+
+    def loss(p: Column) -> Column:
+        p = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+        return F.avg(-F.ln(F.when(F.col("label") == 1, p).otherwise(1 - p)))
+
+    losses = test.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("plays"), F.sum("label").cast("bigint").alias("skips"),
+        loss(F.col("p")).alias("log_loss"), loss(F.lit(share).cast("double")).alias("base_log_loss"))
+    auc = ranking_quality(test).withColumnRenamed("platform", "ranked_platform")
+    return (losses.join(auc, F.col("platform").eqNullSafe(F.col("ranked_platform")))
+            .select("platform", "plays", "skips", "auc", "log_loss", "base_log_loss"))
 
 
 def dense_ids(df: DataFrame, col: str, name: str) -> DataFrame:

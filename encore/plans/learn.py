@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import learn
 from encore.operators.listeners import listener_track_rollup
@@ -20,6 +21,13 @@ def skip_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     return learn.skip_predictions(learn.skip_training_rows(m.local, m.catalog_features))
 
 
+def skip_model_quality(spark: SparkSession, source_dir: str, first_held_out_year: int = 2024) -> DataFrame:
+    """How well skips are predicted, per platform, on plays later than those that trained the model."""
+    m = ListeningModel(spark, source_dir)
+    return learn.skip_model_quality(learn.skip_training_rows(m.local, m.catalog_features),
+                                    F.col("stream_year") >= first_held_out_year)
+
+
 def track_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten unplayed catalogue tracks per listener from a listening-time ALS model."""
     m = ListeningModel(spark, source_dir)

@@ -102,3 +102,25 @@ def test_skip_rows_keep_plays_without_features_and_repeats_together(spark, data_
     assert scored.where("skip_probability is null").count() == 0
     assert scored.groupBy("username", "ts", "track_id").agg({"split": "min"}).count() == (
         scored.select("username", "ts", "track_id", "split").distinct().count())
+
+
+def test_skip_quality_counts_held_out_plays_and_beats_guessing(spark, data_dir):
+    rows = jobs.skip_model_quality(spark, f"{data_dir}/sf0.01").collect()
+    held = ListeningModel(spark, f"{data_dir}/sf0.01").local.where("skipped is not null and stream_year >= 2024")
+    assert sum(r.plays for r in rows) == held.count()
+    assert sum(r.skips for r in rows) == held.where("skipped").count()
+    assert sum(r.plays * r.log_loss for r in rows) <= 1.1 * sum(r.plays * r.base_log_loss for r in rows)
+
+
+def test_ranking_quality_equals_all_pairs(spark):
+    # Made-up scores with many ties and a platform that is null.
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["tv", None]), float(rnd.random() < 0.4), rnd.randrange(40) / 40) for _ in range(500)]
+    rows.append(("web", 1.0, 0.5))
+    got = learn.ranking_quality(spark.createDataFrame(rows, "platform string, label double, p double")).collect()
+    for r in got:
+        up = [p for f, y, p in rows if f == r.platform and y == 1]
+        down = [p for f, y, p in rows if f == r.platform and y == 0]
+        pairs = [(a > b) + (a == b) / 2 for a in up for b in down]
+        assert r.auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
+    assert len(got) == 3
