@@ -6,6 +6,10 @@ One weight vector w serves all grades: P(grade <= k) = sigmoid(threshold_k - w.x
 with ascending thresholds. The expected severity is the mean grade under these
 probabilities.
 
+A long text is scored in overlapping windows and gets the severity of its worst
+one. Over a whole book, weak features that any text holds now and then would
+add up to a toxic score.
+
 The model is fitted in one task on a bounded sample of the labelled rows; texts
 are scored in one pass. Labels that only tell toxic from clean are refined into
 grades by how many different telling features the toxic texts hold.
@@ -33,6 +37,9 @@ SAMPLE_ROWS = 20_000
 #: Bytes in a run, size of the table, and table entries that the model weighs.
 RUN_BYTES, TABLE_BITS, FEATURES = 5, 18, 4096
 
+#: Runs of a text that are scored together; each window begins in the middle of the one before.
+WINDOW = 8192
+
 #: How many times commoner in toxic texts a feature has to be.
 COMMONER = 8
 
@@ -130,6 +137,15 @@ def train(docs: DataFrame, labels: DataFrame, grades: int = 3, sample_rows: int
     return model.asDict() if model and model["both"] else None
 
 
+def strongest_signal(runs: np.ndarray, chosen: np.ndarray, table: np.ndarray) -> float:
+    """The largest sum, over the windows of a text, of the weights of the distinct ``chosen`` features in a window."""
+    places = np.flatnonzero(chosen[runs])
+    found = runs[places]
+    starts = np.arange(0, max(1, len(runs) - WINDOW // 2), WINDOW // 2)
+    return max(table[np.unique(found[low:high])].sum()
+               for low, high in zip(*np.searchsorted(places, [starts, starts + WINDOW])))
+
+
 def score(docs: DataFrame, model: dict | None) -> DataFrame:
     """(doc_id, expected_severity, grade, toxic): the mean and the likeliest grade, and whether toxic is likelier than not."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,10 +155,7 @@ def score(docs: DataFrame, model: dict | None) -> DataFrame:
             table[model["features"]], chosen[model["features"]] = model["weights"], True
             thresholds = np.array(model["thresholds"])
         for batch in batches:
-            signal = []
-            for text in batch["text"]:
-                runs = feature_runs(text)
-                signal.append(table[np.unique(runs[chosen[runs]])].sum())
+            signal = [strongest_signal(feature_runs(text), chosen, table) for text in batch["text"]]
             above = 1 / (1 + np.exp(np.clip(thresholds - np.array(signal)[:, None], -700, 700)))
             chances = -np.diff(np.c_[np.ones(len(batch)), above, np.zeros(len(batch))], axis=1)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "expected_severity": above.sum(axis=1) if model else 0.0,

@@ -71,6 +71,26 @@ def test_severity_on_held_out_rows(spark):
     assert toxicity.train(docs.drop("toxic"), docs.where("toxic = 0").select("doc_id", "toxic")) is None
 
 
+def test_severity_does_not_grow_with_length(spark):
+    # Made-up words: toxic texts hold eight of the mild insults, every sixth clean text holds one.
+    rng = random.Random(9)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(6))
+    mild = [word("bdfgkpstz") for _ in range(50)]
+    rows = []
+    for i in range(400):
+        text = [word("aeioulmnr") for _ in range(150)]
+        text[50:50] = rng.sample(mild, 8) if i % 4 == 0 else [mild[i // 6 % 50]] if i % 6 == 1 else []
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    clean = [text for _, text, toxic in rows if not toxic]
+    long = [(1000, " ".join(clean))] + [(1001 + k, " ".join([*clean[:k], rows[0][1], *clean[k:]])) for k in range(0, 301, 25)]
+    got = {r.doc_id: r.toxic for r in toxicity.score(
+        docs.drop("toxic").union(spark.createDataFrame(long, "doc_id long, text string")), model).collect()}
+    assert all(got[i] == bool(toxic) for i, _, toxic in rows)
+    assert not got[1000] and all(got[i] for i, _ in long[1:])
+
+
 def test_top_k_is_exact(spark, tmp_path):
     rng = np.random.default_rng(8)
     values = rng.normal(size=(300, 16)).round(1).tolist()  # rounded, so that scores tie
