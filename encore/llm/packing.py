@@ -8,8 +8,9 @@ epochs. Every group leaves its emptiest sequences to a next level, where they
 are packed with those of other groups, until one group is left, so the total
 does not carry one half-empty sequence for each group.
 
-A null or empty text has just the end id and is packed like any other; equal
-documents are packed separately; other columns are ignored.
+A null or empty text has just the end id and is packed like any other. Every
+row is packed by itself, also when its doc_id is null or repeated. Other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,18 +37,22 @@ GROUP_PIECES = 2000
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
     """The pieces of each document (doc_id, text): at most ``capacity`` ids, only long documents cut."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
+            # Taken from the Arrow column, as pandas would turn ids beside a null into floats.
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
+                 pa.array(length), pa.array(crc)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 class Packing:
@@ -174,16 +180,16 @@ def _island(lengths: list[int], capacity: int, seed: int, elites: list[list[int]
 
 
 def _pack_groups(pieces: DataFrame, capacity: int, groups: int, level: int, islands: int, epochs: int) -> DataFrame:
-    """Pack each of ``groups`` groups; ``bin`` numbers a group's sequences from the emptiest."""
+    """Pack each of ``groups`` groups of (number, piece); ``bin`` numbers a group's sequences from the emptiest."""
 
     @F.pandas_udf("array<int>")
     def epoch(lengths: pd.Series, seed: pd.Series, own: pd.Series, guest: pd.Series) -> pd.Series:
         return pd.Series([_island(x, capacity, int(s), [e for e in (a, b) if e is not None])
                           for x, s, a, b in zip(lengths, seed, own, guest)])
 
-    group = F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(groups)).alias("group")
+    group = F.pmod(F.xxhash64("number", F.lit(level)), F.lit(groups)).alias("group")
     nothing = F.lit(None).cast("array<int>")
-    state = (pieces.select(group, F.struct("doc_id", "piece", "length").alias("p"))
+    state = (pieces.select(group, F.struct("number", "piece").alias("p"))
              .groupBy("group").agg(F.sort_array(F.collect_list("p")).alias("pieces"))  # bounded by the hash
              .select("*", F.explode(F.sequence(F.lit(1), F.lit(islands))).alias("island"),
                      nothing.alias("own"), nothing.alias("guest")))
@@ -191,7 +197,7 @@ def _pack_groups(pieces: DataFrame, capacity: int, groups: int, level: int, isla
     for number in range(epochs):
         seed = F.xxhash64("group", "island", F.lit(level), F.lit(number))
         state = (state.repartition("group", "island")
-                 .withColumn("own", epoch("pieces.length", seed, "own", "guest")))
+                 .withColumn("own", epoch("pieces.piece.length", seed, "own", "guest")))
         if number < epochs - 1:  # the best packing migrates to the next island
             last = F.last("own").over(ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
             state = state.withColumn("guest", F.coalesce(F.lag("own").over(ring), last))
@@ -204,14 +210,15 @@ def _pack_groups(pieces: DataFrame, capacity: int, groups: int, level: int, isla
 
 def pack(pieces: DataFrame, capacity: int = 2048, islands: int = 2, epochs: int = 2) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``piece`` and ``length``."""
-    columns = pieces.columns
-    packed, left, level = None, pieces.select("doc_id", "piece", "length"), 0
+    # Whole pieces pass through the groups under a number of their own: their doc_id may be null or repeated.
+    left = pieces.select(F.monotonically_increasing_id().alias("number"), F.struct(*pieces.columns).alias("piece"))
+    packed, level = None, 0
     groups = -(-left.count() // GROUP_PIECES)
     while groups > 0:
         now = _pack_groups(left, capacity, groups, level, islands, epochs)
         if groups > 1:  # the two emptiest sequences of each group go to the next level
             now = materialize(now)
-            left, now = now.where("bin < 2").select("doc_id", "piece", "length"), now.where("bin >= 2")
+            left, now = now.where("bin < 2").select("number", "piece"), now.where("bin >= 2")
             groups = max(1, min(-(-left.count() // GROUP_PIECES), groups // 2))
             level += 1
         else:
@@ -219,10 +226,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, islands: int = 2, epochs: int
         packed = now if packed is None else packed.unionByName(now)
     if packed is None:
         return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
-    place = Window.partitionBy("sequence_id").orderBy("doc_id", "piece")
-    placed = packed.select("doc_id", "piece", "sequence_id",
-                           (F.sum("length").over(place) - F.col("length")).alias("offset"))
-    return pieces.join(placed, ["doc_id", "piece"]).select(*columns, "sequence_id", "offset")
+    place = Window.partitionBy("sequence_id").orderBy("piece.doc_id", "piece.piece", "number")
+    offset = F.sum("piece.length").over(place) - F.col("piece.length")
+    return packed.select("piece.*", "sequence_id", offset.alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -48,6 +48,23 @@ def test_packing_is_gapless_and_tight(docs, encoded):
     assert rows["sequence_id"].nunique() <= -(-rows["length"].sum() // 256) + 1
 
 
+@pytest.mark.parametrize("group_pieces", [2000, 4])  # with 4, pieces pass through several levels
+def test_packing_keeps_null_and_repeated_ids(spark, texts, encoded, monkeypatch, group_pieces):
+    monkeypatch.setattr(packing, "GROUP_PIECES", group_pieces)
+    large = 2 ** 60 + 1
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[13]), (large, texts[1]), (large, texts[1]), (large, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = packing.pack(packing.cut_documents(docs, default_tokenizer(), capacity=256), capacity=256).collect()
+    want = [(i, k, _crc(ids[k:k + 256])) for (i, _), n in zip(rows, (0, 0, 13, 1, 1, 5))
+            for ids in [[*encoded[n], 0]] for k in range(0, len(ids), 256)]
+    assert sorted(((r.doc_id, r.start, r.ids_crc32) for r in got), key=str) == sorted(want, key=str)
+    end = {}
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == end.get(r.sequence_id, 0)
+        end[r.sequence_id] = r.offset + r.length
+    assert max(end.values()) <= 256
+
+
 def test_crossing_keeps_every_piece_once():
     lengths = np.random.default_rng(1).integers(1, 100, 300).tolist()
     best = packing.evolve(lengths, 100, 3, [])
