@@ -87,18 +87,26 @@ def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _merge_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Candidate links (a, b) within each posting list; rows arrive sorted by posting.
 
-    Lists longer than a block are joined whole, without counting: clusters may
-    be too wide, as links are confirmed later, but never too narrow.
+    A list that is longer than a block when its batch ends is joined whole from
+    there on, without counting: clusters may be too wide, as links are confirmed
+    later, but never too narrow.
     """
-    held = None
+    held, whole = None, False  # whole: the held row stands for a list that is joined whole
     for batch in batches:
+        if whole:
+            more = (batch["posting"] == held["posting"].iloc[0]).to_numpy()
+            yield pd.DataFrame({"a": batch["id"].to_numpy()[more], "b": np.full(more.sum(), held["id"].iloc[0])})
+            batch = batch[~more]
+            if batch.empty:
+                continue
+            held, whole = None, False
         rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
         posting, ids = rows["posting"].to_numpy(), rows["id"].to_numpy()
         starts = np.flatnonzero(np.r_[True, posting[1:] != posting[:-1]])
         last = starts[-1]  # the last list may go on in the next batch
         if len(rows) - last > BLOCK:
             yield pd.DataFrame({"a": ids[last + 1:], "b": ids[last]})
-            held = rows.iloc[last:last + 1]
+            held, whole = rows.iloc[last:last + 1], True
         else:
             held = rows.iloc[last:]
         if last:

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -87,6 +88,14 @@ def test_near_duplicate_groups(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_long_lists_are_joined_across_batches(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    rows = pd.DataFrame({"posting": [5] * 9 + [6] * 2, "id": range(11),
+                         "short": [bytes([i] * near_duplicates.COORDINATES) for i in [*range(9), 0, 0]]})
+    links = pd.concat(near_duplicates._merge_lists(iter([rows[:5], rows[5:7], rows[7:]])))
+    assert sorted(zip(links["b"], links["a"])) == [(0, i) for i in range(1, 9)] + [(10, 9)]
+
+
 def _without_repeats(texts, size):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = {}
