@@ -88,11 +88,22 @@ def test_near_duplicate_groups(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [20, 40, 60, 80])
+def test_pairs_at_any_threshold_are_found(spark, percent):
+    rows = []
+    for pair in range(100):  # two sets of words that share ``percent`` of their union
+        words = [f"w{pair}x{k}" for k in range(100)]
+        half = percent + (100 - percent) // 2
+        rows += [(2 * pair, " ".join(words[:half])), (2 * pair + 1, " ".join(words[:percent] + words[half:]))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, percent)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_long_lists_are_joined_across_batches(monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
     rows = pd.DataFrame({"posting": [5] * 9 + [6] * 2, "id": range(11),
-                         "short": [bytes([i] * near_duplicates.COORDINATES) for i in [*range(9), 0, 0]]})
-    links = pd.concat(near_duplicates._merge_lists(iter([rows[:5], rows[5:7], rows[7:]])))
+                         "short": [bytes([i] * 32) for i in [*range(9), 0, 0]]})
+    links = pd.concat(near_duplicates._merge_lists(18)(iter([rows[:5], rows[5:7], rows[7:]])))
     assert sorted(zip(links["b"], links["a"])) == [(0, i) for i in range(1, 9)] + [(10, 9)]
 
 
