@@ -2,10 +2,10 @@
 
 Vectors are quantized to integers, so scores are exact and ties well defined.
 Each dimension is a query term, and a shard of vectors is its posting list.
-The largest score that a term can add within a shard bounds it. Terms are
-split where the bounds of the lesser ones together cannot lift a vector over
-the query's k-th best score so far: the essential terms are summed for every
-vector, and only vectors that can still compete are probed in the others.
+The largest score that a term can add within a shard bounds it. The quarter of
+the terms with the largest bounds is summed for every vector, and only vectors
+that the bounds of the others can still lift to the query's k-th best score so
+far are probed in those.
 Every task searches its own shards; the shards' best are merged per query.
 
 Queries are written to the shared folder in blocks and mapped into memory, so
