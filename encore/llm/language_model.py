@@ -33,11 +33,11 @@ from encore.llm.tokens import read_table
 from encore.session import materialize, scratch_dir
 
 #: Tokens that a task holds at once, and on average in one shard of pairs.
-TASK_TOKENS = 1_000_000
-SHARD_TOKENS = 8_000_000
+TASK_TOKENS = 400_000
+SHARD_TOKENS = 2_000_000
 
 #: Words in one shard of the vocabulary.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 
 END = np.array([HASHES[b""]], np.uint64)
 
@@ -292,8 +292,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                                 "base_score": np.add.reduceat(base[inverse], starts),
                                 "score": np.add.reduceat(own, starts)})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    # As text, since pandas would turn whole numbers beside a null into floats.
+    scored = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:
