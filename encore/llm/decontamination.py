@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tokens import read_table
+from encore.llm.tokens import read_table, row_key
 
 WINDOW_WORDS = 13
 
@@ -85,8 +85,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents of which at least a twentieth is benchmark text."""
-    bad = contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    texts = docs.select(row_key().alias("doc_id"), "text")
+    bad = contamination(texts, benchmark).where("contaminated").select(F.col("doc_id").alias("_row"))
+    return docs.withColumn("_row", row_key()).join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

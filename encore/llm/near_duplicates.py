@@ -21,7 +21,8 @@ and linked documents form groups through any chain of links.
 
 A null or empty text, or one of white space only, has an empty set and is
 linked with nothing. A text with fewer words than a shingle is one shingle.
-Repeated rows of one doc_id count as one document; other columns are ignored.
+Repeated rows of one doc_id count as one document, and a row without a doc_id
+belongs to no group; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -214,9 +215,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     doc_id that a document reaches over links, itself included.
     """
     plan = search_plan(percent)
-    sketches = materialize(docs.select("doc_id", "text").mapInPandas(
-        _sketches(size, plan.coordinates), "doc_id long, n_shingles long, set_key binary, signature binary"))
-    filled = sketches.where("n_shingles > 0")
+    # doc_id passes as text, since pandas would turn whole numbers beside a null into floats.
+    sketches = materialize(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        _sketches(size, plan.coordinates), "doc_id string, n_shingles long, set_key binary, signature binary")
+        .withColumn("doc_id", F.col("doc_id").cast("long")))
+    filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"))
     first = filled.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
     postings = (first.select(F.col("doc_id").alias("id"), "signature").distinct()
@@ -235,7 +238,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     groups = connected_components(links).withColumnRenamed("vertex", "id")
     members = (sketches.select("doc_id", "n_shingles", "set_key")
                .join(classes, ["set_key", "n_shingles"], "left").join(groups, "id", "left"))
-    return members.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
+    group = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id"))
+    return members.select("doc_id", "n_shingles", group.alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

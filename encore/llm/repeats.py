@@ -19,8 +19,8 @@ strings have equal anchors, so:
    strings are compared one by one instead, grouped by their hashes.
 
 Null and empty texts have no bytes and stay as they are, as do texts shorter
-than a string. Repeated rows of one doc_id repeat each other. Other columns
-are ignored.
+than a string. Every row is a text of its own, also when its doc_id is null or
+repeated; equal rows repeat each other. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.hashing import mix
 from encore.llm.suffix_array import prefix_sums, range_hashes, suffix_array
-from encore.llm.tokens import read_table
+from encore.llm.tokens import read_table, row_key
 from encore.session import materialize
 
 #: Bytes of the pieces that anchors are chosen from.
@@ -49,7 +49,7 @@ SHARD_BYTES = 2_000_000
 #: Distinct contexts of an anchor up to which they share a suffix array.
 SHARED_CONTEXTS = 5_000
 
-CONTEXTS = "anchor long, context long, doc_id long, first long, strings long, again boolean"
+CONTEXTS = "anchor long, context long, row long, first long, strings long, again boolean"
 
 
 def find_contexts(text: bytes, size: int) -> tuple[np.ndarray, ...]:
@@ -88,13 +88,13 @@ def _contexts(size: int):
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, ids = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, text in zip(batch["row"], batch["text"]):
                 if text and len(data := text.encode()) >= size:
                     found.append(find_contexts(data, size))
-                    ids.append(np.full(len(found[-1][0]), doc_id))
+                    ids.append(np.full(len(found[-1][0]), row))
             if found:
                 anchor, context, first, strings, again = map(np.concatenate, zip(*found))
-                yield pd.DataFrame({"anchor": anchor, "context": context, "doc_id": np.concatenate(ids),
+                yield pd.DataFrame({"anchor": anchor, "context": context, "row": np.concatenate(ids),
                                     "first": first, "strings": strings, "again": again})
     return contexts
 
@@ -103,18 +103,29 @@ def _cut_contexts(size: int):
     """The bytes of unsettled contexts; of crowded anchors, each string's hash instead."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+            held, amount = [], 0
+            for row, text, wanted in zip(batch["row"], batch["text"], batch["wanted"]):
                 data = text.encode()
                 for w in wanted:
-                    part = data[w["first"]:w["first"] + w["strings"] + size - 1]
+                    first, strings = w["first"], w["strings"]
+                    part = data[first:first + strings + size - 1]
                     if w["crowded"]:
-                        starts = np.arange(w["strings"])
-                        hashes = range_hashes(prefix_sums(np.frombuffer(part, np.uint8)), starts, starts + size)
-                        rows += [(h, doc_id, w["first"] + i, 1, None) for i, h in enumerate(hashes.view(np.int64).tolist())]
+                        starts = np.arange(strings)
+                        key = range_hashes(prefix_sums(np.frombuffer(part, np.uint8)), starts, starts + size).view(np.int64)
+                        held.append((key, np.full(strings, row), first + starts, np.ones(strings, np.int64), np.full(strings, None)))
                     else:
-                        rows.append((w["anchor"], doc_id, w["first"], w["strings"], part))
-            yield pd.DataFrame(rows, columns=["key", "doc_id", "first", "strings", "content"])
+                        content = np.empty(1, object)
+                        content[0] = part
+                        held.append(([w["anchor"]], [row], [first], [strings], content))
+                    amount += strings + len(part)
+                    if amount > SHARD_BYTES:
+                        yield _frame(held)
+                        held, amount = [], 0
+            if held:
+                yield _frame(held)
+
+    def _frame(held: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(["key", "row", "first", "strings", "content"], map(np.concatenate, zip(*held)))))
     return cut
 
 
@@ -140,10 +151,10 @@ def _sort_shards(size: int):
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         found = repeated_strings(rows["content"].tolist(), rows["strings"].to_numpy(), size)
-        for doc_id, first, repeated in zip(rows["doc_id"], rows["first"], found):
+        for row, first, repeated in zip(rows["row"], rows["first"], found):
             edges = np.flatnonzero(np.diff(np.r_[False, repeated, False]))
-            out += [(doc_id, first + a, first + b + size - 1) for a, b in edges.reshape(-1, 2)]
-        return pd.DataFrame(out, columns=["doc_id", "start", "stop"])
+            out += [(row, first + a, first + b + size - 1) for a, b in edges.reshape(-1, 2)]
+        return pd.DataFrame(out, columns=["row", "start", "stop"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, held_bytes = [], 0
@@ -163,30 +174,34 @@ def _sort_shards(size: int):
 
 
 def repeated_spans(docs: DataFrame, size: int = 200) -> DataFrame:
-    """(doc_id, start, stop): byte ranges of ``docs`` covered by strings that occur elsewhere; ranges may overlap."""
-    contexts = docs.select("doc_id", "text").mapInPandas(_contexts(size), CONTEXTS).repartition("anchor")
+    """(row, start, stop): byte ranges of the rows (``row_key``) of ``docs`` covered by strings that occur elsewhere.
+
+    Ranges may overlap.
+    """
+    texts = docs.select(row_key().alias("row"), "text")
+    contexts = texts.mapInPandas(_contexts(size), CONTEXTS).repartition("anchor")
     anchor = Window.partitionBy("anchor")
     same = Window.partitionBy("anchor", "context")
-    nth = F.row_number().over(same.orderBy("doc_id", "first"))
+    nth = F.row_number().over(same.orderBy("row", "first"))
     rows = (contexts.withColumns({"nth": nth, "settled": (F.count(F.lit(1)).over(same) > 1) | F.max("again").over(same)})
             .withColumns({"n": F.count(F.lit(1)).over(anchor), "distinct": F.sum(F.when(F.col("nth") == 1, 1)).over(anchor),
                           "unsettled": F.max(~F.col("settled")).over(anchor)}))
     found = materialize(rows.where("settled or (n > 1 and nth = 1)").select(
-        "anchor", "doc_id", "first", "strings", "settled",
+        "anchor", "row", "first", "strings", "settled",
         (F.col("unsettled") & (F.col("distinct") > 1) & (F.col("nth") == 1)).alias("compare"),
         (F.col("distinct") > SHARED_CONTEXTS).alias("crowded")))
-    whole = found.where("settled").select("doc_id", F.col("first").alias("start"),
+    whole = found.where("settled").select("row", F.col("first").alias("start"),
                                           (F.col("first") + F.col("strings") + size - 1).alias("stop"))
-    wanted = (found.where("compare").groupBy("doc_id")  # bounded by the document's length
+    wanted = (found.where("compare").groupBy("row")  # bounded by the document's length
               .agg(F.collect_list(F.struct("anchor", "first", "strings", "crowded")).alias("wanted")))
-    parts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(
-        _cut_contexts(size), "key long, doc_id long, first long, strings long, content binary"))
+    parts = materialize(texts.join(wanted, "row").mapInPandas(
+        _cut_contexts(size), "key long, row long, first long, strings long, content binary"))
     edges = (parts.where("content is not null").repartition("key").sortWithinPartitions("key")
-             .mapInPandas(_sort_shards(size), "doc_id long, start long, stop long"))
+             .mapInPandas(_sort_shards(size), "row long, start long, stop long"))
     single = parts.where("content is null")
     twice = single.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowded = single.join(twice, "key", "left_semi").select(
-        "doc_id", F.col("first").alias("start"), (F.col("first") + size).alias("stop"))
+        "row", F.col("first").alias("start"), (F.col("first") + size).alias("stop"))
     return whole.unionByName(edges).unionByName(crowded)
 
 
@@ -218,9 +233,11 @@ def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
                 rows.append((doc_id, kept, len(data), len(data) - len(kept), len(gone)))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
-            .mapInPandas(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
+    spans = repeated_spans(docs, size).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # doc_id passes as text, since pandas would turn whole numbers beside a null into floats.
+    left = (docs.select(F.col("doc_id").cast("string"), "text", row_key().alias("row")).join(spans, "row", "left")
+            .mapInPandas(remove, "doc_id string, kept binary, n_bytes long, n_removed long, n_spans long"))
+    return left.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def cut_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
@@ -234,8 +251,9 @@ def cut_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
         return pd.Series([text if found is None or text is None else b"".join(_kept(text.encode(), merge_spans(found))).decode(errors="ignore")
                           for text, found in zip(texts, spans)], dtype=object)
 
-    spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    joined = docs.join(spans, "doc_id", "left")
+    spans = (repeated_spans(docs, size).withColumnRenamed("row", "_row").groupBy("_row")
+             .agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
+    joined = docs.withColumn("_row", row_key()).join(spans, "_row", "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without("text", "_spans"))
     cut = joined.withColumn("text", text)
     if "n_chars" in docs.columns:

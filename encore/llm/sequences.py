@@ -126,7 +126,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
                 ids = np.frombuffer(encode(text) + end, "<u4")
                 writer.append(ids)
                 total += len(ids)
-                doc_ids.append(doc_id)
+                doc_ids.append(None if doc_id is None else int(doc_id))
                 starts.append(total)
         if writer is None:
             return
@@ -139,7 +139,9 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
         yield pd.DataFrame({"shard": [shard], "path": [path], "index_path": [f"{path}.index"],
                             "n_documents": [len(doc_ids)], "n_tokens": [total]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # doc_id passes as text, since pandas would turn whole numbers beside a null into floats.
+    ordered = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+               .withColumn("doc_id", F.col("doc_id").cast("string")))
     ordered.mapInPandas(write, MANIFEST).write.mode("overwrite").parquet(f"{folder}/manifest")
     return docs.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -153,7 +155,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 file = SequenceFile(shard.path)
                 store, name = fs.FileSystem.from_uri(shard.index_path)
                 with store.open_input_file(name) as source:
-                    index = pa.ipc.open_file(source).read_all().to_pandas()
+                    index = pa.ipc.open_file(source).read_all().to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
                 sums = []
                 for start, stop in zip(index["start"], index["stop"]):
                     crc = 0

@@ -6,7 +6,8 @@ import os
 from array import array
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.sources.tables import table_path
 
@@ -22,6 +23,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def row_key() -> Column:
+    """Tells the rows of a documents table apart, whatever their doc_id; rows equal in doc_id and text share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def default_tokenizer() -> str:
     """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

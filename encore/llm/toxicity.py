@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tokens import read_table
+from encore.llm.tokens import read_table, row_key
 
 #: Labelled rows that train the model, at most; a text's hash decides which.
 SAMPLE_ROWS = 20_000
@@ -161,14 +161,17 @@ def score(docs: DataFrame, model: dict | None) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "expected_severity": above.sum(axis=1) if model else 0.0,
                                 "grade": chances.argmax(axis=1), "toxic": above[:, 0] >= 0.5})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, expected_severity double, grade int, toxic boolean")
+    # doc_id passes as text, since pandas would turn whole numbers beside a null into floats.
+    scored = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, expected_severity double, grade int, toxic boolean")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that are toxic rather than not."""
-    toxic = score(docs, train(docs, labels)).where("toxic").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    texts = docs.select(row_key().alias("doc_id"), "text")
+    toxic = score(texts, train(docs, labels)).where("toxic").select(F.col("doc_id").alias("_row"))
+    return docs.withColumn("_row", row_key()).join(toxic, "_row", "left_anti").select(docs.columns)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm import near_duplicates, packing, repeats, sequences
+from encore.llm import decontamination, language_model, near_duplicates, packing, repeats, sequences, toxicity
 from encore.llm.suffix_array import suffix_array
 from encore.llm.tokens import default_tokenizer
 
@@ -146,3 +146,35 @@ def test_empty_tables(docs, tmp_path):
     assert repeats.remove_repeats(none).count() == 0
     manifest = sequences.write_sequences(none, os.fspath(tmp_path / "none"), default_tokenizer())
     assert sequences.read_documents(manifest).count() == 0
+
+
+def test_ids_that_are_null_repeated_or_large(spark, texts, tmp_path):
+    """Every document operator keeps each row's own id, and tells rows with one id apart."""
+    large = 2 ** 60 + 1
+    rows = [(None, texts[13]), (None, "x" + texts[13]), (None, "short words"), (large, texts[9]), (large + 1, texts[12]), (5, texts[5]), (5, texts[13][:300])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    ids = sorted((i for i, _ in rows), key=str)
+
+    def found(df):
+        return sorted((r.doc_id for r in df.select("doc_id").collect()), key=str)
+
+    sizes = lambda pairs: sorted((str(i), n) for i, n in pairs)
+    want = _without_repeats(dict(enumerate(t for _, t in rows)), 200)
+    assert sizes((r.doc_id, len(r.kept)) for r in repeats.remove_repeats(docs).collect()) == sizes(
+        (i, len(want[k])) for k, (i, _) in enumerate(rows))
+    assert found(repeats.cut_repeats(docs)) == ids
+    assert found(near_duplicates.near_duplicate_groups(docs)) == ids
+    assert found(near_duplicates.keep_one_of_each_group(docs)) == ids
+    assert found(toxicity.score(docs, None)) == ids
+    model = language_model.train(docs, str(tmp_path / "model"))
+    assert found(language_model.score(docs, model)) == ids
+    manifest = sequences.write_sequences(docs, str(tmp_path / "sequences"), default_tokenizer(), length=64)
+    assert found(sequences.read_documents(manifest)) == ids
+    benchmark = spark.createDataFrame([(1, texts[9])], "item_id long, text string")
+    assert found(decontamination.drop_contaminated(docs, benchmark)) == sorted((i for i in ids if i != large), key=str)
+    # Made-up labels: the words "short words" stand for an insult.
+    insults = [(100 + k, "short words" if k % 2 else f"kind words {k}") for k in range(40)]
+    labelled = docs.union(spark.createDataFrame(insults, docs.schema))
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in insults], "doc_id long, toxic int")
+    left = {(r.doc_id, r.text) for r in toxicity.drop_toxic(labelled, labels).collect()}
+    assert (None, "short words") not in left and (None, texts[13]) in left
