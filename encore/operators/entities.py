@@ -64,11 +64,16 @@ def artist_rollup(played: DataFrame) -> DataFrame:
 
 
 def artists_table(played: DataFrame, artist_current: DataFrame) -> DataFrame:
+    return artist_rows(artist_rollup(played), artist_current)
+
+
+def artist_rows(rollup: DataFrame, artist_current: DataFrame) -> DataFrame:
+    """The artists table, with genres, from each artist's listening time and first date."""
     rec = artist_current.select(
         F.col("id").alias("artist_id"), "name", "popularity",
         F.col("external_urls.web").alias("external_urls"),
         F.col("followers.total").alias("followers"), "genres")
-    return artist_rollup(played).join(rec, "artist_id", "inner").select(*ARTIST_COLUMNS, "genres")
+    return rollup.join(rec, "artist_id", "inner").select(*ARTIST_COLUMNS, "genres")
 
 
 def artist_genres(artists_with_genres: DataFrame) -> DataFrame:

@@ -24,8 +24,7 @@ from encore.sources.tables import Sources, balance_scan
 
 def _parse(spark: SparkSession, source_dir: str):
     # Each body is parsed whole inside one task; spread the files over the cores.
-    files, records = exports.parse_export_files(balance_scan(Sources(spark, source_dir).export_files))
-    return _lineage_cut(spark, files), _lineage_cut(spark, records)
+    return exports.parse_export_files(balance_scan(Sources(spark, source_dir).export_files))
 
 
 def _publish_ingest(spark: SparkSession, source_dir: str) -> None:

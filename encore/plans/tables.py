@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.functions import DEFAULT_TZ
 from encore.operators import entities, profiles
 from encore.operators.catalog import current_records, slim_album_records, slim_track_records
-from encore.operators.history import clean_from_raw
+from encore.operators.history import LOCAL_COLUMNS, clean_from_raw
 from encore.operators.history import raw_history as raw_op
 from encore.plans.model import ListeningModel
 from encore.session import materialize, model_dir
@@ -41,9 +41,15 @@ def _publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | N
         write_table(df, table_location(spark, name, out_dir), "replace", PARTITIONED.get(name))
 
 
+def in_declared_order(name: str, df: DataFrame) -> DataFrame:
+    """A table read from disk with its columns in their own order; reading moves those of partition folders to the end."""
+    return df.select(*[c for c in df.columns if c not in ("track_id", *LOCAL_COLUMNS)], "track_id",
+                     *LOCAL_COLUMNS) if name in PARTITIONED else df
+
+
 def _read(spark: SparkSession, name: str, out_dir: str | None = None,
           columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(table_location(spark, name, out_dir))
+    df = in_declared_order(name, spark.read.parquet(table_location(spark, name, out_dir)))
     return df.select(*columns) if columns else df
 
 
@@ -160,22 +166,33 @@ def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
     The catalogue tables come from ``source_dir``; the plays too, unless
     ``plays`` is given (for instance read from export files with
     :func:`encore.sources.exports.read_export_folder`).
+    """
+    out_dir = out_dir or model_dir(spark, source_dir)
+    write_tables(Sources(spark, source_dir), out_dir, tz, plays)
+    counts = [(name, _read(spark, name, out_dir).count()) for name in TABLE_ORDER]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def write_tables(src, out_dir: str, tz: str = DEFAULT_TZ, plays: DataFrame | None = None) -> None:
+    """Write all eleven tables below ``out_dir``, and ``track_totals`` of every played track, resolved or not.
+
+    ``src`` has the catalogue tables, and the plays unless they are given, as attributes.
 
     The play log is scanned twice in all: once for the ts-ordered raw history
     and once from that table for the clean history. Every later table is built
     from the tables already written in this run, so each stage reads compact,
     pruned Parquet rather than recomputing its inputs.
     """
-    out_dir = out_dir or model_dir(spark, source_dir)
-    src = Sources(spark, source_dir)
     history = src.plays if plays is None else plays
+    spark = history.sparkSession
     _publish(spark, {"raw_history": raw_op(history).orderBy("ts")}, out_dir)
     raw = _read(spark, "raw_history", out_dir)
     clean = clean_from_raw(raw, tz)
     _publish(spark, {"clean_history": clean}, out_dir)
     clean = _read(spark, "clean_history", out_dir, clean.columns)
 
-    stats = entities.track_listening_stats(clean)
+    _publish(spark, {"track_totals": entities.track_listening_stats(clean)}, out_dir)
+    stats = _read(spark, "track_totals", out_dir)
     played = _lineage_cut(spark, entities.played_tracks(stats, current_records(slim_track_records(src.track_catalog))))
     _publish(spark, {"tracks": entities.tracks_table(played),
                      "track_artists": entities.track_artists(played)}, out_dir)
@@ -200,9 +217,6 @@ def refresh_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
         "album_audio_features": profiles.album_audio_features(tracks, features),
     }, out_dir)
 
-    counts = [(name, _read(spark, name, out_dir).count()) for name in TABLE_ORDER]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
 
 def refresh_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entry point: rebuild the eleven tables into the model folder; one row per table."""
