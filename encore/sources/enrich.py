@@ -33,6 +33,9 @@ RESPONSE_SCHEMA = ("response_id long, endpoint string, requested_ids string, "
 
 Fetch = Callable[[str, list], tuple]
 
+#: Turns requests (endpoint, batch_id, ids) into responses (``RESPONSE_SCHEMA``).
+Send = Callable[[DataFrame], DataFrame]
+
 
 def _retryable(status: int) -> bool:
     return status == 429 or status >= 500
@@ -68,20 +71,29 @@ def response_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fetch_responses(plan: DataFrame, fetch: Fetch, responses_path: str, run_id: str, parallelism: int = 8,
-                    attempts: int = 4, backoff: float = 0.5, wave_requests: int = 10_000) -> DataFrame:
-    """Fetch every request of ``plan`` (endpoint, batch_id, ids); return the whole response table.
+                    attempts: int = 4, backoff: float = 0.5, wave_requests: int | None = None) -> DataFrame:
+    """Fetch every request of ``plan`` (endpoint, batch_id, ids) in stored waves; return the whole response table.
+
+    At most ``parallelism`` requests are in flight at once. A wave has 25 for each of them, unless told otherwise.
+    """
+    def send(requests: DataFrame) -> DataFrame:
+        return requests.repartition(parallelism).mapInPandas(fetch_partition(fetch, run_id, attempts, backoff), RESPONSE_SCHEMA)
+
+    return send_in_waves(plan, send, responses_path, run_id, wave_requests or 25 * parallelism)
+
+
+def send_in_waves(plan: DataFrame, send: Send, responses_path: str, run_id: str, wave_requests: int) -> DataFrame:
+    """Send the requests of ``plan`` and append the responses to one table, which is returned.
 
     The plan is first stored beside the response table, in waves of
     ``wave_requests`` requests of each endpoint. Each wave is read from there,
-    fetched with at most ``parallelism`` requests in flight, and appended
-    before the next one starts.
+    sent and stored before the next one starts, so a stopped run loses one wave at most.
     """
     spark, stored = plan.sparkSession, f"{responses_path.rstrip('/')}_plans/run={run_id}"
-    write_table(plan.withColumn("wave", F.floor(F.col("batch_id") / wave_requests)), stored, "fail", ["wave"])
+    waves = plan.withColumn("wave", F.floor(F.col("batch_id") / wave_requests)).repartition("wave")
+    write_table(waves, stored, "fail", ["wave"])
     waves = spark.read.schema("endpoint string, batch_id long, ids array<string>, wave long").parquet(stored)
     last = waves.agg(F.max("wave")).first()[0]
     for wave in range(0 if last is None else last + 1):
-        requests = waves.where(F.col("wave") == wave).drop("wave").repartition(parallelism)
-        fetched = requests.mapInPandas(fetch_partition(fetch, run_id, attempts, backoff), RESPONSE_SCHEMA)
-        write_table(fetched, responses_path, "append")
+        write_table(send(waves.where(F.col("wave") == wave).drop("wave")), responses_path, "append")
     return response_table(spark, responses_path)
