@@ -29,8 +29,8 @@ from encore.llm.tokens import read_table
 from encore.session import materialize
 
 #: Words that a task counts at once, and on average in one range of prefixes.
-TASK_WORDS = 500_000
-RANGE_WORDS = 500_000
+TASK_WORDS = 800_000
+RANGE_WORDS = 1_500_000
 
 #: The byte 255, which no UTF-8 text holds, stands for the marks that end a piece of text.
 BREAK = b"\xff"
@@ -55,13 +55,20 @@ class CountTransducer(NamedTuple):
 
     @classmethod
     def build(cls, first: np.ndarray, second: np.ndarray, count: np.ndarray, owner: np.ndarray, third: np.ndarray,
-              weight: np.ndarray) -> CountTransducer:
-        """From distinct sorted prefixes and the third words that follow them, sorted by prefix (``owner``) and word."""
+              weight: np.ndarray, ranges: int = 1) -> CountTransducer:
+        """From distinct sorted prefixes and the third words that follow them, sorted by prefix (``owner``) and word.
+
+        Only prefixes of one range share states, and states lie in the order of the ranges.
+        """
         n = len(first)
         edges = np.searchsorted(owner, np.arange(n + 1))
         sums = np.r_[np.uint64(0), np.cumsum(mix(mix(third) + weight.astype(np.uint64)))]
-        mark = sums[edges[1:]] - sums[edges[:-1]]
-        _, chosen, state = np.unique(mark, return_index=True, return_inverse=True)
+        mark, own = sums[edges[1:]] - sums[edges[:-1]], range_of(prefix_order(first, second), ranges)
+        order = np.lexsort((mark, own))
+        new = np.r_[True, (mark[order[1:]] != mark[order[:-1]]) | (own[order[1:]] != own[order[:-1]])][:n]
+        state = np.empty(n, np.int64)
+        state[order] = np.cumsum(new) - 1
+        chosen = order[new]
         sizes = np.diff(edges)[chosen]
         start = np.r_[0, np.cumsum(sizes)]
         arcs = np.repeat(edges[chosen] - start[:-1], sizes) + np.arange(start[-1])
@@ -75,14 +82,13 @@ class CountTransducer(NamedTuple):
         return np.repeat(np.arange(len(self.first)), sizes), self.third[arcs], self.weight[arcs]
 
     def cut(self, ranges: int) -> Iterator[tuple[int, CountTransducer]]:
-        """The parts of the transducer for each range of prefixes."""
-        own = range_of(prefix_order(self.first, self.second), ranges)
-        edges = np.flatnonzero(np.r_[True, own[1:] != own[:-1], True]) if len(own) else []
-        owner, third, weight = self.phrases()
-        at = np.searchsorted(owner, edges)
-        for a, b, low, high in zip(edges[:-1], edges[1:], at[:-1], at[1:]):
-            yield int(own[a]), self.build(self.first[a:b], self.second[a:b], self.count[a:b], owner[low:high] - a,
-                                          third[low:high], weight[low:high])
+        """The transducer of each range of prefixes; it has to be built for as many ranges."""
+        for own, a, b in range_slices(prefix_order(self.first, self.second), ranges):
+            state = self.state[a:b]
+            low, high = state.min(), state.max() + 1
+            start = self.start[low:high + 1]
+            yield own, CountTransducer(self.first[a:b], self.second[a:b], self.count[a:b], state - low, start - start[0],
+                                       self.third[start[0]:start[-1]], self.weight[start[0]:start[-1]])
 
     @classmethod
     def unite(cls, parts: list[CountTransducer]) -> CountTransducer:
@@ -129,6 +135,13 @@ def range_of(order: np.ndarray, ranges: int) -> np.ndarray:
     return ((order >> np.uint64(33)).astype(np.int64) * ranges) >> 31
 
 
+def range_slices(order: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
+    """Each range that occurs in the sorted values, and where it begins and ends."""
+    own = range_of(order, ranges)
+    edges = np.flatnonzero(np.r_[True, own[1:] != own[:-1], True]).tolist() if len(own) else []
+    return ((int(own[a]), a, b) for a, b in zip(edges[:-1], edges[1:]))
+
+
 def sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, and where in it a new key begins."""
     order = np.argsort(keys)
@@ -144,7 +157,7 @@ def sum_phrases(owner: np.ndarray, third: np.ndarray, weight: np.ndarray) -> tup
     return owner[at], third[at], np.add.reduceat(weight[order], at) if len(at) else weight[:0]
 
 
-def count_phrases(words: np.ndarray) -> CountTransducer:
+def count_phrases(words: np.ndarray, ranges: int = 1) -> CountTransducer:
     """The phrases in a run of word hashes, in which 0 parts the pieces."""
     pair = np.flatnonzero((words[:-1] != 0) & (words[1:] != 0))
     order, new = sorted_groups(prefix_order(words[pair], words[pair + 1]))
@@ -155,29 +168,30 @@ def count_phrases(words: np.ndarray) -> CountTransducer:
     count = np.diff(np.r_[at, len(pair)])
     first = pair[order[at]]
     return CountTransducer.build(words[first], words[first + 1], count,
-                                 *sum_phrases(owner[longer], words[pair[longer] + 2], np.ones(len(longer), np.int64)))
+                                 *sum_phrases(owner[longer], words[pair[longer] + 2], np.ones(len(longer), np.int64)), ranges)
 
 
-COUNTS = "range long, transducer binary, lang string, word string, hash long, n long"
+#: A transducer, or single words of one language: their text, hashes and counts.
+COUNTS = "range long, transducer binary, lang string, words binary, hashes binary, counts binary"
 
 
 def _count(ranges: int):
-    """Transducers by range, and rows with the counts of single words."""
+    """The counts of a task's texts, a row for each range of prefixes or words."""
     columns = [field.split()[0] for field in COUNTS.split(", ")]
 
-    def flush(words: list[bytes], langs: list[str], sizes: list[int]) -> Iterator[pd.DataFrame]:
+    def flush(words: list[bytes], langs: list[str], sizes: list[int]) -> pd.DataFrame:
         hashes = HASHES.of(words)
         names, own = np.unique(np.array(langs, object), return_inverse=True)
         salts = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)
         own = np.repeat(own, sizes)
         hashes = np.where(hashes == HASHES[BREAK], np.uint64(0), mix(hashes + salts[own]) | np.uint64(1))
-        parts = [(r, t.pack(), None, None, None, None) for r, t in count_phrases(hashes).cut(ranges)]
-        yield pd.DataFrame(parts, columns=columns, dtype=object)
-        hashes, at, n = np.unique(hashes, return_index=True, return_counts=True)
-        at, nothing = at[hashes != 0], np.full(np.count_nonzero(hashes), None)
-        yield pd.DataFrame({
-            "range": nothing, "transducer": nothing, "lang": names[own[at]],
-            "word": np.array([words[i].decode() for i in at], object), "hash": hashes[hashes != 0].view(np.int64), "n": n[hashes != 0]})
+        rows = [(r, t.pack(), None, None, None, None) for r, t in count_phrases(hashes, ranges).cut(ranges)]
+        for lang, name in enumerate(names):
+            place = np.flatnonzero((own == lang) & (hashes != 0))
+            known, at, n = np.unique(hashes[place], return_index=True, return_counts=True)
+            rows += [(r, None, name, b" ".join([words[i] for i in place[at[a:b]]]), known[a:b].tobytes(), n[a:b].tobytes())
+                     for r, a, b in range_slices(known, ranges)]
+        return pd.DataFrame(rows, columns=columns, dtype=object)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, langs, sizes = [], [], []
@@ -189,24 +203,48 @@ def _count(ranges: int):
                 langs.append(lang)
                 sizes.append(len(found) + 1)
                 if len(words) > TASK_WORDS:
-                    yield from flush(words, langs, sizes)
+                    yield flush(words, langs, sizes)
                     words, langs, sizes = [], [], []
         if words:
-            yield from flush(words, langs, sizes)
+            yield flush(words, langs, sizes)
     return count
 
 
+FOUND = "lang string, word string, first long, second long, third long, n long"
+
+
 def _unite(least: int):
-    """The phrases of a range that reach the least count; ``third`` is null for those of two words."""
+    """What a range counts in all tasks together.
+
+    Phrases that reach the least count (``third`` is null for those of two words), single words that do
+    (``first`` is their hash), and a row with the number of all words of each language.
+    """
+    columns = [field.split()[0] for field in FOUND.split(", ")]
+
+    def frame(*values) -> pd.DataFrame:
+        n = len(values[-1])
+        return pd.DataFrame({c: np.full(n, None) if v is None else v for c, v in zip(columns, values)}, dtype=object)
+
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
-        united = CountTransducer.unite([CountTransducer.unpack(x) for x in rows["transducer"]])
-        owner, third, weight = united.phrases()
-        longer, pairs = np.flatnonzero(weight >= least), np.flatnonzero(united.count >= least)
-        at = np.r_[pairs, owner[longer]]
-        last = np.r_[np.zeros(len(pairs), np.int64), third[longer].view(np.int64)]
-        return pd.DataFrame({"first": united.first[at].view(np.int64), "second": united.second[at].view(np.int64),
-                             "third": pd.arrays.IntegerArray(last, np.arange(len(last)) < len(pairs)),
-                             "n": np.r_[united.count[pairs], weight[longer]]})
+        out = []
+        if parts := [CountTransducer.unpack(x) for x in rows["transducer"] if x is not None]:
+            united = CountTransducer.unite(parts)
+            owner, third, weight = united.phrases()
+            longer, pairs = np.flatnonzero(weight >= least), np.flatnonzero(united.count >= least)
+            first, second = united.first.view(np.int64), united.second.view(np.int64)
+            out = [frame(None, None, first[pairs], second[pairs], None, united.count[pairs]),
+                   frame(None, None, first[owner[longer]], second[owner[longer]], third[longer].view(np.int64), weight[longer])]
+        for lang, own in rows[rows["transducer"].isna()].groupby("lang"):
+            hashes, counts = (np.frombuffer(b"".join(own[c]), np.int64) for c in ("hashes", "counts"))
+            order, new = sorted_groups(hashes)
+            at = np.flatnonzero(new)
+            total = np.add.reduceat(counts[order], at)
+            often = total >= least
+            words = b" ".join(own["words"]).split(b" ")
+            out += [frame(np.full(often.sum(), lang), np.array([words[i].decode() for i in order[at[often]]], object),
+                          hashes[order[at[often]]], None, None, total[often]),
+                    frame(np.array([lang], object), None, None, None, None, total.sum(keepdims=True))]
+        return pd.concat(out)
     return unite
 
 
@@ -220,17 +258,15 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50) ->
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, size // 6 // RANGE_WORDS)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counted = materialize(texts.mapInPandas(_count(ranges), COUNTS))
-    words = materialize(counted.where("word is not null").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = words.where(F.col("n") >= least)
-    found = materialize(counted.where("transducer is not null").select("range", "transducer").groupBy("range")
-                        .applyInPandas(_unite(least), "first long, second long, third long, n long"))
+    found = materialize(texts.mapInPandas(_count(ranges), COUNTS).groupBy("range").applyInPandas(_unite(least), FOUND))
+    totals = found.where("first is null").groupBy("lang").agg(F.sum("n").alias("total"))
+    words = found.where("word is not null").select("lang", "word", F.col("first").alias("hash"), "n")
+    phrases = found.where("second is not null").drop("lang", "word")
 
     def word(column: str) -> DataFrame:
         return words.select(F.col("hash").alias(column), F.col("word").alias(f"{column}_word"), F.col("n").alias(f"{column}_n"))
 
-    pairs, triples = found.where("third is null").drop("third"), found.where("third is not null")
+    pairs, triples = phrases.where("third is null").drop("third"), phrases.where("third is not null")
     tail = pairs.toDF("second", "third", "tail_n")
     triples = (triples.join(pairs.withColumnRenamed("n", "head_n"), ["first", "second"]).join(tail, ["second", "third"])
                .join(word("first"), "first").join(word("second"), "second").join(word("third"), "third"))
