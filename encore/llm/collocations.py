@@ -29,8 +29,8 @@ from encore.llm.tokens import read_table
 from encore.session import materialize
 
 #: Words that a task counts at once, and on average in one range of prefixes.
-TASK_WORDS = 800_000
-RANGE_WORDS = 1_500_000
+TASK_WORDS = 400_000
+RANGE_WORDS = 500_000
 
 #: The byte 255, which no UTF-8 text holds, stands for the marks that end a piece of text.
 BREAK = b"\xff"
@@ -182,7 +182,7 @@ def _count(ranges: int):
     def flush(words: list[bytes], langs: list[str], sizes: list[int]) -> pd.DataFrame:
         hashes = HASHES.of(words)
         names, own = np.unique(np.array(langs, object), return_inverse=True)
-        salts = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)
+        salts = mix(np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64))  # a word may be named like a language
         own = np.repeat(own, sizes)
         hashes = np.where(hashes == HASHES[BREAK], np.uint64(0), mix(hashes + salts[own]) | np.uint64(1))
         rows = [(r, t.pack(), None, None, None, None) for r, t in count_phrases(hashes, ranges).cut(ranges)]

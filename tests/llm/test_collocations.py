@@ -39,8 +39,8 @@ def test_collocations_match_brute_force(spark, docs, texts, monkeypatch, task_wo
     monkeypatch.setattr(collocations, "TASK_WORDS", task_words)
     monkeypatch.setattr(collocations, "RANGE_WORDS", 500)
     rng = random.Random(2)
-    words = ["The", "of", "new", "york", "city", "été", "x\x00y", "a.b", "so,", "end!\r\n"]
-    rows = [(lang, " ".join(rng.choices(words, [9, 9, 3, 3, 2, 1, 1, 1, 1, 1], k=rng.randint(0, 90)))) for lang in ("en", "fr", None) for _ in range(60)]
+    words = ["The", "of", "new", "york", "city", "été", "x\x00y", "a.b", "so,", "end!\r\n", "en", "fr"]
+    rows = [(lang, " ".join(rng.choices(words, [9, 9, 3, 3, 2, 1, 1, 1, 1, 1, 3, 3], k=rng.randint(0, 90)))) for lang in ("en", "fr", None) for _ in range(60)]
     rows += [("en", t) for t in texts.values()] + [("de", None), (None, "new york city\t" * 50)]
     table = spark.createDataFrame([(lang, t, 1) for lang, t in rows], "lang string, text string, n long")
     got = sorted(tuple(r) for r in collocations.top_collocations(table).collect())
