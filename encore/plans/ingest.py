@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import lookups
-from encore.operators.history import music_plays
+from encore.operators.history import music_plays, raw_history
 from encore.operators.indexing import with_global_index
 from encore.plans.enrich import remaining_keys
 from encore.plans.model import ListeningModel
@@ -61,6 +61,17 @@ def append_new_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return _read(spark, "merged_history", _out(spark, source_dir)).select(*plays.columns)
 
 
+def load_export_folder(spark: SparkSession, path: str, out_dir: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Write ``raw_history`` in ts order, and the rejected records, from the export files at ``path``; return the former.
+
+    ``names`` maps the export's own field names to those of the plays table.
+    """
+    plays = exports.read_export_folder(spark, path, names)
+    _publish(spark, {"raw_history": raw_history(plays).orderBy("ts"),
+                     "rejected_records": exports.read_export_folder(spark, path, names, rejected=True)}, out_dir)
+    return _read(spark, "raw_history", out_dir)
+
+
 def append_exports_to_history(spark: SparkSession, history_path: str, export_files: DataFrame) -> int:
     """Upsert the valid records of ``export_files`` into the Parquet history at ``history_path``.
 

@@ -74,6 +74,34 @@ def test_truncated_export_file_fails(spark, tmp_path):
         read_export_folder(spark, str(tmp_path / "bad.json")).collect()
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up records: braces, quotes and record borders inside texts, inner objects, an empty record, extra fields.
+    names = ["plain", "a } b", "},{", '"},{"x":1', "tail\\\\", "{}", "},{}", "Ünï } \n \" ,"]
+    records = [{"ts": f"2023-01-01T00:{i // 60 % 60:02d}:{i % 60:02d}Z", "uri": f"svc:track:t{i}", "track_name": names[i % 8],
+                "ms_played": i, "session": i, "share": i / 2, "note": None, **({} if i % 8 else {"device": {"os": "x}", "v": {}}})}
+               for i in range(3000)]
+    records[7:7] = [{}, {"ts": "bad", "uri": None}]
+    _write(tmp_path / "compact.json", records)
+    _write(tmp_path / "pretty.json", records[:100], pretty=True)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        plays = read_export_folder(spark, str(tmp_path / "*.json"), {"uri": "track_uri"})
+        assert plays.where("source_file = 'compact.json'").select(F.spark_partition_id()).distinct().count() > 5
+        rank = lambda row: row[:2]
+        got = sorted(((r.source_file, r.ms_played, r.ts, r.track_uri, r.track_name, r.session, r.share, r.device and r.device.os) for r in plays.collect()), key=rank)
+        rejected = read_export_folder(spark, str(tmp_path / "*.json"), {"uri": "track_uri"}, rejected=True)
+        assert sorted(r.reason for r in rejected.collect()) == ["bad_ts"] * 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert got == sorted(((f, r["ms_played"], r["ts"], r["uri"], r["track_name"], r["session"], r["share"], r.get("device", {}).get("os"))
+                         for f, n in (("compact.json", None), ("pretty.json", 100)) for r in records[:n] if "session" in r), key=rank)
+    assert dict(plays.dtypes)["session"] == "bigint" and dict(plays.dtypes)["share"] == "double"
+    (tmp_path / "open.json").write_text(json.dumps(records[:3])[:-1])
+    with pytest.raises(ValueError):
+        read_export_folder(spark, str(tmp_path / "open.json"))
+
+
 def test_sink_modes(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(1, "a")], "k int, v string")
