@@ -8,8 +8,9 @@ clean history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.operators import approx, concurrency, listeners, overlap, recaps, recovery, sessions
+from encore.operators import approx, catalog_history, concurrency, listeners, overlap, playlists, recaps, recovery, sessions
 from encore.operators.entities import track_listening_stats as track_stats_op
 from encore.operators.history import music_plays
 from encore.plans.model import ListeningModel
@@ -244,3 +245,16 @@ def recover_unresolved_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plays without a catalogue record, matched to catalogue tracks by their printed names."""
     m = _m(spark, source_dir)
     return recovery.recover_unresolved_plays(music_plays(m.plays), m.src.track_catalog)
+
+
+def listener_feature_playlists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listener, the fifty unplayed catalogue tracks that sound most like what they listen to."""
+    m = _m(spark, source_dir)
+    listened = music_plays(m.plays).groupBy("username", "track_id").agg(F.sum("ms_played").alias("ms_played"))
+    return playlists.listener_feature_playlists(listened, m.catalog_features)
+
+
+def song_listening_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listening time per song, over all the track ids that the catalogue holds it under."""
+    m = _m(spark, source_dir)
+    return catalog_history.song_listening_stats(m.track_stats, m.src.track_catalog)

@@ -395,3 +395,53 @@ best AS (SELECT k.n, c.id FROM keyed k JOIN known c ON c.tk = k.tk AND c.ak = k.
                                     c.popularity DESC, c.id) = 1)
 SELECT track_uri, track_name, artist_name, album_name, id AS match_id, plays, ms_played
 FROM keyed LEFT JOIN best USING (n)"""
+
+
+LISTENER_FEATURE_PLAYLISTS_SQL = """
+WITH current AS (
+  SELECT id AS track_id, arg_max({'d': danceability, 'e': energy, 'v': valence, 't': tempo}, fetched_at) AS f
+  FROM feature_catalog WHERE id IN (SELECT id FROM track_catalog) GROUP BY id),
+pool AS (
+  SELECT track_id, f.d AS d, f.e AS e, f.v AS v, f.t AS t FROM current
+  WHERE f.d IS NOT NULL AND f.e IS NOT NULL AND f.v IS NOT NULL AND f.t IS NOT NULL
+    AND NOT (isnan(f.d) OR isnan(f.e) OR isnan(f.v) OR isnan(f.t))),
+stats AS (
+  SELECT avg(d) AS ad, stddev_pop(d) AS sd, avg(e) AS ae, stddev_pop(e) AS se,
+         avg(v) AS av, stddev_pop(v) AS sv, avg(t) AS mt, stddev_pop(t) AS st FROM pool),
+points AS (
+  SELECT track_id, coalesce((d - ad) / nullif(sd, 0), 0) AS d, coalesce((e - ae) / nullif(se, 0), 0) AS e,
+         coalesce((v - av) / nullif(sv, 0), 0) AS v, coalesce((t - mt) / nullif(st, 0), 0) AS t FROM pool, stats),
+listened AS (
+  SELECT username, split_part(track_uri, ':', 3) AS track_id, sum(ms_played) AS ms
+  FROM plays WHERE track_uri IS NOT NULL GROUP BY ALL),
+profiles AS (
+  SELECT username, sum(ms * d) / sum(ms) AS d, sum(ms * e) / sum(ms) AS e, sum(ms * v) / sum(ms) AS v, sum(ms * t) / sum(ms) AS t
+  FROM listened JOIN points USING (track_id) GROUP BY username HAVING sum(ms) > 0),
+near AS (
+  SELECT p.username, x.track_id, sqrt((x.d - p.d) ** 2 + (x.e - p.e) ** 2 + (x.v - p.v) ** 2 + (x.t - p.t) ** 2) AS distance
+  FROM profiles p, points x
+  WHERE NOT EXISTS (SELECT 1 FROM listened l WHERE l.username = p.username AND l.track_id = x.track_id)),
+ranked AS (
+  SELECT username, CAST(row_number() OVER (PARTITION BY username ORDER BY distance, track_id) AS INT) AS rank, track_id, distance FROM near)
+SELECT * FROM ranked WHERE rank <= 50
+"""
+
+SONG_LISTENING_STATS_SQL = r"""
+WITH RECURSIVE current AS (
+  SELECT id, arg_max({'name': name, 'artist': artists[1].id, 'ms': duration_ms}, fetched_at) AS r FROM track_catalog GROUP BY id),
+tracks AS (
+  SELECT id, nullif(trim(regexp_replace(lower(r.name), '\s+', ' ', 'g')), '') AS name, r.artist AS artist, r.ms AS ms FROM current),
+reach AS (
+  SELECT id, id AS other FROM tracks
+  UNION
+  SELECT reach.id, b.id FROM reach JOIN tracks a ON a.id = reach.other
+  JOIN tracks b ON a.name = b.name AND a.artist = b.artist AND abs(a.ms - b.ms) <= 5000),
+songs AS (SELECT id AS track_id, min(other) AS song_id FROM reach GROUP BY id),
+stats AS (
+  SELECT split_part(track_uri, ':', 3) AS track_id, count(*) AS plays, sum(ms_played) AS ms_played,
+         min(CAST(timezone('America/New_York', strptime(ts, '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC') AS DATE)) AS discovery_date
+  FROM plays WHERE track_uri IS NOT NULL GROUP BY 1)
+SELECT song_id, count(*) AS track_ids, count(plays) AS played_ids, CAST(sum(plays) AS BIGINT) AS plays,
+       CAST(sum(ms_played) AS BIGINT) AS ms_played, min(discovery_date) AS discovery_date
+FROM songs LEFT JOIN stats USING (track_id) GROUP BY song_id HAVING count(plays) > 0
+"""

@@ -17,6 +17,7 @@ NAMES = [
     "monthly_mood_profile", "genre_discovery", "listener_cohort_retention", "feature_playlist",
     "listener_similarity", "track_cooccurrence", "monthly_top_albums", "artist_cooccurrence",
     "session_platform_mix", "listener_genre_diversity", "simultaneous_plays", "recover_unresolved_plays",
+    "listener_feature_playlists", "song_listening_stats",
 ]
 
 
