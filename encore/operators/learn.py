@@ -7,6 +7,8 @@ never by gathering the id vocabulary on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -184,24 +186,53 @@ def dense_ids(df: DataFrame, col: str, name: str) -> DataFrame:
     return with_global_index(df.select(col).distinct(), name, col).withColumn(name, F.col(name).cast("int"))
 
 
-def recommend_tracks(listener_tracks: DataFrame, candidates: DataFrame, k: int = 10,
-                     rank: int = 16, seed: int = 5) -> DataFrame:
-    """Top-k unplayed candidate tracks per listener from implicit-feedback ALS.
+def sound_groups(tracks: DataFrame, groups: int = 16) -> DataFrame:
+    """(track_id, group): for each audio measure of ``tracks``, the quantile range that the track lies in, as one number.
+
+    Tracks without a measure share one group for it, so every track is in as many groups as there are measures.
+    """
+    known = tracks.select("track_id", *[nan_to_null(m).alias(m) for m in MEASURES])
+    borders = known.approxQuantile(MEASURES, [i / groups for i in range(1, groups)], 0.01)
+
+    def place(measure: str, values: list[float]) -> Column:
+        above = sum((F.when(F.col(measure) > v, 1).otherwise(0) for v in set(values)), F.lit(0))
+        return F.when(F.col(measure).isNull(), groups).otherwise(above)
+
+    numbers = [place(m, v) + i * (groups + 1) for i, (m, v) in enumerate(zip(MEASURES, borders))]
+    return known.select("track_id", F.explode(F.array(*numbers)).alias("group"))
+
 
-    ``listener_tracks`` holds (username, track_id, ms_played); confidence is
-    log1p of minutes listened. Each listener's list is drawn from their
-    best k + (tracks they played) scores, so after removing played tracks
-    at least k remain whenever the catalogue has that many.
+def recommend_tracks(listener_tracks: DataFrame, candidates: DataFrame, k: int = 10, rank: int = 8, seed: int = 5,
+                     sound_weight: float = 0.02) -> DataFrame:
+    """Top-k unplayed candidate tracks per listener, from listening time and from how the tracks sound.
+
+    ``listener_tracks`` holds (username, track_id, ms_played), ``candidates`` every track that may be
+    recommended, with its audio measures. The model is implicit-feedback ALS, whose confidence is log1p of
+    minutes listened. Beside the listeners, each group of tracks that sound alike takes part as one more
+    listener who played them all, for ``sound_weight``. So tracks that nobody has played have a place near
+    those that sound like them.
+
+    Played tracks are removed after scoring. Listeners are scored together with those who played about as many
+    tracks, so only heavy listeners need long lists. Every list holds k tracks if that many are unplayed.
+    Without any play of a candidate there are no lists.
     """
+    candidates = training_set(candidates)
     users = training_set(dense_ids(listener_tracks, "username", "u"))
     items = training_set(dense_ids(candidates, "track_id", "i"))
-    ratings = training_set(listener_tracks.join(users, "username").join(items, "track_id")
-                           .select("u", "i", F.log1p(F.col("ms_played") / 60000.0).alias("r")))
-    model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank,
-                maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop").fit(ratings)
-    widest = ratings.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(widest))
-            .select("u", F.posexplode("recommendations").alias("pos", "rec"))
+    heard = F.log1p(F.greatest("ms_played", F.lit(0)) / 60000.0) + 0.01  # a play of no length still counts a little
+    ratings = training_set(listener_tracks.join(users, "username").join(items, "track_id").select("u", "i", heard.alias("r")))
+    # 2 ** size is at least the number of tracks that the listener played.
+    sizes = training_set(ratings.groupBy("u").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("size")))
+    found = [r["size"] for r in sizes.select("size").distinct().collect()]  # at most 31 sizes
+    if not found:
+        return listener_tracks.sparkSession.createDataFrame([], "username string, rank int, track_id string, score float")
+    # Groups are numbered below zero, apart from the listeners.
+    sound = (sound_groups(candidates).join(items, "track_id")
+             .select((-1 - F.col("group")).alias("u"), "i", F.lit(sound_weight).alias("r")))
+    model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank, maxIter=10, regParam=0.3,
+                alpha=1.0, seed=seed, coldStartStrategy="drop").fit(ratings.unionByName(sound))
+    lists = [model.recommendForUserSubset(sizes.where(F.col("size") == size), k + 2 ** size) for size in found]
+    recs = (reduce(DataFrame.unionByName, lists).select("u", F.explode("recommendations").alias("rec"))
             .select("u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score")))
     fresh = recs.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.desc("score"), "i")
@@ -209,6 +240,31 @@ def recommend_tracks(listener_tracks: DataFrame, candidates: DataFrame, k: int =
     return top.join(users, "u").join(items, "i").select("username", "rank", "track_id", "score")
 
 
+def recommendation_quality(earlier: DataFrame, later: DataFrame, candidates: DataFrame, k: int = 50) -> DataFrame:
+    """How many tracks that each listener first heard later were on their list, and on a list of the most played tracks.
+
+    ``earlier`` and ``later`` hold (username, track_id, ms_played) of candidate tracks; only ``earlier`` makes the lists.
+    The list of most played tracks leaves out those that the listener had played. It is never built: a new track of
+    overall place p is on it if at most k of the first p tracks were unplayed.
+    """
+    earlier = training_set(earlier)
+    listeners = earlier.select("username").distinct()
+    new = (later.select("username", "track_id").distinct().join(listeners, "username", "left_semi")
+           .join(earlier, ["username", "track_id"], "left_anti"))
+    named = recommend_tracks(earlier, candidates, k).select("username", "track_id", F.lit(1).alias("hit"))
+    played = earlier.groupBy("track_id").agg(F.sum("ms_played").alias("ms"))
+    places = with_global_index(candidates.select("track_id").join(played, "track_id", "left")
+                               .select("track_id", (-F.coalesce("ms", F.lit(0))).alias("order")), "place", "order", "track_id")
+    heard = (new.withColumn("new", F.lit(1)).unionByName(earlier.select("username", "track_id", F.lit(0).alias("new")))
+             .join(places.select("track_id", "place"), "track_id"))
+    played_before = F.sum(1 - F.col("new")).over(Window.partitionBy("username").orderBy("place"))
+    popular = F.col("place") + 1 - played_before <= k
+    return (heard.withColumn("popular", popular.cast("long")).where("new = 1")
+            .join(named, ["username", "track_id"], "left")
+            .groupBy("username").agg(F.count(F.lit(1)).alias("new_tracks"), F.count("hit").alias("hits"),
+                                     F.sum("popular").alias("popular_hits")))
+
+
 def genre_classifier_rows(artist_profiles: DataFrame, artist_genres: DataFrame) -> DataFrame:
     measures = [c for c in artist_profiles.columns if c != "artist_id"]
     prof = artist_profiles.select("artist_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in measures])

@@ -28,13 +28,29 @@ def skip_model_quality(spark: SparkSession, source_dir: str, first_held_out_year
                                     F.col("stream_year") >= first_held_out_year)
 
 
+def _listened(m: ListeningModel, plays: DataFrame) -> DataFrame:
+    """(username, track_id, ms_played) of the played tracks that have a current record."""
+    return (listener_track_rollup(plays).select("username", "track_id", "ms_played")
+            .join(m.catalog_tracks.select("track_id"), "track_id", "left_semi"))
+
+
+def _candidates(m: ListeningModel) -> DataFrame:
+    """Every catalogue track, with its audio measures where they are known."""
+    return (m.catalog_tracks.select("track_id")
+            .join(m.feature_current.select(F.col("id").alias("track_id"), *learn.MEASURES), "track_id", "left"))
+
+
 def track_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten unplayed catalogue tracks per listener from a listening-time ALS model."""
+    """Ten unplayed catalogue tracks per listener, from their listening time and the tracks' audio features."""
+    m = ListeningModel(spark, source_dir)
+    return learn.recommend_tracks(_listened(m, m.local), _candidates(m))
+
+
+def recommendation_quality(spark: SparkSession, source_dir: str, first_held_out_year: int = 2024) -> DataFrame:
+    """Per listener, how many newly heard tracks the recommendations named, next to naming the most popular ones."""
     m = ListeningModel(spark, source_dir)
-    # Played tracks with a current record: the listening matrix and the candidate set.
-    listened = (listener_track_rollup(m.local).select("username", "track_id", "ms_played")
-                .join(m.catalog_tracks.select("track_id"), "track_id", "left_semi"))
-    return learn.recommend_tracks(listened, listened.select("track_id").distinct())
+    later = F.col("stream_year") >= first_held_out_year
+    return learn.recommendation_quality(_listened(m, m.local.where(~later)), _listened(m, m.local.where(later)), _candidates(m))
 
 
 def genre_from_audio(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from encore.operators import learn
 from encore.plans import learn as jobs
+from encore.plans import learn_sql
 from encore.plans.model import ListeningModel
+from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -66,13 +68,43 @@ def test_recommendations_skip_played_tracks(spark, data_dir):
     played = m.local.select("username", "track_id").distinct()
     assert recs.join(played, ["username", "track_id"]).count() == 0
     per = {r.username: r.n for r in recs.groupBy("username").agg(F.count("*").alias("n")).collect()}
-    n_tracks = m.tracks.count()
+    n_tracks = m.catalog_tracks.count()
     heard = {r.username: r.n for r in played.join(m.tracks.select("track_id"), "track_id")
              .groupBy("username").agg(F.count("*").alias("n")).collect()}
     for user, h in heard.items():
         assert per.get(user, 0) == min(10, n_tracks - h)
 
 
+def test_unheard_tracks_are_recommended_by_their_sound(spark):
+    # Made-up listeners: half play loud tracks, half quiet ones; a third of the tracks was never played.
+    rnd = random.Random(8)
+    tracks = [(f"t{i:03d}", *[i % 2 * 0.8 + rnd.random() * 0.2 for _ in learn.MEASURES]) for i in range(240)]
+    tracks.append(("unknown", *[None] * len(learn.MEASURES)))
+    candidates = spark.createDataFrame(tracks, "track_id string, " + ", ".join(f"{m} double" for m in learn.MEASURES))
+    plays = [(f"u{u:02d}", f"t{i:03d}", rnd.randrange(300_000)) for u in range(40) for i in range(160)
+             if i % 2 == u % 2 and rnd.random() < 0.5]
+    plays.append(("silent", "t000", 0))
+    listened = spark.createDataFrame(plays, "username string, track_id string, ms_played long")
+    got = learn.recommend_tracks(listened, candidates, k=60).collect()
+    assert len(got) == len({(r.username, r.track_id) for r in got}) == 41 * 60
+    unheard = [r for r in got if r.track_id >= "t160" and r.track_id != "unknown" and r.username != "silent"]
+    alike = sum(int(r.track_id[1:]) % 2 == int(r.username[1:]) % 2 for r in unheard)
+    assert len(unheard) > 400 and alike > 0.9 * len(unheard)
+    everything = learn.recommend_tracks(listened, candidates, k=1000)
+    assert everything.count() == 41 * 241 - len(plays)
+    assert learn.recommend_tracks(listened, candidates.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recommendations_are_measured_against_the_most_popular_tracks(spark, data_dir, scale):
+    source = f"{data_dir}/{scale}"
+    got = jobs.recommendation_quality(spark, source)
+    rows = spark.createDataFrame(got.collect(), got.schema)
+    assert_same(rows.drop("hits"), duck(source), learn_sql.POPULAR_RECOMMENDATIONS_SQL)
+    total = rows.agg(F.sum("hits").alias("hits"), F.sum("popular_hits").alias("popular")).first()
+    assert 2 * total.hits >= total.popular
+
+
 def test_genre_classifier_held_out_accuracy(spark):
     # Made-up artist profiles: three genres separated by energy and valence.
     rnd = random.Random(5)
