@@ -2,10 +2,11 @@
 
 Vectors are quantized to integers, so scores are exact and ties well defined.
 Each dimension is a query term, and a shard of vectors is its posting list.
-The largest score that a term can add within a shard bounds it. The quarter of
-the terms with the largest bounds is summed for every vector, and only vectors
-that the bounds of the others can still lift to the query's k-th best score so
-far are probed in those.
+The largest score that a term can add within a shard bounds it. The terms are
+split by their bounds: the longest tail of lesser terms that together stay below
+the query's k-th best score so far is non-essential. The essential terms are
+summed for every vector, and the others are probed only in vectors that their
+bounds can still lift to that score.
 Every task searches its own shards; the shards' best are merged per query.
 
 Queries are written to the shared folder in blocks and mapped into memory, so
@@ -61,7 +62,8 @@ def search_shard(query: np.ndarray, shard: np.ndarray, highest: np.ndarray, lowe
     bounds = np.maximum(query * highest, query * lowest)
     order = np.argsort(-np.maximum(np.abs(query * highest), np.abs(query * lowest)), kind="stable")
     beyond = np.r_[np.cumsum(bounds[order][::-1])[::-1], 0.0]  # what terms from each place on can add at most
-    essential = max(1, len(order) // 4) if least > -np.inf else len(order)
+    tails = np.flatnonzero(beyond < least)
+    essential = int(tails[0]) if len(tails) else len(order)
     scores = shard[:, order[:essential]] @ query[order[:essential]]
     rows = np.flatnonzero(scores + beyond[essential] >= least)
     scores = scores[rows]
