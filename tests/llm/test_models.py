@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from encore.llm import chat, decontamination, fixity, language_model, top_k, toxicity
@@ -104,6 +105,18 @@ def test_top_k_is_exact(spark, tmp_path):
     assert len(kept) == 297 and [tuple(r) for r in got] == want
 
 
+@pytest.mark.parametrize("shift", [0, 40, -40])  # around zero, and with components of one sign
+def test_no_vector_is_lost_between_essential_and_other_terms(shift):
+    rng = np.random.default_rng(5)
+    weights = 1 / np.arange(1, 33)  # few terms carry most of a score
+    vectors = np.floor(20 * rng.normal(size=(600, 32)) * weights) + shift
+    for query in vectors[:20]:
+        scores = vectors @ query
+        for least in (-np.inf, *np.quantile(scores, [0, 0.5, 0.9, 1]), scores.max() + 1):
+            rows, found = top_k.search_shard(query, vectors, vectors.max(axis=0), vectors.min(axis=0), least)
+            assert rows.tolist() == np.flatnonzero(scores >= least).tolist() and found.tolist() == scores[rows].tolist()
+
+
 def test_audit_finds_damaged_records(spark):
     rows = [(i, f"http://x/{i}", "p" * (i * 7 % 900)) for i in range(2500)] + [(2500, None, None)]
     bad = [(i, u, "q" + h[1:] if i in (11, 1999) else h) for i, u, h in rows if i != 2500] + [(9000, "new", "new")]
