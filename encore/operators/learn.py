@@ -25,6 +25,7 @@ from encore.session import materialize
 SOUND = ["acousticness", "danceability", "energy", "instrumentalness", "liveness", "speechiness",
          "valence"]
 MEASURES = SOUND + ["tempo", "loudness"]
+CATEGORIES = ["platform_group", "reason_start"]
 
 
 # Fitting reads its input many times: compute the upstream joins and aggregations once.
@@ -100,9 +101,9 @@ def skip_training_rows(local: DataFrame, audio_features: DataFrame) -> DataFrame
 
 
 def skip_model(train: DataFrame) -> Pipeline:
-    cats = ["platform_group", "reason_start"]
+    cats = CATEGORIES
     nums = MEASURES + [f"{c}_missing" for c in MEASURES] + ["shuffle", "offline", "hour", "weekday"]
-    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
+    stages = [StringIndexer(inputCols=[f"{c}_name" for c in cats], outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]),
               VectorAssembler(inputCols=nums, outputCol="nums"),
               StandardScaler(inputCol="nums", outputCol="nums_s", withMean=True),
@@ -119,7 +120,9 @@ def scored_plays(rows: DataFrame, held_out: Column) -> DataFrame:
     to learn from, every probability is one half.
     """
     marks = {f"{c}_missing": F.col(c).isNull().cast("double") for c in MEASURES}
-    rows = rows.withColumns(marks).na.fill(0.0, MEASURES)
+    # Spark ML names a feature after each category, and a name must not be empty as a category may be.
+    names = {f"{c}_name": F.concat(F.lit("="), c) for c in CATEGORIES}
+    rows = rows.withColumns(marks | names).na.fill(0.0, MEASURES)
     rows = training_set(rows.withColumn("split", F.when(held_out, "test").otherwise("train")))
     train = rows.where(F.col("split") == "train")
     if train.isEmpty():

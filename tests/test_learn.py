@@ -144,6 +144,21 @@ def test_skip_quality_counts_held_out_plays_and_beats_guessing(spark, data_dir):
     assert sum(r.plays * r.log_loss for r in rows) <= 1.1 * sum(r.plays * r.base_log_loss for r in rows)
 
 
+def _skip_rows(spark):
+    """Made-up plays whose platform and start reason are at times empty or null; repeats over two years."""
+    reasons, platforms = ["", "clickrow", "trackdone"], ["", "Laptop", None]
+    rows = [(f"u{i % 5}", f"t{i}", f"k{i % 9}", float(i % 3 == 0), platforms[i % 3], reasons[i // 3 % 3], 0.0, 0.0, float(i % 24),
+             1.0 + i % 7, 2023 + i % 2, *[i % 10 / 10] * len(learn.MEASURES)) for i in range(360)]
+    return spark.createDataFrame(rows, "username string, ts string, track_id string, label double, platform_group string, "
+                                 "reason_start string, shuffle double, offline double, hour double, weekday double, stream_year int, "
+                                 + ", ".join(f"{m} double" for m in learn.MEASURES))
+
+
+def test_skip_quality_of_platforms_without_a_name(spark):
+    got = learn.skip_model_quality(_skip_rows(spark), F.col("stream_year") == 2024).collect()
+    assert {r.platform: r.plays for r in got} == {"": 60, "Laptop": 60, None: 60}
+
+
 def test_ranking_quality_equals_all_pairs(spark):
     # Made-up scores with many ties and a platform that is null.
     rnd = random.Random(3)
