@@ -159,6 +159,11 @@ def test_skip_quality_of_platforms_without_a_name(spark):
     assert {r.platform: r.plays for r in got} == {"": 60, "Laptop": 60, None: 60}
 
 
+def test_skip_prediction_scores_plays_without_a_start_reason(spark):
+    got = learn.skip_predictions(_skip_rows(spark)).collect()
+    assert len(got) == 360 and all(0 < r.skip_probability < 1 for r in got)
+
+
 def test_ranking_quality_equals_all_pairs(spark):
     # Made-up scores with many ties and a platform that is null.
     rnd = random.Random(3)
