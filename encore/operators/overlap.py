@@ -4,15 +4,16 @@ Co-occurrence counts pairs within each listener-day. A day's items are kept in
 lists of limited length, so a day with very many items is spread over tasks,
 and pairs are summed before they are shuffled.
 
-Listener similarity cannot pair up all listeners of a hit artist. Listeners with
-equal artist sets count as one set. A first look through one uncommon artist
-gives each set ``k`` neighbours and so a similarity that its final neighbours must
-reach. A set that reaches it shares so many artists that at least one of them is
-among the rarer ones, so only the lists of those artists are searched.
+Listener similarity compares all listeners, block by block: a task counts the
+shared artists of two blocks in one matrix and passes on only each listener's
+closest others. So what is shuffled and held stays small, however many pairs
+share a hit artist.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from encore.session import materialize
 #: Items of one basket that are kept in one list, on average.
 LIST_ITEMS = 1000
 
+#: Listeners in one block at most, and blocks at least. Two blocks' shared artists take 64 MB.
+BLOCK_LISTENERS, LEAST_BLOCKS = 4096, 8
+
 
 def top_together(incidence: DataFrame, item: str, basket: str, k: int = 10,
                  list_items: int = LIST_ITEMS) -> DataFrame:
@@ -45,64 +49,76 @@ def top_together(incidence: DataFrame, item: str, basket: str, k: int = 10,
             .select(F.col("item").alias(item), "rank", F.col("other").alias(f"other_{item}"), "together"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Jaccard similarity and shared artists of each pair (set_id, other_id)."""
-    others = sets.select(F.col("set_id").alias("other_id"), F.col("artists").alias("other_artists"))
-    return (pairs.join(sets, "set_id").join(others, "other_id")
-            .withColumn("shared", F.size(F.array_intersect("artists", "other_artists")).cast("long"))
-            .select("set_id", "other_id", "shared", (F.col("shared") / (
-                F.size("artists") + F.size("other_artists") - F.col("shared"))).alias("similarity")))
-
-
-def _sharing(searched: DataFrame, postings: DataFrame) -> DataFrame:
-    """Different sets (set_id, other_id) that share an artist of ``searched`` and can reach its bound by size."""
-    found = postings.select("artist", F.col("set_id").alias("other_id"), F.col("size").alias("other_size"))
-    reachable = F.least("size", "other_size") / F.greatest("size", "other_size")
-    return (searched.join(found, "artist")
-            .where((F.col("set_id") != F.col("other_id")) & (reachable >= F.col("bound") - 1e-6))
-            .select("set_id", "other_id").distinct())
+def _shared_artists(ones: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many artists each of ``ones`` shares with each of ``others``; no set names an artist twice."""
+    artists, places = np.unique(np.concatenate([*ones, *others]), return_inverse=True)
+    places = np.split(places, np.cumsum([len(x) for x in [*ones, *others]])[:-1])
+    rows, columns = (np.repeat(np.arange(len(x)), [len(y) for y in x]) for x in (ones, others))
+    own, theirs = np.concatenate(places[:len(ones)]), np.concatenate(places[len(ones):])
+    n_own, n_theirs = (np.bincount(x, minlength=len(artists)) for x in (own, theirs))
+    shared = np.zeros((len(ones), len(others)), np.float32)
+    # Artists of many listeners on both sides are multiplied, for the others the lists of their listeners are counted.
+    common = n_own * n_theirs * 30 > shared.size
+    for part in np.array_split(np.flatnonzero(common), common.sum() // 256 + 1):
+        left, right = (np.zeros((len(x), len(part)), np.float32) for x in (ones, others))
+        for matrix, at, which in ((left, rows, own), (right, columns, theirs)):
+            found = np.isin(which, part)
+            matrix[at[found], np.searchsorted(part, which[found])] = 1
+        shared += left @ right.T
+    lists = np.split(columns[np.argsort(theirs, kind="stable")], np.cumsum(n_theirs)[:-1])
+    for row, place in zip(shared, places):
+        found = [lists[x] for x in place[~common[place]]]
+        if found:
+            row += np.bincount(np.concatenate(found), minlength=len(others))
+    return shared
+
+
+def _closest(shared: np.ndarray, ones: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """(id, other_id, shared, similarity): the ``k`` most similar ``others`` of each of ``ones``; ties to the smaller id."""
+    found = []
+    sizes, theirs = (x["artists"].map(len).to_numpy() for x in (ones, others))
+    for size, row in zip(sizes, shared):
+        similarity = row / (size + theirs - row.astype(float))
+        least = np.partition(similarity, -k)[-k] if len(row) > k else 0.0
+        near = np.flatnonzero((similarity >= least) & (row > 0))
+        found.append(near[np.argsort(-similarity[near], kind="stable")][:k])
+    row, column = np.repeat(np.arange(len(ones)), [len(x) for x in found]), np.concatenate(found)
+    count = shared[row, column].astype(np.int64)
+    return pd.DataFrame({"id": ones["id"].to_numpy()[row], "other_id": others["id"].to_numpy()[column], "shared": count,
+                         "similarity": count / (sizes[row] + theirs[column] - count)})
 
 
 def listener_similarity(local: DataFrame, track_artists: DataFrame, k: int = 10) -> DataFrame:
     """Per listener, the k listeners with the most similar artist sets (Jaccard index)."""
     heard = materialize(local.select("username", "track_id").dropna().distinct().join(track_artists, "track_id")
                         .select("username", "artist_id").dropna().distinct())
-    # Artists numbered from the rarest on, so that a sorted set begins with its rarest ones.
-    artists = with_global_index(heard.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n")), "artist", "n", "artist_id")
-    listeners = (heard.join(artists, "artist_id").groupBy("username")
-                 .agg(F.sort_array(F.collect_list("artist")).alias("artists")))
-    listeners = materialize(listeners.withColumn("set_id", F.unhex(F.sha2(F.to_json("artists"), 256))))
-    sets = materialize(listeners.groupBy("set_id").agg(F.any_value("artists").alias("artists")))
-    postings = materialize(sets.select("set_id", F.size("artists").alias("size"),
-                                       F.posexplode("artists").alias("place", "artist")))
-
-    # One artist whose list holds more than k other sets gives a lower bound of the k-th best similarity.
-    common = postings.groupBy("artist").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2 * k)
-    uncommon = (postings.join(common, "artist").groupBy("set_id", "size").agg(F.min("artist").alias("artist"))
-                .withColumn("bound", F.lit(0.0)))
-    closest = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other_id")
-    bound = (_compared(_sharing(uncommon, postings), sets)
-             .withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
-             .groupBy("set_id").agg(F.min("similarity").alias("bound"), F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") == k).drop("n"))
-    # Similarity of at least the bound means sharing at least bound * size artists (less rounding).
-    searched = (postings.join(bound, "set_id", "left").fillna(0.0, "bound")
-                .where(F.col("place") <= F.col("size") - F.ceil(F.col("bound") * F.col("size") - 1e-6)))
-    alike = _compared(_sharing(searched, postings), sets)
-
-    # Of equal listeners the first k + 1 names are enough for any list of k others.
-    by_name = Window.partitionBy("set_id").orderBy("username")
-    names = (listeners.select("set_id", "username", F.size("artists").cast("long").alias("shared"))
-             .withColumn("place", F.row_number().over(by_name)).where(F.col("place") <= k + 1))
-    own = names.select("set_id", F.col("username").alias("other"), F.lit(1.0).alias("similarity"), "shared")
-    rest = (alike.join(names.select(F.col("set_id").alias("other_id"), F.col("username").alias("other")), "other_id")
-            .select("set_id", "other", "similarity", "shared"))
-    best = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other")
-    ranked = own.unionByName(rest).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-    others = (listeners.select("username", "set_id").join(ranked, "set_id")
-              .where(F.col("other") != F.col("username")))
-    rank = F.row_number().over(Window.partitionBy("username").orderBy("place"))
-    return (others.withColumn("rank", rank).where(F.col("rank") <= k)
+    artists = with_global_index(heard.select("artist_id").distinct(), "artist")
+    sets = (heard.join(artists, "artist_id").groupBy("username")
+            .agg(F.collect_list(F.col("artist").cast("int")).alias("artists")))
+    # Numbered by name, so that ties go to the smaller number.
+    listeners = materialize(with_global_index(sets, "id", "username"))
+    blocks = max(LEAST_BLOCKS, -(-listeners.count() // BLOCK_LISTENERS))
+    block, other = F.pmod("id", F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = (listeners.select("id", "artists", block.alias("block"), other)
+             .select("id", "artists", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .repartition(blocks * (blocks + 1) // 2, "low", "high"))
+
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        pair = pair.sort_values("id")
+        low, high = (pair[pair["block"] == pair[side]] for side in ("low", "high"))
+        if low.empty or high.empty:
+            return pd.DataFrame({"id": [], "other_id": [], "shared": [], "similarity": []})
+        shared = _shared_artists(list(low["artists"]), list(high["artists"]))
+        if pair["low"].iloc[0] == pair["high"].iloc[0]:
+            np.fill_diagonal(shared, 0)
+            return _closest(shared, low, high, k)
+        return pd.concat([_closest(shared, low, high, k), _closest(shared.T, high, low, k)])
+
+    near = dealt.groupBy("low", "high").applyInPandas(compare, "id long, other_id long, shared long, similarity double")
+    best = Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id")
+    ranked = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    names = listeners.select("id", "username")
+    return (ranked.join(names, "id").join(names.select(F.col("id").alias("other_id"), F.col("username").alias("other")), "other_id")
             .select("username", "rank", "other", "similarity", "shared"))
 
 

@@ -7,6 +7,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from encore.operators import overlap
 from encore.operators.overlap import listener_similarity, top_together
 
 
@@ -42,3 +43,16 @@ def test_listener_similarity_matches_brute_force(spark):
             others = sorted((-Fraction(len(own & s), len(own | s)), o) for o, s in sets.items() if o != u and own & s)
             want |= {(u, rank, o, float(-f), len(own & sets[o])) for rank, (f, o) in enumerate(others[:k], 1)}
         assert {tuple(r) for r in listener_similarity(plays, credits, k).collect()} == want
+
+
+def test_similar_listeners_are_found_across_many_blocks(spark, monkeypatch):
+    """Made-up listeners with one hit artist in common, in blocks of three: only the closest few of each block travel on."""
+    monkeypatch.setattr(overlap, "BLOCK_LISTENERS", 3)
+    rng = np.random.default_rng(5)
+    sets = {f"u{u:02d}": {int(a) for a in rng.integers(2, 30, 6)} | {1} for u in range(40)}
+    plays = spark.createDataFrame([(u, f"track{a}") for u, s in sets.items() for a in s], "username string, track_id string")
+    credits = spark.createDataFrame([(f"track{a}", f"a{a}") for a in range(30)], "track_id string, artist_id string")
+    got = listener_similarity(plays, credits, 4).collect()
+    for u, own in sets.items():
+        others = sorted((-Fraction(len(own & s), len(own | s)), o) for o, s in sets.items() if o != u)
+        assert [r.other for r in sorted(got, key=lambda r: r["rank"]) if r.username == u] == [o for _, o in others[:4]]
