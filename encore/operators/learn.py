@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -50,13 +51,41 @@ def _assign(points: DataFrame, centers: list[list[float]], cols: list[str]) -> D
         "*", F.col("_best.k").alias("cluster"), F.sqrt(F.col("_best.d")).alias("distance")).drop("_best")
 
 
+def _advance(points: DataFrame, centers: list[list[float]], cols: list[str], most: int = 100_000) -> list[list[float]]:
+    """``centers`` after as many k-means rounds as the points nearest to a border between clusters can decide.
+
+    A point changes its cluster only when the centres have moved by half of what its second nearest centre is
+    farther away than its nearest. Up to about ``most`` points with the smallest such margins are read; all
+    others count as sums until a centre has moved that far.
+    """
+    squares = F.sort_array(F.array(*[_sq_dist(c, cols) for c in centers]))
+    placed = _assign(points, centers, cols).withColumn("margin", F.sqrt(squares[1]) - F.sqrt(squares[0]))
+    count = points.count()
+    reach = placed.approxQuantile("margin", [most / count], 0.001)[0] if count > most else float("inf")
+    border = F.col("margin") < reach
+    counts, sums = np.zeros(len(centers)), np.zeros((len(centers), len(cols)))
+    for r in placed.where(~border).groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in cols]).collect():
+        counts[r["cluster"]], sums[r["cluster"]] = r["n"], [r[c] for c in cols]
+    near = placed.where(border).select(*cols).toPandas().to_numpy(float)
+    start = now = np.array(centers)
+    while 2 * np.sqrt(((now - start) ** 2).sum(axis=1)).max() < reach:
+        own = ((now ** 2).sum(axis=1) - 2 * near @ now.T).argmin(axis=1)
+        n = counts + np.bincount(own, minlength=len(now))
+        total = sums + np.stack([np.bincount(own, weights=x, minlength=len(now)) for x in near.T], axis=1)
+        before, now = now, np.where(n[:, None] > 0, total / np.maximum(n, 1)[:, None], now)
+        if np.abs(now - before).max() < 1e-12:
+            break
+    return now.tolist()
+
+
 def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster tracks by their seven 0-1 sound measures into k groups.
 
     k-means|| with Spark ML's own Lloyd iterations (run to a standstill) gives
     the centres; DataFrame rounds then confirm, or finish, the fixed point:
     the centres are the means of their points and every point sits in a
-    nearest cluster. A cluster that empties is
+    nearest cluster. Between them, the points near a border between clusters
+    decide many rounds at once. A cluster that empties is
     restarted at the point farthest from its centre. Centres are k x 7
     numbers, so they travel to the executors inside the plan.
     """
@@ -83,6 +112,8 @@ def sound_clusters(audio_features: DataFrame, k: int = 8, seed: int = 7) -> Data
         centers = new
         if shift < 1e-12 and len(got) == k:
             break
+        if k > 1 and len(got) == k:
+            centers = _advance(points, centers, SOUND)
     return _assign(points, centers, SOUND).select("track_id", F.col("cluster").cast("int"), "distance")
 
 

@@ -35,6 +35,24 @@ def test_clusters_are_a_lloyd_fixed_point(spark, data_dir, scale):
     assert np.allclose(own, [r.distance for r in pts], atol=1e-9)
 
 
+@pytest.mark.parametrize("most", [1000, 100_000])
+def test_points_near_borders_decide_many_cluster_rounds(spark, most):
+    # Made-up points without clear clusters, which take many rounds to settle.
+    x = np.random.default_rng(3).normal(size=(6000, 2))
+    points = learn.training_set(spark.createDataFrame(x.tolist(), "x double, y double"))
+    plain = centers = x[:4]
+    shifts = []
+    while not shifts or shifts[-1] > 1e-12:
+        own = ((x[:, None] - plain) ** 2).sum(axis=2).argmin(axis=1)
+        plain, before = np.array([x[own == i].mean(axis=0) for i in range(4)]), plain
+        shifts.append(np.abs(plain - before).max())
+    calls = 0
+    while calls == 0 or np.abs(centers - before).max() > 1e-12:
+        centers, before, calls = np.array(learn._advance(points, centers.tolist(), ["x", "y"], most)), centers, calls + 1
+    assert np.allclose(centers, plain, atol=1e-9)
+    assert calls < len(shifts) / 2
+
+
 def test_skip_model_learns_a_made_up_signal(spark):
     # Made-up plays: the skip chance rises with track energy and on shuffle.
     rnd = random.Random(3)
