@@ -80,7 +80,11 @@ def random_walk_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.8
     delta the remaining error is at most delta * d^b / (1 - d^b). Iteration
     stops when that bound is below ``rel_error`` times the smallest possible
     score (1 - d)/N, which bounds every score's relative error.
+
+    The joins of the rounds are sort-merge joins: a broadcast would bring all
+    scores to the driver in every round.
     """
+    edges = _cut(edges)
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     v = _cut(vertices.select(F.col("artist_id").alias("v")).join(
         deg.withColumnRenamed("src", "v"), "v", "left")
@@ -98,13 +102,13 @@ def random_walk_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.8
     while True:
         cur = scores
         for _ in range(block):
-            contrib = (edges.join(cur, edges["src"] == cur["v"])
+            contrib = (edges.join(cur.hint("merge"), edges["src"] == cur["v"])
                        .groupBy(edges["dst"].alias("v"))
                        .agg(F.sum(F.col("score") / F.col("deg")).alias("c")))
-            cur = linked.join(contrib, "v", "left").select(
+            cur = linked.join(contrib.hint("merge"), "v", "left").select(
                 "v", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"))
         cur = _cut(cur)
-        delta = (cur.alias("n").join(scores.alias("o"), "v")
+        delta = (cur.alias("n").join(scores.alias("o").hint("merge"), "v")
                  .agg(F.sum(F.abs(F.col("n.score") - F.col("o.score")))).first()[0]) or 0.0
         scores = cur
         if delta <= tol:

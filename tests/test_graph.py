@@ -106,3 +106,20 @@ def test_genre_reaches_an_artist_ten_links_away(spark):
     e = spark.createDataFrame(pairs + [(b, a, w) for a, b, w in pairs], "src string, dst string, weight double")
     genres = spark.createDataFrame([("a00", "rock")], "artist_id string, genre string")
     assert {r.artist_id for r in graph.propagate_genres(genres, e).collect()} == set(names[1:])
+
+
+def test_rank_rounds_broadcast_no_scores(spark, monkeypatch):
+    plans, cut = [], graph._cut
+
+    def recorded(df):
+        if "score" in df.columns:
+            df.collect()  # joins are settled while the plan runs
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(graph, "_cut", recorded)
+    pairs = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")]
+    ranks = graph.random_walk_rank(spark.createDataFrame([(x,) for x in "abcd"], "artist_id string"),
+                                   spark.createDataFrame(pairs, "src string, dst string"))
+    assert abs(sum(r.score for r in ranks.collect()) - 1) < 1e-6
+    assert len(plans) > 1 and not any("BroadcastHashJoin" in p for p in plans)
