@@ -1,25 +1,36 @@
 """A playlist for each listener: unplayed catalogue tracks that sound most like what they listen to.
 
 Tracks lie in a space of standardised audio measures, which is cut into cells.
-The cells' borders and numbers of tracks say within what distance of a listener
-enough unplayed tracks must lie, so each listener meets only the cells that reach
-into that distance. The result is exact.
+A listener first meets the tracks of a few promising cells. The distance of the
+last one that they would get there bounds what others can offer, so only cells that
+reach into that distance are met after that. The result is exact.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import nan_to_null
+from encore.operators.indexing import with_global_index
 from encore.session import materialize
 
+# The functions on cells run in Python workers, which may not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEASURES = ["danceability", "energy", "valence", "tempo"]
 
-#: Tracks in a cell, on average, and cells along each measure at most. The table of cells, of up to 65,536 rows, is broadcast.
-CELL_TRACKS, MOST_CUTS = 100, 16
+#: Tracks in a cell, on average; more in a catalogue of over 160,000, as each listener is compared with every cell.
+CELL_TRACKS = 100
+#: Tracks that decide where cells end, and the most tracks and listeners that meet in one group.
+SAMPLE, GROUP_TRACKS, GROUP_LISTENERS = 50_000, 5_000, 20_000
 
 
 def standardised(features: DataFrame, measures: list[str]) -> tuple[DataFrame, list[str]]:
@@ -30,49 +41,142 @@ def standardised(features: DataFrame, measures: list[str]) -> tuple[DataFrame, l
     return known.select("track_id", *[((F.col(m) - stats[f"avg_{m}"]) / stats[f"dev_{m}"]).alias(m) for m in kept]), kept
 
 
+class Distance:
+    """How far tracks are from a listener."""
+
+    @staticmethod
+    def of(at: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return np.sqrt(((points - at) ** 2).sum(axis=1))
+
+    @staticmethod
+    def bounds(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest distance that a track between ``low`` and ``high`` can have."""
+        return (np.sqrt((np.maximum(0, np.maximum(low - at, at - high)) ** 2).sum(axis=1)),
+                np.sqrt((np.maximum(at - low, high - at) ** 2).sum(axis=1)))
+
+
+class Product(Distance):
+    """The negative inner product: the tracks with the greatest product are the nearest."""
+
+    @staticmethod
+    def of(at: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return -(points * at).sum(axis=1)
+
+    @staticmethod
+    def bounds(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return -np.maximum(low * at, high * at).sum(axis=1), -np.minimum(low * at, high * at).sum(axis=1)
+
+
+def cell_finder(sample: np.ndarray, cells: int, tracks: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from places and track numbers to cells, whose borders part ``sample`` where it spreads most.
+
+    Tracks at one place cannot be parted by borders, so a cell that would hold too many of all ``tracks`` is dealt out by number.
+    """
+    axis, border, child, pieces, queue = [0], [0.0], [0], [1], []
+
+    def add(node: int, points: np.ndarray) -> None:
+        pieces[node] = 1 + int(len(points) * tracks / max(1, len(sample)) / GROUP_TRACKS)
+        if (spread := len(points) * points.var(axis=0).sum() if len(points) > 1 else 0) > 0:
+            heappush(queue, (-spread, node, points))
+
+    add(0, sample)
+    while queue and len(axis) < 2 * cells - 1:
+        _, node, points = heappop(queue)
+        axis[node] = int(points.var(axis=0).argmax())
+        border[node], child[node] = points[:, axis[node]].mean(), len(axis)
+        for side in (points[:, axis[node]] <= border[node], points[:, axis[node]] > border[node]):
+            for values in (axis, border, child, pieces):
+                values.append(0)
+            add(len(axis) - 1, points[side])
+    axes, borders, children, parts = map(np.array, (axis, border, child, pieces))
+
+    def find(points: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(points), int)
+        while len(inner := np.flatnonzero(children[node])):
+            at = node[inner]
+            node[inner] = children[at] + (points[inner, axes[at]] > borders[at])
+        return node + len(axes) * (numbers % parts[node])
+    return find
+
+
 def _in_cells(tracks: DataFrame, measures: list[str]) -> DataFrame:
-    """``tracks`` with the number of their cell; borders are quantiles of each measure."""
-    cuts = int(min(MOST_CUTS, max(1, (tracks.count() / CELL_TRACKS) ** (1 / max(1, len(measures))))))
-    cell: Column = F.lit(0)
-    if cuts > 1:
-        borders = tracks.approxQuantile(measures, [k / cuts for k in range(1, cuts)], 0.01)
-        for m, values in zip(measures, borders):
-            cell = cell * cuts + sum((F.col(m) > v).cast("int") for v in values)
-    return tracks.withColumn("cell", cell)
+    """(i, track_id, measures, place, cell) of the tracks, numbered in the order of their ids."""
+    place = F.array(*measures).cast("array<double>")
+    tracks = materialize(with_global_index(tracks, "i", "track_id").withColumn("i", F.col("i").cast("int")).withColumn("place", place))
+    count = tracks.count()
+    some = tracks if count <= SAMPLE else tracks.sample(SAMPLE / count, seed=1)
+    sample = some.select(*measures).toPandas().to_numpy(float)
+    find = cell_finder(sample, int(max(1, min(count / CELL_TRACKS, 4 * count ** 0.5))), count)
+
+    @F.pandas_udf("int")
+    def cell(place: pd.Series, i: pd.Series) -> pd.Series:
+        return pd.Series(find(np.stack(place), i.to_numpy())) if len(i) else i
+
+    return materialize(tracks.withColumn("cell", cell("place", "i")))
 
 
-def nearest_unplayed(tracks: DataFrame, measures: list[str], profiles: DataFrame, played: DataFrame, k: int) -> DataFrame:
+def nearest_unplayed(tracks: DataFrame, measures: list[str], profiles: DataFrame, played: DataFrame, k: int,
+                     nearness: type[Distance] = Distance) -> DataFrame:
     """The ``k`` tracks nearest each profile (username, measures) that are not among the ``played`` (username, track_id)."""
-    tracks = materialize(_in_cells(tracks, measures))
-    cells = tracks.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *[F.min(m).alias(f"low_{m}") for m in measures],
-                                       *[F.max(m).alias(f"high_{m}") for m in measures]).toPandas()
+    tasks = 4 * tracks.sparkSession.sparkContext.defaultParallelism
+    tracks = _in_cells(tracks, measures)
+    cells = (tracks.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *[F.min(m).alias(f"low_{m}") for m in measures],
+                                        *[F.max(m).alias(f"high_{m}") for m in measures]).toPandas().sort_values("cell"))
     low, high = (cells[[f"{side}_{m}" for m in measures]].to_numpy(float) for side in ("low", "high"))
     numbers, sizes = cells["cell"].to_numpy(), cells["n"].to_numpy()
 
-    @F.pandas_udf("struct<cells: array<int>, reach: double>")
-    def search(needed: pd.Series, *place: pd.Series) -> pd.DataFrame:
-        found, reaches = [], []
-        for want, *at in zip(needed, *place):
-            at = np.array(at)
-            nearest = np.sqrt((np.maximum(0, np.maximum(low - at, at - high)) ** 2).sum(axis=1))
-            farthest = np.sqrt((np.maximum(at - low, high - at) ** 2).sum(axis=1))
-            order = np.argsort(farthest)
-            enough = np.searchsorted(np.cumsum(sizes[order]), want)
-            reach = farthest[order[enough]] * (1 + 1e-9) + 1e-9 if enough < len(order) else np.inf
-            found.append(numbers[nearest <= reach])
-            reaches.append(reach)
-        return pd.DataFrame({"cells": found, "reach": reaches})
-
-    own = played.join(tracks.select("track_id"), "track_id", "left_semi").groupBy("username").agg(F.count(F.lit(1)).alias("own"))
-    listeners = profiles.join(own, "username", "left").withColumn("search", search(F.coalesce("own", F.lit(0)) + k, *measures))
-    listeners = listeners.select("username", *[F.col(m).alias(f"own_{m}") for m in measures], "search.reach", F.explode("search.cells").alias("cell"))
-    distance = F.sqrt(sum((F.pow(F.col(m) - F.col(f"own_{m}"), F.lit(2)) for m in measures), F.lit(0.0)))
-    near = (listeners.join(tracks, "cell").select("username", "track_id", distance.alias("distance"), "reach")
-            .where(F.col("distance") <= F.col("reach")).drop("reach"))
-    ranked = Window.partitionBy("username").orderBy("distance", "track_id")
-    return (near.join(played, ["username", "track_id"], "left_anti")
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("username", "rank", "track_id", "distance"))
+    own = (played.join(tracks.select("track_id", "i", "cell"), "track_id").groupBy("username")
+           .agg(F.sort_array(F.collect_set(F.struct("cell", "i"))).alias("own")))
+    listeners = materialize(profiles.select("username", F.array(*measures).cast("array<double>").alias("at")).join(own, "username", "left")
+                            .select("username", "at", F.coalesce("own.cell", F.array()).cast("array<int>").alias("own_cells"),
+                                    F.coalesce("own.i", F.array()).cast("array<int>").alias("own")).repartition(tasks))
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The cells that each listener has to meet: all that reach into ``reach`` or, without it, enough promising ones."""
+        for batch in batches:
+            rows = []
+            for name, at, own_cells, own, reach in batch.itertuples(index=False):
+                least, most = nearness.bounds(at, low, high)
+                free = sizes - np.bincount(np.searchsorted(numbers, own_cells), minlength=len(sizes))
+                chosen = np.flatnonzero((free > 0) & (least <= (np.inf if np.isnan(reach) else reach)))
+                if np.isnan(reach):
+                    chosen = chosen[np.argsort((least + most)[chosen])]
+                    chosen = chosen[:np.searchsorted(np.cumsum(free[chosen]), k) + 1]
+                starts, ends = (np.searchsorted(own_cells, numbers[chosen], side) for side in ("left", "right"))
+                rows += [(name, at, reach, c, own[a:b]) for c, a, b in zip(numbers[chosen], starts, ends)]
+            yield pd.DataFrame(rows, columns=["username", "at", "reach", "cell", "own"])
+
+    def meet(visits: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
+        """The nearest unplayed tracks of one cell for each listener who meets it."""
+        there = there.sort_values("i")
+        rows, ids, points = [], there["i"].to_numpy(), np.stack(there["place"]) if len(there) else None
+        for name, at, reach, own in visits[["username", "at", "reach", "own"]].itertuples(index=False):
+            far = nearness.of(at, points)
+            far[np.searchsorted(ids, own)] = np.nan
+            near = np.flatnonzero(far <= (np.inf if np.isnan(reach) else reach))
+            near = near[np.argsort(far[near], kind="stable")[:k]]
+            if len(near):
+                rows.append((name, far[near], ids[near]))
+        return pd.DataFrame(rows, columns=["username", "distance", "i"])
+
+    def nearest(searching: DataFrame) -> DataFrame:
+        """(username, found): the k nearest tracks (distance, i) in the cells that are met."""
+        visits = materialize(searching.mapInPandas(choose, "username string, at array<double>, reach double, cell int, own array<int>"))
+        parts = materialize(visits.groupBy("cell").agg((F.count(F.lit(1)) / GROUP_LISTENERS).cast("int").alias("last")))
+        dealt = (visits.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.hash("username"), F.col("last") + 1)).drop("last"))
+        every_part = parts.select("cell", F.explode(F.sequence(F.lit(0), "last")).alias("part"))
+        there = tracks.select("cell", "i", "place").join(F.broadcast(every_part), "cell")
+        groups = [df.repartition(tasks, "cell", "part").groupBy("cell", "part") for df in (dealt, there)]
+        found = groups[0].cogroup(groups[1]).applyInPandas(meet, "username string, distance array<double>, i array<int>")
+        every = F.flatten(F.collect_list(F.arrays_zip("distance", "i")))
+        return found.groupBy("username").agg(F.slice(F.sort_array(every), 1, k).alias("found"))
+
+    first = nearest(listeners.withColumn("reach", F.lit(float("nan"))))
+    last = F.get("found", F.lit(k - 1))["distance"]
+    reaches = first.select("username", (last + F.abs(last) * 1e-9 + 1e-9).alias("reach"))
+    second = nearest(listeners.join(reaches, "username", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf")))))
+    return (second.select("username", F.posexplode("found").alias("rank", "track")).join(tracks.select("i", "track_id"), F.col("track.i") == F.col("i"))
+            .select("username", (F.col("rank") + 1).alias("rank"), "track_id", "track.distance"))
 
 
 def listener_feature_playlists(listened: DataFrame, features: DataFrame, k: int = 50) -> DataFrame:

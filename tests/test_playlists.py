@@ -35,3 +35,31 @@ def test_constant_and_missing_measures(spark):
     got, kept = playlists.standardised(spark.createDataFrame(rows, "track_id string, x double, y double"), ["x", "y"])
     assert kept == ["x"] and {r.track_id: r.x for r in got.collect()} == {"a": -1.0, "b": 1.0}
     assert playlists.standardised(got.where(F.lit(False)), ["x"])[1] == []
+
+
+@pytest.mark.parametrize("nearness", [playlists.Distance, playlists.Product])
+def test_listeners_meet_few_tracks_and_lose_none(spark, monkeypatch, nearness):
+    # Made-up tracks on a plane, a fifth of them at one place. The listeners have played many tracks, none of them near.
+    monkeypatch.setattr(playlists, "CELL_TRACKS", 10)
+    monkeypatch.setattr(playlists, "GROUP_TRACKS", 50)
+    monkeypatch.setattr(playlists, "GROUP_LISTENERS", 7)
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counted(nearness):
+        @staticmethod
+        def of(at, points):
+            compared.add(len(points))
+            return nearness.of(at, points)
+
+    points = np.random.default_rng(5).normal(size=(4000, 2))
+    points[:800] = 0.1
+    places = np.random.default_rng(6).normal(size=(30, 2)) * 0.2 + [1, 1]
+    tracks = spark.createDataFrame([(f"t{i:04d}", *map(float, p)) for i, p in enumerate(points)], "track_id string, x double, y double")
+    far = np.flatnonzero(points.sum(axis=1) < -1)
+    played = spark.createDataFrame([(f"u{u}", f"t{i:04d}") for u in range(30) for i in far], "username string, track_id string")
+    profiles = spark.createDataFrame([(f"u{u}", *map(float, p)) for u, p in enumerate(places)], "username string, x double, y double")
+    got = playlists.nearest_unplayed(tracks, ["x", "y"], profiles, played, 5, Counted).collect()
+    for u, at in enumerate(places):
+        order = [i for i in np.argsort(nearness.of(at, points), kind="stable").tolist() if i not in set(far.tolist())][:5]
+        assert [r.track_id for r in sorted(got, key=lambda r: r.rank) if r.username == f"u{u}"] == [f"t{i:04d}" for i in order]
+    assert 0 < compared.value < 0.2 * 30 * 4000
