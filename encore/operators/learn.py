@@ -7,8 +7,6 @@ never by gathering the id vocabulary on the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import nan_to_null, simplify_platform
 from encore.operators.indexing import with_global_index
+from encore.operators.playlists import Product, nearest_unplayed
 from encore.session import materialize
 
 SOUND = ["acousticness", "danceability", "energy", "instrumentalness", "liveness", "speechiness",
@@ -246,8 +245,8 @@ def recommend_tracks(listener_tracks: DataFrame, candidates: DataFrame, k: int =
     listener who played them all, for ``sound_weight``. So tracks that nobody has played have a place near
     those that sound like them.
 
-    Played tracks are removed after scoring. Listeners are scored together with those who played about as many
-    tracks, so only heavy listeners need long lists. Every list holds k tracks if that many are unplayed.
+    Each listener is scored against the tracks of only those parts of the model's space that can hold one of
+    their best k. Every list holds k tracks if that many are unplayed.
     Without any play of a candidate there are no lists.
     """
     candidates = training_set(candidates)
@@ -255,23 +254,19 @@ def recommend_tracks(listener_tracks: DataFrame, candidates: DataFrame, k: int =
     items = training_set(dense_ids(candidates, "track_id", "i"))
     heard = F.log1p(F.greatest("ms_played", F.lit(0)) / 60000.0) + 0.01  # a play of no length still counts a little
     ratings = training_set(listener_tracks.join(users, "username").join(items, "track_id").select("u", "i", heard.alias("r")))
-    # 2 ** size is at least the number of tracks that the listener played.
-    sizes = training_set(ratings.groupBy("u").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("size")))
-    found = [r["size"] for r in sizes.select("size").distinct().collect()]  # at most 31 sizes
-    if not found:
+    if ratings.isEmpty():
         return listener_tracks.sparkSession.createDataFrame([], "username string, rank int, track_id string, score float")
     # Groups are numbered below zero, apart from the listeners.
     sound = (sound_groups(candidates).join(items, "track_id")
              .select((-1 - F.col("group")).alias("u"), "i", F.lit(sound_weight).alias("r")))
     model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank, maxIter=10, regParam=0.3,
                 alpha=1.0, seed=seed, coldStartStrategy="drop").fit(ratings.unionByName(sound))
-    lists = [model.recommendForUserSubset(sizes.where(F.col("size") == size), k + 2 ** size) for size in found]
-    recs = (reduce(DataFrame.unionByName, lists).select("u", F.explode("recommendations").alias("rec"))
-            .select("u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score")))
-    fresh = recs.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
-    w = Window.partitionBy("u").orderBy(F.desc("score"), "i")
-    top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.join(users, "u").join(items, "i").select("username", "rank", "track_id", "score")
+    factors = [f"factor_{n}" for n in range(rank)]
+    places = [F.col("features")[n].alias(f) for n, f in enumerate(factors)]
+    tracks = model.itemFactors.join(items, F.col("id") == F.col("i")).select("track_id", *places)
+    listeners = model.userFactors.join(users, F.col("id") == F.col("u")).select("username", *places)
+    top = nearest_unplayed(tracks, factors, listeners, listener_tracks.select("username", "track_id"), k, Product)
+    return top.select("username", "rank", "track_id", (-F.col("distance")).cast("float").alias("score"))
 
 
 def recommendation_quality(earlier: DataFrame, later: DataFrame, candidates: DataFrame, k: int = 50) -> DataFrame:

@@ -194,3 +194,23 @@ def test_ranking_quality_equals_all_pairs(spark):
         pairs = [(a > b) + (a == b) / 2 for a in up for b in down]
         assert r.auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
     assert len(got) == 3
+
+
+def test_recommendations_score_few_tracks_for_each_listener(spark, monkeypatch):
+    # Made-up listeners with a few popular tracks in common; most tracks were never played.
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counted(learn.Product):
+        @staticmethod
+        def of(at, points):
+            scored.add(len(points))
+            return -(points * at).sum(axis=1)
+
+    monkeypatch.setattr(learn, "Product", Counted)
+    rnd = random.Random(2)
+    tracks = [(f"t{i:04d}", *[rnd.random() for _ in learn.MEASURES]) for i in range(6000)]
+    candidates = spark.createDataFrame(tracks, "track_id string, " + ", ".join(f"{m} double" for m in learn.MEASURES))
+    plays = {(f"u{u}", f"t{int(300 * rnd.random() ** 2):04d}"): rnd.randrange(300_000) for u in range(50) for _ in range(40)}
+    listened = spark.createDataFrame([(*key, ms) for key, ms in plays.items()], "username string, track_id string, ms_played long")
+    assert learn.recommend_tracks(listened, candidates, k=5).count() == 50 * 5
+    assert 0 < scored.value < 0.5 * 50 * 6000
