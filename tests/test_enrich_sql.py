@@ -48,6 +48,27 @@ def test_fetch_covers_every_key_once_with_retries(spark, tmp_path):
         assert lookups.resume_keys(keys, got).count() == 0
 
 
+def test_refused_requests_do_not_hold_up_the_others(spark, tmp_path):
+    """The made-up service refuses every fifth request once; a long plan is sent in few jobs."""
+    marks = str(tmp_path)
+
+    def fetch(endpoint, ids):
+        mark = f"{marks}/{ids[0]}"
+        if int(ids[0][2:]) % 250 == 0 and not os.path.exists(mark):
+            open(mark, "w").close()
+            return 429, "{}"
+        return 200, json.dumps({"tracks": [{"id": i} for i in ids]})
+
+    got = fetch_responses(_plan(spark, 6000), fetch, str(tmp_path / "responses"), "run", parallelism=1, backoff=0.5, wave_requests=1)
+    rows = got.select("requested_ids", "status", "fetched_at").collect()
+    assert len({r.requested_ids for r in rows if r.status == 200}) == 120 and sum(r.status == 429 for r in rows) == 24
+    assert len([f for f in os.listdir(tmp_path / "responses") if f.startswith("part-")]) <= 51
+
+    plan = _plan(spark, 2000).withColumn("ids", F.transform("ids", lambda i: F.concat(F.lit("i"), F.lit("d1"), F.substring(i, 3, 4))))
+    times = sorted(r.fetched_at for r in fetch_responses(plan, fetch, str(tmp_path / "more"), "more", parallelism=1, backoff=0.5).collect())
+    assert (times[-1] - times[0]).total_seconds() < 2.5
+
+
 class Stopped(BaseException):
     """Ends a task as a stopped run would; the fetcher does not catch it."""
 
