@@ -56,15 +56,16 @@ class Distance:
 
 
 class Product(Distance):
-    """The negative inner product: the tracks with the greatest product are the nearest."""
+    """The negative inner product, in single precision like a model's scores: the greatest product is the nearest."""
 
     @staticmethod
     def of(at: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return -(points * at).sum(axis=1)
+        return -(points.astype("f4") * at.astype("f4")).cumsum(axis=1)[:, -1].astype(float)
 
     @staticmethod
     def bounds(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return -np.maximum(low * at, high * at).sum(axis=1), -np.minimum(low * at, high * at).sum(axis=1)
+        rounding = 1e-6 * np.maximum(np.abs(low * at), np.abs(high * at)).sum(axis=1)
+        return -np.maximum(low * at, high * at).sum(axis=1) - rounding, -np.minimum(low * at, high * at).sum(axis=1) + rounding
 
 
 def cell_finder(sample: np.ndarray, cells: int, tracks: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
