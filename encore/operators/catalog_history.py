@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from encore.operators.catalog import current_records
 from encore.operators.recovery import name_key
 
+#: Plays that one task groups by listener and track, so that its memory does not grow with the history.
+TASK_PLAYS = 500_000
+
 
 def popularity_when_heard(music: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per listener and track: its popularity at their first play, on average over their plays, and now.
@@ -20,9 +23,10 @@ def popularity_when_heard(music: DataFrame, lookups: DataFrame) -> DataFrame:
                .groupBy("track_id").agg(F.array_sort(F.collect_list(F.struct("at", "popularity"))).alias("lookups")))
     heard = music.select("username", "track_id", F.to_timestamp("ts").alias("heard")).join(history, "track_id")
     before = F.filter("lookups", lambda x: x["at"] <= F.col("heard"))
+    tasks = music.sparkSession.sparkContext.defaultParallelism + music.count() // TASK_PLAYS
     return (heard.select("username", "track_id", "heard", F.try_element_at(before, F.lit(-1))["popularity"].alias("popularity"),
                          F.element_at("lookups", -1)["popularity"].alias("latest"))
-            .groupBy("username", "track_id")
+            .repartition(tasks, "username", "track_id").groupBy("username", "track_id")
             .agg(F.count(F.lit(1)).alias("plays"), F.min_by("popularity", "heard").alias("first_popularity"),
                  F.avg("popularity").alias("mean_popularity"), F.max("latest").alias("latest_popularity")))
 
