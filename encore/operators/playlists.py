@@ -3,7 +3,8 @@
 Tracks lie in a space of standardised audio measures, which is cut into cells.
 A listener first meets the tracks of a few promising cells. The distance of the
 last one that they would get there bounds what others can offer, so only cells that
-reach into that distance are met after that. The result is exact.
+reach into that distance are met after that. Cells are then met by areas of many cells,
+so that a listener is sent to a few areas, not to every cell. The result is exact.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ MEASURES = ["danceability", "energy", "valence", "tempo"]
 
 #: Tracks in a cell, on average; more in a catalogue of over 160,000, as each listener is compared with every cell.
 CELL_TRACKS = 100
-#: Tracks that decide where cells end, and the most tracks and listeners that meet in one group.
-SAMPLE, GROUP_TRACKS, GROUP_LISTENERS = 50_000, 5_000, 20_000
+#: Tracks that decide where cells end, the most tracks of a cell, and the listeners that meet in one group.
+SAMPLE, GROUP_TRACKS, GROUP_LISTENERS = 50_000, 5_000, 10_000
+#: Tracks of an area, on average.
+AREA_TRACKS = 100_000
+#: Listeners that are compared with a cell at once, and pairs that are held before only the nearest are kept.
+ROWS, PAIRS = 1_000, 5_000_000
 
 
 def standardised(features: DataFrame, measures: list[str]) -> tuple[DataFrame, list[str]]:
@@ -42,15 +47,21 @@ def standardised(features: DataFrame, measures: list[str]) -> tuple[DataFrame, l
 
 
 class Distance:
-    """How far tracks are from a listener."""
+    """How far tracks are from a listener, or from each of many listeners."""
 
     @staticmethod
     def of(at: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return np.sqrt(((points - at) ** 2).sum(axis=1))
+        total = np.zeros((*at.shape[:-1], len(points)))
+        for n, p in enumerate(points.T):
+            total += (p - at[..., n, None]) ** 2
+        return np.sqrt(total)
 
     @staticmethod
     def bounds(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest distance that a track between ``low`` and ``high`` can have."""
+        """The least and greatest distance that a track between ``low`` and ``high`` can have.
+
+        Either one listener meets many cells, or many listeners meet one.
+        """
         return (np.sqrt((np.maximum(0, np.maximum(low - at, at - high)) ** 2).sum(axis=1)),
                 np.sqrt((np.maximum(at - low, high - at) ** 2).sum(axis=1)))
 
@@ -60,7 +71,10 @@ class Product(Distance):
 
     @staticmethod
     def of(at: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return -(points.astype("f4") * at.astype("f4")).cumsum(axis=1)[:, -1].astype(float)
+        at, total = at.astype("f4"), np.zeros((*at.shape[:-1], len(points)), "f4")
+        for n, p in enumerate(points.astype("f4").T):
+            total += p * at[..., n, None]
+        return -total.astype(float)
 
     @staticmethod
     def bounds(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +130,42 @@ def _in_cells(tracks: DataFrame, measures: list[str]) -> DataFrame:
     return materialize(tracks.withColumn("cell", cell("place", "i")))
 
 
+def _meet(visits: pd.DataFrame, there: pd.DataFrame, k: int, nearness: type[Distance]) -> pd.DataFrame:
+    """The nearest unplayed tracks of one area for each listener who meets it."""
+    there, rows = there.sort_values("cell"), []
+    ids, points = there["i"].to_numpy("i8"), np.stack(there["place"]) if len(there) else np.empty((0, 0))
+    cells = np.split(np.arange(len(there)), np.flatnonzero(np.diff(there["cell"])) + 1) if len(there) else []
+    for start in range(0, len(visits), ROWS):
+        some = visits.iloc[start:start + ROWS]
+        at, reach = np.stack(some["at"]), some["reach"].fillna(np.inf).to_numpy()
+        own = np.concatenate([(row << 32) + np.asarray(o, "i8") for row, o in enumerate(some["own"])])
+        pairs, held = [], 0
+
+        def kept() -> tuple[np.ndarray, ...]:
+            """Listener, distance and track of the nearest k unplayed ones so far."""
+            who, far, i = map(np.concatenate, zip(*pairs))
+            who, far, i = (x[~np.isin((who << 32) + i, own)] for x in (who, far, i))
+            order = np.lexsort((i, far, who))
+            order = order[np.arange(len(who)) - np.searchsorted(who[order], who[order]) < k]
+            return who[order], far[order], i[order]
+
+        for cell in cells:
+            here = points[cell]
+            met = np.flatnonzero(nearness.bounds(at, here.min(axis=0), here.max(axis=0))[0] <= reach)
+            far = nearness.of(at[met], here)
+            row, track = np.nonzero(far <= reach[met, None])
+            pairs.append((met[row], far[row, track], ids[cell[track]]))
+            held += len(row)
+            if held > PAIRS:
+                pairs = [kept()]
+                held = len(pairs[0][0])
+        if held:
+            who, far, i = kept()
+            ends = np.searchsorted(who, np.arange(len(some)), "right")
+            rows += [(name, far[a:b], i[a:b]) for name, a, b in zip(some["username"], [0, *ends], ends) if a < b]
+    return pd.DataFrame(rows, columns=["username", "distance", "i"])
+
+
 def nearest_unplayed(tracks: DataFrame, measures: list[str], profiles: DataFrame, played: DataFrame, k: int,
                      nearness: type[Distance] = Distance) -> DataFrame:
     """The ``k`` tracks nearest each profile (username, measures) that are not among the ``played`` (username, track_id)."""
@@ -132,50 +182,44 @@ def nearest_unplayed(tracks: DataFrame, measures: list[str], profiles: DataFrame
                             .select("username", "at", F.coalesce("own.cell", F.array()).cast("array<int>").alias("own_cells"),
                                     F.coalesce("own.i", F.array()).cast("array<int>").alias("own")).repartition(tasks))
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The cells that each listener has to meet: all that reach into ``reach`` or, without it, enough promising ones."""
-        for batch in batches:
-            rows = []
-            for name, at, own_cells, own, reach in batch.itertuples(index=False):
-                least, most = nearness.bounds(at, low, high)
-                free = sizes - np.bincount(np.searchsorted(numbers, own_cells), minlength=len(sizes))
-                chosen = np.flatnonzero((free > 0) & (least <= (np.inf if np.isnan(reach) else reach)))
-                if np.isnan(reach):
-                    chosen = chosen[np.argsort((least + most)[chosen])]
-                    chosen = chosen[:np.searchsorted(np.cumsum(free[chosen]), k) + 1]
-                starts, ends = (np.searchsorted(own_cells, numbers[chosen], side) for side in ("left", "right"))
-                rows += [(name, at, reach, c, own[a:b]) for c, a, b in zip(numbers[chosen], starts, ends)]
-            yield pd.DataFrame(rows, columns=["username", "at", "reach", "cell", "own"])
-
-    def meet(visits: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        """The nearest unplayed tracks of one cell for each listener who meets it."""
-        there = there.sort_values("i")
-        rows, ids, points = [], there["i"].to_numpy(), np.stack(there["place"]) if len(there) else None
-        for name, at, reach, own in visits[["username", "at", "reach", "own"]].itertuples(index=False):
-            far = nearness.of(at, points)
-            far[np.searchsorted(ids, own)] = np.nan
-            near = np.flatnonzero(far <= (np.inf if np.isnan(reach) else reach))
-            near = near[np.argsort(far[near], kind="stable")[:k]]
-            if len(near):
-                rows.append((name, far[near], ids[near]))
-        return pd.DataFrame(rows, columns=["username", "distance", "i"])
-
-    def nearest(searching: DataFrame) -> DataFrame:
-        """(username, found): the k nearest tracks (distance, i) in the cells that are met."""
-        visits = materialize(searching.mapInPandas(choose, "username string, at array<double>, reach double, cell int, own array<int>"))
-        parts = materialize(visits.groupBy("cell").agg((F.count(F.lit(1)) / GROUP_LISTENERS).cast("int").alias("last")))
-        dealt = (visits.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.hash("username"), F.col("last") + 1)).drop("last"))
-        every_part = parts.select("cell", F.explode(F.sequence(F.lit(0), "last")).alias("part"))
+    def nearest(searching: DataFrame, areas: np.ndarray) -> DataFrame:
+        """(username, found): the k nearest tracks (distance, i) in the cells that are met; ``areas`` numbers the area of each cell."""
+        begins, ends = (numbers[np.searchsorted(areas, np.arange(areas[-1] + 1), side) - past] if len(areas) else areas
+                        for side, past in (("left", 0), ("right", 1)))
+
+        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """The areas that each listener has to meet: all with cells in ``reach`` or, without it, with enough promising ones."""
+            for batch in batches:
+                rows = []
+                for name, at, own_cells, own, reach in batch.itertuples(index=False):
+                    least, most = nearness.bounds(at, low, high)
+                    free = sizes - np.bincount(np.searchsorted(numbers, own_cells), minlength=len(sizes))
+                    chosen = np.flatnonzero((free > 0) & (least <= (np.inf if np.isnan(reach) else reach)))
+                    if np.isnan(reach):
+                        chosen = chosen[np.argsort((least + most)[chosen])]
+                        chosen = chosen[:np.searchsorted(np.cumsum(free[chosen]), k) + 1]
+                    met = np.unique(areas[chosen])
+                    since, until = np.searchsorted(own_cells, begins[met], "left"), np.searchsorted(own_cells, ends[met], "right")
+                    rows += [(name, at, reach, area, own[a:b]) for area, a, b in zip(met, since, until)]
+                yield pd.DataFrame(rows, columns=["username", "at", "reach", "area", "own"])
+
+        visits = materialize(searching.mapInPandas(choose, "username string, at array<double>, reach double, area int, own array<int>"))
+        parts = materialize(visits.groupBy("area").agg((F.count(F.lit(1)) / GROUP_LISTENERS).cast("int").alias("last")))
+        dealt = (visits.join(F.broadcast(parts), "area").withColumn("part", F.pmod(F.hash("username"), F.col("last") + 1)).drop("last"))
+        members = tracks.sparkSession.createDataFrame(list(zip(numbers.tolist(), areas.tolist())), "cell int, area int")
+        every_part = members.join(parts, "area").select("cell", "area", F.explode(F.sequence(F.lit(0), "last")).alias("part"))
         there = tracks.select("cell", "i", "place").join(F.broadcast(every_part), "cell")
-        groups = [df.repartition(tasks, "cell", "part").groupBy("cell", "part") for df in (dealt, there)]
-        found = groups[0].cogroup(groups[1]).applyInPandas(meet, "username string, distance array<double>, i array<int>")
+        groups = [df.repartition(tasks, "area", "part").groupBy("area", "part") for df in (dealt, there)]
+        found = groups[0].cogroup(groups[1]).applyInPandas(
+            lambda visits, there: _meet(visits, there, k, nearness), "username string, distance array<double>, i array<int>")
         every = F.flatten(F.collect_list(F.arrays_zip("distance", "i")))
         return found.groupBy("username").agg(F.slice(F.sort_array(every), 1, k).alias("found"))
 
-    first = nearest(listeners.withColumn("reach", F.lit(float("nan"))))
+    first = nearest(listeners.withColumn("reach", F.lit(float("nan"))), np.arange(len(numbers)))
     last = F.get("found", F.lit(k - 1))["distance"]
     reaches = first.select("username", (last + F.abs(last) * 1e-9 + 1e-9).alias("reach"))
-    second = nearest(listeners.join(reaches, "username", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf")))))
+    areas = np.unique(np.cumsum(sizes) // AREA_TRACKS, return_inverse=True)[1]
+    second = nearest(listeners.join(reaches, "username", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf")))), areas)
     return (second.select("username", F.posexplode("found").alias("rank", "track")).join(tracks.select("i", "track_id"), F.col("track.i") == F.col("i"))
             .select("username", (F.col("rank") + 1).alias("rank"), "track_id", "track.distance"))
 

@@ -48,7 +48,7 @@ def test_listeners_meet_few_tracks_and_lose_none(spark, monkeypatch, nearness):
     class Counted(nearness):
         @staticmethod
         def of(at, points):
-            compared.add(len(points))
+            compared.add(np.atleast_2d(at).shape[0] * len(points))
             return nearness.of(at, points)
 
     points = np.random.default_rng(5).normal(size=(4000, 2))
@@ -63,3 +63,24 @@ def test_listeners_meet_few_tracks_and_lose_none(spark, monkeypatch, nearness):
         order = [i for i in np.argsort(nearness.of(at, points), kind="stable").tolist() if i not in set(far.tolist())][:5]
         assert [r.track_id for r in sorted(got, key=lambda r: r.rank) if r.username == f"u{u}"] == [f"t{i:04d}" for i in order]
     assert 0 < compared.value < 0.2 * 30 * 4000
+
+
+def test_listeners_are_sent_to_areas_not_to_every_cell(spark, monkeypatch):
+    # Made-up tracks in so many dimensions that each listener has to look into most cells.
+    monkeypatch.setattr(playlists, "CELL_TRACKS", 5)
+    monkeypatch.setattr(playlists, "AREA_TRACKS", 1000)
+    monkeypatch.setattr(playlists, "ROWS", 7)
+    monkeypatch.setattr(playlists, "PAIRS", 100)
+    stored, store = [], playlists.materialize
+    monkeypatch.setattr(playlists, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    names = [f"x{i}" for i in range(8)]
+    points, places = np.random.default_rng(7).normal(size=(2000, 8)), np.random.default_rng(8).normal(size=(20, 8))
+    tracks = spark.createDataFrame([(f"t{i:04d}", *map(float, p)) for i, p in enumerate(points)], ["track_id", *names])
+    profiles = spark.createDataFrame([(f"u{u}", *map(float, p)) for u, p in enumerate(places)], ["username", *names])
+    played = spark.createDataFrame([(f"u{u}", f"t{i:04d}") for u in range(20) for i in range(u, 2000, 3)], "username string, track_id string")
+    got = playlists.nearest_unplayed(tracks, names, profiles, played, 50, playlists.Product).collect()
+    for u, at in enumerate(places):
+        order = [i for i in np.argsort(playlists.Product.of(at, points), kind="stable").tolist() if i < u or (i - u) % 3][:50]
+        assert [r.track_id for r in sorted(got, key=lambda r: r.rank) if r.username == f"u{u}"] == [f"t{i:04d}" for i in order]
+    visits = [df for df in stored if {"reach", "own"} <= set(df.columns)]
+    assert visits[-1].count() <= 20 * 3
