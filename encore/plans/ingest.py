@@ -66,9 +66,8 @@ def load_export_folder(spark: SparkSession, path: str, out_dir: str, names: dict
 
     ``names`` maps the export's own field names to those of the plays table.
     """
-    plays = exports.read_export_folder(spark, path, names)
-    _publish(spark, {"raw_history": raw_history(plays).orderBy("ts"),
-                     "rejected_records": exports.read_export_folder(spark, path, names, rejected=True)}, out_dir)
+    plays, rejected = exports.checked_export_folder(spark, path, names)
+    _publish(spark, {"raw_history": raw_history(plays).orderBy("ts"), "rejected_records": rejected}, out_dir)
     return _read(spark, "raw_history", out_dir)
 
 

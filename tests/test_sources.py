@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.history import raw_history
-from encore.plans.ingest import append_exports_to_history
+from encore.plans.ingest import append_exports_to_history, load_export_folder
 from encore.schemas import PLAYS
+from encore.sources import exports
 from encore.sources.exports import parse_export_files, read_export_folder
 from encore.sources.sinks import write_table
 
@@ -59,6 +60,25 @@ def test_only_one_complete_array_is_a_valid_body(spark):
     assert records.first().reason == "bad_ts"
 
 
+def test_bodies_of_one_stored_file_are_parsed_by_many_tasks(spark):
+    # Made-up files, all in one partition.
+    body = '[{"ts": "2023-01-01T00:00:00Z", "track_uri": "svc:track:a", "ms_played": 1}]'
+    files = spark.createDataFrame([(i, "u", "f", body) for i in range(200)],
+                                  "file_id long, username string, file_name string, body string").coalesce(1)
+    _, records = parse_export_files(files)
+    assert records.count() == 200 and records.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_loading_a_folder_reads_its_files_once(spark, tmp_path, monkeypatch):
+    # Made-up records, one of them without a time.
+    (tmp_path / "in").mkdir()
+    _write(tmp_path / "in" / "a.json", [{"ts": "2023-01-01T00:00:00Z", "track_uri": "svc:track:a", "ms_played": 1}, {"ts": None}])
+    read, reader = [], exports.export_records
+    monkeypatch.setattr(exports, "export_records", lambda spark, path: read.append(path) or reader(spark, path))
+    assert load_export_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "rejected_records")).count() == 1 and len(read) == 1
+
+
 def test_merge_without_username_is_repeatable(spark, tmp_path):
     # A made-up record whose sender is unknown.
     history = str(tmp_path / "history")
