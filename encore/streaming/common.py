@@ -36,16 +36,18 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """A source table as a stream of rows.
 
     ``<source_dir>/<table>.parquet`` may be a folder of part files, to which
     new files are added as data arrives, or a single file. ``max_files`` caps
-    the files per micro-batch.
+    the files per micro-batch, ``max_bytes`` their size; only one may be given.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     path = f"{source_dir.rstrip('/')}/{table}.parquet"
     if _is_dir(spark, path):
         return reader.parquet(path)

@@ -151,16 +151,14 @@ def streaming_sessions(spark: SparkSession, source_dir: str, max_files: int | No
 def _ingest_batch(home: str):
     def run(df: DataFrame, batch_id: int) -> None:
         files, records = exports.parse_export_files(df)
-        records = records.persist()
         write_batch(exports.landing(records), f"{home}/landing", batch_id)
         write_batch(exports.quarantine(files, records), f"{home}/quarantine", batch_id)
-        records.unpersist()
     return run
 
 
 def _ingest(spark: SparkSession, source_dir: str) -> str:
     home = stream_home(spark, "export_ingest", source_dir)
-    files = read_table_stream(spark, source_dir, "export_files", max_files=1)
+    files = read_table_stream(spark, source_dir, "export_files", max_bytes=256 << 20)
     run_available(files.writeStream.option("checkpointLocation", f"{home}/checkpoint")
                   .foreachBatch(_ingest_batch(home)))
     return home

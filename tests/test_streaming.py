@@ -93,3 +93,11 @@ def test_export_ingest_stream_lands_each_file_once_across_restarts(spark, data_d
     _same(jobs.streaming_export_quarantine(spark, src), ingest.export_quarantine(spark, src))
     keys = [(r.file_id, r.record_index) for r in got.select("file_id", "record_index").collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_small_export_files_are_ingested_together(spark, data_dir, tmp_path):
+    files = spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet")
+    files.repartition(4).write.parquet(f"{tmp_path}/export_files.parquet")
+    jobs.streaming_export_ingest(spark, str(tmp_path))
+    landed = spark.read.parquet(f"{jobs.stream_home(spark, 'export_ingest', str(tmp_path))}/landing")
+    assert landed.select("_batch").distinct().count() == 1
