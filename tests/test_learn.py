@@ -203,8 +203,8 @@ def test_recommendations_score_few_tracks_for_each_listener(spark, monkeypatch):
     class Counted(learn.Product):
         @staticmethod
         def of(at, points):
-            scored.add(len(points))
-            return -(points * at).sum(axis=1)
+            scored.add(len(at) * len(points))
+            return -(at @ points.T)
 
     monkeypatch.setattr(learn, "Product", Counted)
     rnd = random.Random(2)
